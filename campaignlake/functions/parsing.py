@@ -50,8 +50,16 @@ def breaks_declaration(raw: Column, f: Field) -> Column:
     return F.lit(False)
 
 
+def names_where(flags: list[tuple[str, Column]]) -> Column:
+    """Array of the names whose flag is true, in the given order.
+
+    Built with ``concat_ws`` (which skips NULLs) and ``split`` rather than a
+    lambda, so the expression stays inside whole-stage code generation.
+    """
+    joined = F.concat_ws(",", *[F.when(flag, F.lit(name)) for name, flag in flags])
+    return F.when(joined == "", F.array().cast("array<string>")).otherwise(F.split(joined, ","))
+
+
 def reject_reasons(raws: list[tuple[Field, Column]]) -> Column:
     """Names of the columns that break their declaration, in file order."""
-    return F.array_compact(
-        F.array(*[F.when(breaks_declaration(raw, f), F.lit(f.name)) for f, raw in raws])
-    )
+    return names_where([(f.name, breaks_declaration(raw, f)) for f, raw in raws])

@@ -58,4 +58,9 @@ def field(fields: Column, position: int) -> Column:
 
 def file_name(path: Column) -> Column:
     """Last segment of a slash-separated path."""
-    return F.regexp_extract(path, r"([^/]+)$", 1)
+    return F.substring_index(path, "/", -1)
+
+
+def parent_folder(path: Column) -> Column:
+    """Name of the folder that holds the file at ``path``."""
+    return F.substring_index(F.substring_index(path, "/", -2), "/", 1)

@@ -8,13 +8,22 @@ folder under the session's checkpoint folder and return it read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import dashboards
 from ..session import ensure_checkpoint_dir, new_work_root
+from ..sources import archives
+from ..sources.tables import read_table
+from . import ingest
 from .models import Models
 from .store import write_table
 
+# Run parameters used when the jobs below are run without a scheduler.
+AS_OF = dt.date(2024, 6, 1)
+RUN_DATE = "2024-06-01"
+
 
 def _mart(spark: SparkSession, root: str, name: str) -> DataFrame:
     df = getattr(Models(spark, root), name)
@@ -169,3 +178,46 @@ def total_comm_contr_against_cand(spark: SparkSession, root: str) -> DataFrame:
 
 def candidate_support_oppose(spark: SparkSession, root: str) -> DataFrame:
     return dashboards.candidate_support_oppose(Models(spark, root).fct_committee_contributions)
+
+
+# Ingest ------------------------------------------------------------------
+
+
+def _ingest(spark: SparkSession, root: str, dataset: str) -> DataFrame:
+    lines = read_table(spark, root, "bulk_lines")
+    return ingest.ingest_dataset(lines, dataset, new_work_root(spark, "warehouse"))
+
+
+def ingest_individual_contributions(spark: SparkSession, root: str) -> DataFrame:
+    return _ingest(spark, root, "individual_contributions")
+
+
+def ingest_committee_contributions(spark: SparkSession, root: str) -> DataFrame:
+    return _ingest(spark, root, "committee_contributions")
+
+
+def ingest_operating_expenditures(spark: SparkSession, root: str) -> DataFrame:
+    return _ingest(spark, root, "operating_expenditures")
+
+
+def ingest_candidate_master(spark: SparkSession, root: str) -> DataFrame:
+    return _ingest(spark, root, "candidate_master")
+
+
+def ingest_committee_master(spark: SparkSession, root: str) -> DataFrame:
+    return _ingest(spark, root, "committee_master")
+
+
+def ingest_cand_comm_linkage(spark: SparkSession, root: str) -> DataFrame:
+    return _ingest(spark, root, "cand_comm_linkage")
+
+
+def ingest_rejects(spark: SparkSession, root: str) -> DataFrame:
+    lines = read_table(spark, root, "bulk_lines")
+    quarantine = ingest.quarantine_rejects(lines, new_work_root(spark, "warehouse"))
+    return quarantine.select("archive", "member", "line_no", "bad_columns")
+
+
+def discover_archives(spark: SparkSession, root: str) -> DataFrame:
+    lines = read_table(spark, root, "bulk_lines")
+    return archives.discover_archives(lines, AS_OF, RUN_DATE)
