@@ -12,10 +12,13 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import dashboards
+from ..operators import dashboards, quality, totals
+from ..operators.ingest import union_cycles as select_cycles
+from ..schemas import TRANSACTION_TABLES
 from ..session import ensure_checkpoint_dir, new_work_root
 from ..sources import archives
-from ..sources.tables import read_table
+from ..sources import metadata
+from ..sources.tables import read_table, try_read_table
 from . import ingest
 from .models import Models
 from .store import write_table
@@ -221,3 +224,81 @@ def ingest_rejects(spark: SparkSession, root: str) -> DataFrame:
 def discover_archives(spark: SparkSession, root: str) -> DataFrame:
     lines = read_table(spark, root, "bulk_lines")
     return archives.discover_archives(lines, AS_OF, RUN_DATE)
+
+
+# Raw-table operations ------------------------------------------------------
+
+
+def union_cycles(spark: SparkSession, root: str) -> DataFrame:
+    """Cycles 2022 and 2024 of individual contributions, every row kept."""
+    return select_cycles(read_table(spark, root, "individual_contributions"), [2022, 2024])
+
+
+def cycle_totals_by_dataset(spark: SparkSession, root: str) -> DataFrame:
+    return totals.cycle_totals_by_dataset({name: read_table(spark, root, name) for name in TRANSACTION_TABLES})
+
+
+# Help pages ------------------------------------------------------------------
+
+
+def extract_codebook_rows(spark: SparkSession, root: str) -> DataFrame:
+    return metadata.extract_codebook_rows(read_table(spark, root, "meta_pages"))
+
+
+def extract_dictionary_rows(spark: SparkSession, root: str) -> DataFrame:
+    return metadata.extract_dictionary_rows(read_table(spark, root, "meta_pages"))
+
+
+def derive_dataset_schemas(spark: SparkSession, root: str) -> DataFrame:
+    return metadata.derive_dataset_schemas(metadata.extract_dictionary_rows(read_table(spark, root, "meta_pages")))
+
+
+# Data quality ----------------------------------------------------------------
+
+
+def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_unique(read_table(spark, root, "candidate_master"), ["cand_id"])
+
+
+def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    mart = Models(spark, root).agg_indiv_contr_by_cand
+    return quality.check_not_null(mart, ["cand_name", "party", "total_contributions"])
+
+
+def check_relationships(spark: SparkSession, root: str) -> DataFrame:
+    models = Models(spark, root)
+    return quality.check_relationships(
+        models.raw.individual_contributions, "rpt_tp", models.codebooks.lookup("report_types"), "rpt_tp_code"
+    )
+
+
+def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
+    mart = Models(spark, root).agg_indiv_contr_by_cand
+    return quality.check_accepted_values(mart, "cand_office", quality.ACCEPTED_OFFICES)
+
+
+def check_duplicate_candidates(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_duplicate_candidates(Models(spark, root).agg_indiv_contr_by_cand)
+
+
+def check_unknown_candidates(spark: SparkSession, root: str) -> DataFrame:
+    models = Models(spark, root)
+    return quality.check_unknown_candidates(models.agg_indiv_contr_by_cand, models.raw.candidate_master)
+
+
+def check_negative_totals(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_negative_totals(Models(spark, root).agg_indiv_contr_by_cand)
+
+
+def source_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    found = {spec.table: try_read_table(spark, root, spec.table) for spec in quality.SOURCE_CHECKS}
+    tables = {name: df for name, df in found.items() if df is not None}
+    return quality.source_quality_report(tables, read_table(spark, root, "codebooks"))
+
+
+def mart_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    models = Models(spark, root)
+    marts = new_work_root(spark, "marts")
+    by_cand = write_table(models.agg_indiv_contr_by_cand, f"{marts}/agg_indiv_contr_by_cand")
+    categories = write_table(models.agg_oper_exp_categories, f"{marts}/agg_oper_exp_categories")
+    return quality.mart_quality_report(by_cand, categories, models.raw.candidate_master)

@@ -11,6 +11,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from ..codes import CODEBOOK_COLUMNS
 
@@ -30,6 +31,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def try_read_table(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """The table, or ``None`` when it does not exist under ``root``."""
+    try:
+        return read_table(spark, root, name)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err):
+            return None
+        raise
+
+
 def bounded_row_count(df: DataFrame, bound: int) -> int:
     """Rows of ``df``, counted up to ``bound + 1``; remembered per input files."""
     files = tuple(sorted(df.inputFiles()))
