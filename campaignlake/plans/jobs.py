@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import dashboards, quality, totals
+from ..operators import approx, dashboards, quality, totals
 from ..operators.ingest import union_cycles as select_cycles
 from ..schemas import TRANSACTION_TABLES
 from ..session import ensure_checkpoint_dir, new_work_root
@@ -302,3 +302,14 @@ def mart_quality_report(spark: SparkSession, root: str) -> DataFrame:
     by_cand = write_table(models.agg_indiv_contr_by_cand, f"{marts}/agg_indiv_contr_by_cand")
     categories = write_table(models.agg_oper_exp_categories, f"{marts}/agg_oper_exp_categories")
     return quality.mart_quality_report(by_cand, categories, models.raw.candidate_master)
+
+
+# Approximate cards ------------------------------------------------------------
+
+
+def approx_median_indiv_contr_tot(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_median_indiv_contr_tot(Models(spark, root).agg_indiv_contr_by_cand)
+
+
+def approx_top_donors(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_top_donors(Models(spark, root).stg_individual_contributions)
