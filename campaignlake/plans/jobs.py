@@ -19,7 +19,7 @@ from ..session import ensure_checkpoint_dir, new_work_root
 from ..sources import archives
 from ..sources import metadata
 from ..sources.tables import read_table, try_read_table
-from . import ingest
+from . import build, ingest
 from .models import Models
 from .store import write_table
 
@@ -313,3 +313,10 @@ def approx_median_indiv_contr_tot(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_top_donors(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_top_donors(Models(spark, root).stg_individual_contributions)
+
+
+# Daily rebuild -------------------------------------------------------------------
+
+
+def build_marts(spark: SparkSession, root: str) -> DataFrame:
+    return build.build_marts(spark, root, new_work_root(spark, "warehouse"))
