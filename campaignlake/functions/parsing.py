@@ -17,7 +17,7 @@ from ..schemas import Field
 DATE_FORMATS = ("MMddyyyy", "MM/dd/yyyy")
 
 # Text that is shaped like a plain or exponent decimal number.
-_NUMERIC = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+NUMERIC_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
 def parse_date(raw: Column, formats: tuple[str, ...] = DATE_FORMATS) -> Column:
@@ -45,7 +45,7 @@ def breaks_declaration(raw: Column, f: Field) -> Column:
         wide = _wide_decimal(raw, f.scale)
         narrow = wide.try_cast(f"decimal({f.precision},{f.scale})")
         too_large = wide.isNotNull() & narrow.isNull()
-        beyond_wide = wide.isNull() & raw.rlike(_NUMERIC)
+        beyond_wide = wide.isNull() & raw.rlike(NUMERIC_TEXT)
         return F.coalesce(too_large | beyond_wide, F.lit(False))
     return F.lit(False)
 

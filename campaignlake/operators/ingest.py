@@ -18,12 +18,13 @@ stage per dataset.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.parsing import breaks_declaration, reject_reasons, typed_value
+from ..functions.parsing import NUMERIC_TEXT, reject_reasons, typed_value
 from ..functions.text import decode_line, field, file_name, is_blank, parent_folder, split_fields
 from ..schemas import DATASETS, Dataset
 
@@ -87,43 +88,51 @@ def rejected_rows(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.size("bad_columns") > 0).select(*PROVENANCE, "year", "bad_columns")
 
 
+def declared_layout(spark, datasets: Sequence[Dataset]) -> DataFrame:
+    """One row per (dataset code, field position): the declared column name,
+    its text width, and for numbers the scale and the first magnitude that no
+    longer fits (10 ** (precision - scale))."""
+    rows = []
+    for d in datasets:
+        for pos, f in enumerate(d.fields):
+            limit = Decimal(10) ** (f.precision - f.scale) if f.kind == "decimal" else None
+            rows.append((d.file_code, d.name, pos, f.name, f.width, f.scale, limit))
+    return spark.createDataFrame(
+        rows,
+        "file_code string, dataset string, pos int, name string, width int, scale int, limit decimal(38,0)",
+    )
+
+
 def find_rejects(lines: DataFrame, datasets: Sequence[Dataset] | None = None) -> DataFrame:
     """Rejected lines of several datasets in a single pass over ``lines``.
 
-    Each field position carries, per dataset code, its declared column; the
-    reasons are the positions whose value breaks that declaration, in file
-    order. Equivalent to ``rejected_rows(parse_dataset_lines(...))`` for every
-    dataset at once, without one scan per dataset.
+    Each line's fields are exploded with their positions and joined to the
+    declared layout (a small broadcast table of at most a few hundred rows),
+    so one simple check serves every dataset and position. Only the fields
+    that break their declaration are shuffled, to gather each rejected line's
+    column names in file order. Equivalent to
+    ``rejected_rows(parse_dataset_lines(...))`` for each dataset, without one
+    scan of the lines per dataset.
     """
     datasets = list(datasets or DATASETS.values())
-    base = (
+    layout = F.broadcast(declared_layout(lines.sparkSession, datasets))
+    fields = (
         lines.transform(top_level_lines)
         .where(F.col("file_code").isin([d.file_code for d in datasets]))
-        .select(*PROVENANCE, "year", "file_code", split_fields(F.col("text")).alias("fields"))
+        .select(*PROVENANCE, "year", "file_code", F.posexplode(split_fields(F.col("text"))).alias("pos", "value"))
+        .select(*PROVENANCE, "year", "file_code", F.col("pos").cast("int").alias("pos"), F.nullif("value", F.lit("")).alias("raw"))
+        .where(F.col("raw").isNotNull())
     )
-    width = max(len(d.fields) for d in datasets)
-    joined = []
-    for i in range(width):
-        raw = field(F.col("fields"), i)
-        expr = None
-        for d in datasets:
-            if i >= len(d.fields):
-                continue
-            f = d.fields[i]
-            hit = (F.col("file_code") == d.file_code) & breaks_declaration(raw, f)
-            expr = F.when(hit, F.lit(f.name)) if expr is None else expr.when(hit, F.lit(f.name))
-        joined.append(expr)
-    names = F.concat_ws(",", *joined)
-    bad = F.when(names == "", F.array().cast("array<string>")).otherwise(F.split(names, ","))
-    datasets_by_code = F.create_map(*[x for d in datasets for x in (F.lit(d.file_code), F.lit(d.name))])
-    return (
-        base.select(
-            *PROVENANCE,
-            "year",
-            datasets_by_code[F.col("file_code")].alias("dataset"),
-            bad.alias("bad_columns"),
-        )
-        .where(F.size("bad_columns") > 0)
+    raw = F.col("raw")
+    too_long = F.coalesce(F.length(raw) > F.col("width"), F.lit(False))
+    too_large = F.lit(False)
+    for scale in sorted({f.scale for d in datasets for f in d.fields if f.kind == "decimal"}):
+        wide = raw.try_cast(f"decimal(38,{scale})")
+        over = F.when(wide.isNull(), raw.rlike(NUMERIC_TEXT)).otherwise(F.abs(wide) >= F.col("limit"))
+        too_large = too_large | ((F.col("scale") == scale) & F.coalesce(over, F.lit(False)))
+    broken = fields.join(layout, ["file_code", "pos"]).where(too_long | too_large)
+    return broken.groupBy(*PROVENANCE, "year", "dataset").agg(
+        F.sort_array(F.collect_list(F.struct("pos", "name"))).getField("name").alias("bad_columns")
     )
 
 
