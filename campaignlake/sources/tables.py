@@ -79,6 +79,8 @@ class Codebooks:
         return self._small
 
     def lookup(self, name: str) -> DataFrame:
+        """The code list ``name`` as (key, label) columns; hinted for broadcast
+        when the whole codebooks table passed the size check."""
         key, label = CODEBOOK_COLUMNS[name]
         df = self.table.where(F.col("codebook") == name).select(
             F.col("code").alias(key), F.col("description").alias(label)

@@ -207,3 +207,13 @@ def test_zip_round_trip(spark, tmp_path):
     got = sorted((r[0], r[1], bytes(r[2])) for r in got)
     want = sorted((m, i, b) for m, ls in members.items() if "/" not in m for i, b in enumerate(ls))
     assert got == want
+
+
+def test_discover_archives_against_sql(spark, sf001, odd):
+    from campaignlake.plans import jobs
+    from campaignlake.sources.archives_sql import DISCOVER_ARCHIVES
+
+    from .helpers import assert_same, duck
+
+    for folder in (sf001, odd):
+        assert_same(jobs.discover_archives(spark, folder), duck(folder), DISCOVER_ARCHIVES)
