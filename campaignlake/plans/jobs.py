@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import approx, dashboards, quality, totals
+from ..operators import amendments, approx, dashboards, quality, totals
 from ..operators.ingest import union_cycles as select_cycles
 from ..schemas import TRANSACTION_TABLES
 from ..session import ensure_checkpoint_dir, new_work_root
@@ -320,3 +320,11 @@ def approx_top_donors(spark: SparkSession, root: str) -> DataFrame:
 
 def build_marts(spark: SparkSession, root: str) -> DataFrame:
     return build.build_marts(spark, root, new_work_root(spark, "warehouse"))
+
+
+# Amendments --------------------------------------------------------------------
+
+
+def latest_amendment_contributions(spark: SparkSession, root: str) -> DataFrame:
+    """Individual contributions with each transaction reduced to its latest version."""
+    return amendments.latest_amendments(read_table(spark, root, "individual_contributions"))

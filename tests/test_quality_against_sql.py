@@ -58,3 +58,29 @@ def test_unknown_candidates_null_aware(spark):
     master = spark.createDataFrame([("REAL",), (None,)], "cand_name string")
     assert [r[0] for r in check_unknown_candidates(mart, master).collect()] == ["GHOST"]
     assert check_unknown_candidates(mart, master, null_aware=True).count() == 0
+
+
+def test_latest_amendments_against_sql(spark, folder):
+    from campaignlake.operators.amendments_sql import LATEST_AMENDMENT_CONTRIBUTIONS
+
+    df = jobs.latest_amendment_contributions(spark, folder)
+    assert_same(df, duck(folder), LATEST_AMENDMENT_CONTRIBUTIONS)
+
+
+def test_latest_amendments_keeps_newest_version(spark):
+    from campaignlake.operators.amendments import latest_amendments
+
+    # Made-up versions of two transactions and two rows without an id.
+    rows = [
+        (2024, "C1", "T1", 10, 100, 5.0),
+        (2024, "C1", "T1", 11, 101, 7.0),
+        (2024, "C1", "T1", 11, 101, 7.0),
+        (2024, "C1", "T2", 10, 102, 1.0),
+        (2022, "C1", "T1", 9, 90, 3.0),
+        (2024, "C2", None, 10, 200, 2.0),
+        (2024, "C2", None, 10, 200, 2.0),
+        (2024, "C2", None, 10, 201, 4.0),
+    ]
+    df = spark.createDataFrame(rows, "year int, cmte_id string, tran_id string, file_num bigint, sub_id bigint, amt double")
+    got = sorted(tuple(r) for r in latest_amendments(df).collect())
+    assert got == sorted([rows[1], rows[3], rows[4], rows[5], rows[7]])
