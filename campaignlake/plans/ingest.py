@@ -58,9 +58,15 @@ def _quarantine_rows(staged: DataFrame, dataset: Dataset) -> DataFrame:
     )
 
 
-def _publish(staged: DataFrame, dataset: Dataset, warehouse: str, cycles: list[int]) -> None:
-    """Replace ``cycles`` of the raw table and of the quarantine from staging."""
+def _publish(staged: DataFrame, dataset: Dataset, warehouse: str, cycles: list[int] | None) -> list[int]:
+    """Replace ``cycles`` (default: every staged cycle) of the raw table and of
+    the quarantine from staging; returns the cycles replaced."""
+    # One row per staged partition: a handful of (cycle, rejected) pairs.
     present = {(r["year"], r["rejected"]) for r in staged.select("year", "rejected").distinct().collect()}
+    if cycles is None:
+        cycles = sorted({year for year, _ in present})
+    if not cycles:
+        return []
     raw = raw_table_path(warehouse, dataset)
     quarantine = quarantine_path(warehouse)
     accepted = staged.where(~F.col("rejected") & F.col("year").isin(cycles)).select(*dataset.columns, "year")
@@ -79,6 +85,7 @@ def _publish(staged: DataFrame, dataset: Dataset, warehouse: str, cycles: list[i
                 .write.mode("overwrite")
                 .parquet(cycle_path(f"{quarantine}/dataset={dataset.name}", cycle))
             )
+    return cycles
 
 
 def ingest_dataset(
@@ -91,9 +98,9 @@ def ingest_dataset(
     if cycles is not None:
         lines = lines.where(archive_cycle(F.col("archive")).isin([int(c) for c in cycles]))
     staged = stage_lines(lines, dataset, _staging_path(warehouse, dataset))
-    if cycles is None:
-        cycles = sorted(r["year"] for r in staged.select("year").distinct().collect())
-    _publish(staged, dataset, warehouse, [int(c) for c in cycles])
+    replaced = _publish(staged, dataset, warehouse, None if cycles is None else [int(c) for c in cycles])
+    if not replaced:
+        return lines.sparkSession.createDataFrame([], dataset.schema)
     return read_raw_table(lines.sparkSession, warehouse, dataset)
 
 
