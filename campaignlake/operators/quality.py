@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from ..functions.parsing import names_where
 
-REPORT_SCHEMA = "table string, check string, column string, failures bigint, passed boolean"
 ACCEPTED_OFFICES = ("House", "Senate", "President")
 
 
@@ -262,51 +261,91 @@ def _codebook_checks(codebooks: DataFrame) -> DataFrame:
     ).select("table", "check", "column", "failures", (F.col("failures") == 0).alias("passed"))
 
 
-def _table_checks(table: DataFrame, spec: SourceChecks, codebooks: DataFrame, masters: dict[str, DataFrame]) -> DataFrame:
-    keys = list(spec.key)
-    by_key = table.groupBy(*keys, "year").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col(spec.not_null).isNull()).alias("nulls")
+def _key_checks(tables: dict[str, DataFrame], specs: list[SourceChecks]) -> DataFrame:
+    """Uniqueness within a cycle and presence of each table's key.
+
+    Every table is grouped by its key and cycle (partial aggregation keeps
+    each shuffle to one row per key and task); the per-key results of all
+    tables are stacked and reduced by one final aggregation."""
+    parts = []
+    for spec in specs:
+        present = None
+        for k in spec.key:
+            present = F.col(k).isNotNull() if present is None else present & F.col(k).isNotNull()
+        parts.append(
+            tables[spec.table]
+            .groupBy(*spec.key, "year")
+            .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col(spec.not_null).isNull()).alias("nulls"))
+            .select(F.lit(spec.table).alias("table"), (present & (F.col("n") > 1)).alias("dup"), "nulls")
+        )
+    counts = _union(parts).groupBy("table").agg(
+        F.count_if("dup").alias("unique"), F.sum("nulls").cast("bigint").alias("not_null")
     )
-    key_present = None
-    for k in keys:
-        key_present = F.col(k).isNotNull() if key_present is None else key_present & F.col(k).isNotNull()
-    key_counts = by_key.agg(
-        F.count_if(key_present & (F.col("n") > 1)).alias("unique"),
-        F.coalesce(F.sum("nulls"), F.lit(0)).alias("not_null"),
+    declared = counts.sparkSession.createDataFrame(
+        [(s.table, ",".join(s.key), s.not_null) for s in specs], "table string, key_col string, null_col string"
     )
-    key_col = ",".join(keys)
-    parts = [
-        _report_rows(
-            key_counts,
-            [
-                (spec.table, "unique", key_col, "unique"),
-                (spec.table, "not_null", spec.not_null, "not_null"),
-            ],
-        )
-    ]
-    if spec.relationships:
-        rel_cols = sorted({r.column for r in spec.relationships})
-        grouped = table.groupBy(*rel_cols, "year").agg(F.count(F.lit(1)).alias("n_rows"))
+    full = declared.join(counts, "table", "left").na.fill(0, ["unique", "not_null"])
+    return full.select(
+        F.stack(
+            F.lit(2),
+            F.col("table"), F.lit("unique"), F.col("key_col"), F.col("unique").cast("bigint"),
+            F.col("table"), F.lit("not_null"), F.col("null_col"), F.col("not_null").cast("bigint"),
+        ).alias("table", "check", "column", "failures")
+    )
+
+
+def _relationship_checks(
+    tables: dict[str, DataFrame], specs: list[SourceChecks], codebooks: DataFrame
+) -> DataFrame:
+    """Codes without an entry in their code list, and ids without a master row
+    in the same cycle. Each child is first grouped by the value it tests; the
+    code checks of all tables then share one anti-join against the codebooks."""
+    declared, code_parts, id_parts = [], [], []
+    for spec in specs:
         for r in spec.relationships:
+            declared.append((spec.table, r.column))
+            child = tables[spec.table].where(F.col(r.column).isNotNull())
             if r.parent in CODEBOOK_NAMES:
-                parent = codebooks.where(F.col("codebook") == r.parent).select(
-                    F.col("code").alias(r.parent_column)
+                code_parts.append(
+                    child.groupBy(r.column)
+                    .agg(F.count(F.lit(1)).alias("n_rows"))
+                    .select(
+                        F.lit(spec.table).alias("table"),
+                        F.lit(r.column).alias("column"),
+                        F.lit(r.parent).alias("codebook"),
+                        F.col(r.column).alias("code"),
+                        "n_rows",
+                    )
+                )
+            elif r.parent in tables:
+                orphans = check_relationships(
+                    child, r.column, tables[r.parent], r.parent_column, match_per=r.same_cycle
                 )
-            else:
-                parent = masters[r.parent]
-            orphans = check_relationships(
-                grouped, r.column, parent, r.parent_column, match_per=r.same_cycle, weight="n_rows"
-            ).agg(F.coalesce(F.sum("n_rows"), F.lit(0)).alias("orphans"))
-            parts.append(_report_rows(orphans, [(spec.table, "relationships", r.column, "orphans")]))
-    return _union(parts)
+                id_parts.append(
+                    orphans.select(F.lit(spec.table).alias("table"), F.lit(r.column).alias("column"), "n_rows")
+                )
+    parts = list(id_parts)
+    if code_parts:
+        known = codebooks.select("codebook", "code").where(F.col("code").isNotNull()).distinct()
+        parts.append(
+            _union(code_parts).join(known, ["codebook", "code"], "left_anti").select("table", "column", "n_rows")
+        )
+    spark = codebooks.sparkSession
+    all_checks = spark.createDataFrame(declared, "table string, column string")
+    if parts:
+        orphans = _union(parts).groupBy("table", "column").agg(F.sum("n_rows").cast("bigint").alias("failures"))
+        all_checks = all_checks.join(orphans, ["table", "column"], "left")
+    else:
+        all_checks = all_checks.withColumn("failures", F.lit(None).cast("bigint"))
+    return all_checks.select(
+        "table", F.lit("relationships").alias("check"), "column", F.coalesce("failures", F.lit(0)).cast("bigint").alias("failures")
+    )
 
 
 def source_quality_report(tables: dict[str, DataFrame], codebooks: DataFrame) -> DataFrame:
     """One row per declared source check over the raw tables present in
     ``tables`` (name -> DataFrame) and the codebooks table."""
-    masters = {name: tables[name] for name in ("candidate_master", "committee_master") if name in tables}
-    parts = [_codebook_checks(codebooks)]
-    for spec in SOURCE_CHECKS:
-        if spec.table in tables:
-            parts.append(_table_checks(tables[spec.table], spec, codebooks, masters))
-    return _union(parts)
+    specs = [spec for spec in SOURCE_CHECKS if spec.table in tables]
+    checks = _union([_key_checks(tables, specs), _relationship_checks(tables, specs, codebooks)])
+    passed = (F.col("failures") == 0).alias("passed")
+    return _union([_codebook_checks(codebooks), checks.select("table", "check", "column", "failures", passed)])
