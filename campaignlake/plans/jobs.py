@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import amendments, approx, dashboards, quality, totals
+from ..operators import amendments, approx, dashboards, quality, reconcile, totals
 from ..operators.ingest import union_cycles as select_cycles
 from ..schemas import TRANSACTION_TABLES
 from ..session import ensure_checkpoint_dir, new_work_root
@@ -328,3 +328,19 @@ def build_marts(spark: SparkSession, root: str) -> DataFrame:
 def latest_amendment_contributions(spark: SparkSession, root: str) -> DataFrame:
     """Individual contributions with each transaction reduced to its latest version."""
     return amendments.latest_amendments(read_table(spark, root, "individual_contributions"))
+
+
+def committee_indiv_receipts_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Reported versus itemized individual receipts per committee and cycle."""
+    return reconcile.committee_indiv_receipts_reconciliation(
+        read_table(spark, root, "pac_summary"), read_table(spark, root, "individual_contributions")
+    )
+
+
+def candidate_indiv_receipts_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Reported versus itemized individual receipts per candidate and cycle."""
+    return reconcile.candidate_indiv_receipts_reconciliation(
+        read_table(spark, root, "candidate_summary"),
+        read_table(spark, root, "cand_comm_linkage"),
+        read_table(spark, root, "individual_contributions"),
+    )

@@ -84,3 +84,12 @@ def test_latest_amendments_keeps_newest_version(spark):
     df = spark.createDataFrame(rows, "year int, cmte_id string, tran_id string, file_num bigint, sub_id bigint, amt double")
     got = sorted(tuple(r) for r in latest_amendments(df).collect())
     assert got == sorted([rows[1], rows[3], rows[4], rows[5], rows[7]])
+
+
+@pytest.mark.parametrize(
+    "name", ["committee_indiv_receipts_reconciliation", "candidate_indiv_receipts_reconciliation"]
+)
+def test_reconciliations_against_sql(spark, folder, name):
+    from campaignlake.operators import reconcile_sql
+
+    assert_same(getattr(jobs, name)(spark, folder), duck(folder), getattr(reconcile_sql, name.upper()))
