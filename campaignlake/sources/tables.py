@@ -52,13 +52,6 @@ def bounded_row_count(df: DataFrame, bound: int) -> int:
     return n
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_LOOKUP_ROWS) -> DataFrame:
-    """Hint a broadcast only after checking that ``df`` is within ``max_rows``."""
-    if bounded_row_count(df, max_rows) <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 @dataclass
 class Codebooks:
     """The code lookups, held as one table of (codebook, code, description).

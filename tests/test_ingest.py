@@ -217,3 +217,32 @@ def test_discover_archives_against_sql(spark, sf001, odd):
 
     for folder in (sf001, odd):
         assert_same(jobs.discover_archives(spark, folder), duck(folder), DISCOVER_ARCHIVES)
+
+
+def test_replace_cycle_and_union_of_cycle_tables(spark):
+    from campaignlake.operators.ingest import union_cycle_tables
+    from campaignlake.plans.store import replace_cycle
+
+    # Made-up rows of two cycles.
+    table = f"{new_work_root(spark, 'test-store')}/t"
+    df = spark.createDataFrame([(1, 2022), (2, 2024), (3, 2024)], "v int, year int")
+    df.write.partitionBy("year").parquet(table)
+    replace_cycle(spark.createDataFrame([(9, 2024)], "v int, year int"), table, 2024)
+    assert sorted(tuple(r) for r in spark.read.parquet(table).collect()) == [(1, 2022), (9, 2024)]
+    replace_cycle(spark.createDataFrame([], "v int, year int"), table, 2022)
+    assert sorted(tuple(r) for r in spark.read.parquet(table).collect()) == [(9, 2024)]
+    union = union_cycle_tables({2020: spark.createDataFrame([(5,)], "v int"), 2022: spark.createDataFrame([(6,), (6,)], "v int")})
+    assert sorted(tuple(r) for r in union.collect()) == [(5, 2020), (6, 2022), (6, 2022)]
+
+
+def test_read_codebook_file(spark, tmp_path):
+    from campaignlake.sources.tables import read_codebook_file
+
+    # Made-up code list with a quoted label holding a doubled quote and a pipe.
+    path = tmp_path / "transaction_types.csv"
+    path.write_text('code|description\n15|Contribution\n24A|"Opposing ""independent"" | expenditure"\n')
+    rows = [tuple(r) for r in read_codebook_file(spark, str(path), "transaction_types").collect()]
+    assert rows == [
+        ("transaction_types", "15", "Contribution"),
+        ("transaction_types", "24A", 'Opposing "independent" | expenditure'),
+    ]

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import html
-import re
 from html.parser import HTMLParser
 
 import pytest
@@ -117,3 +115,11 @@ def test_schema_types(spark, sf001):
     assert got[("individual_contributions", "sub_id")] == ("decimal(19,0)", None)
     assert got[("individual_contributions", "image_num")] == ("string", 18)
     assert got[("individual_contributions", "transaction_dt")] == ("date", None)
+
+
+def test_pages_rebuild_the_codebook_keys(spark, sf001):
+    from campaignlake.sources.metadata import codebooks_from_pages
+
+    rebuilt = codebooks_from_pages(read_table(spark, sf001, "meta_pages")).select("codebook", "code")
+    stored = read_table(spark, sf001, "codebooks").select("codebook", "code")
+    assert sorted(map(tuple, rebuilt.collect())) == sorted(map(tuple, stored.collect()))
