@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.parsing import NUMERIC_TEXT, reject_reasons, typed_value
+from ..functions.parsing import DATE_FORMATS, NUMERIC_TEXT, parse_date, reject_reasons, typed_value
 from ..functions.text import decode_line, field, file_name, is_blank, parent_folder, split_fields
 from ..schemas import DATASETS, Dataset
 
@@ -63,21 +63,55 @@ def top_level_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def split_delimited(lines: DataFrame, dataset: Dataset, text: str = "text") -> DataFrame:
+    """Name the pipe-separated fields of ``text`` by the dataset's column order.
+
+    Every field stays text here; a missing or empty field is NULL and surplus
+    fields are ignored. Other columns of ``lines`` (provenance, ``year``) are
+    kept ahead of the fields.
+    """
+    keep = [c for c in lines.columns if c not in (text, "file_code")]
+    split = lines.select(*keep, split_fields(F.col(text)).alias("_fields"))
+    return split.select(*keep, *[field(F.col("_fields"), i).alias(f.name) for i, f in enumerate(dataset.fields)])
+
+
+def parse_dates(df: DataFrame, cols: Iterable[str], formats: tuple[str, ...] = DATE_FORMATS) -> DataFrame:
+    """Dates read in the first of ``formats`` that fits; NULL otherwise."""
+    cols = set(cols)
+    return df.select(*[parse_date(F.col(c), formats).alias(c) if c in cols else F.col(c) for c in df.columns])
+
+
+def cast_by_dictionary(raw: DataFrame, dataset: Dataset) -> DataFrame:
+    """Type each text field by its declaration. A number that does not parse
+    becomes NULL; a value too wide or too large for its declaration also
+    becomes NULL here -- ``reject_reasons`` tells those apart."""
+    declared = {f.name: f for f in dataset.fields}
+    return raw.select(
+        *[typed_value(F.col(c), declared[c]).alias(c) if c in declared else F.col(c) for c in raw.columns]
+    )
+
+
+def with_reject_reasons(raw: DataFrame, dataset: Dataset) -> DataFrame:
+    """Add ``bad_columns``: the fields whose text is longer than its declared
+    width or whose number exceeds its declared precision, in file order."""
+    return raw.withColumn("bad_columns", reject_reasons([(f, F.col(f.name)) for f in dataset.fields]))
+
+
 def parse_dataset_lines(lines: DataFrame, dataset: Dataset) -> DataFrame:
     """The dataset's lines as typed columns, plus ``year``, provenance and
-    ``bad_columns`` (empty for an accepted line)."""
-    base = (
-        lines.where(file_name(F.col("archive")).startswith(dataset.file_code))
-        .transform(top_level_lines)
-        .select(*PROVENANCE, "year", split_fields(F.col("text")).alias("fields"))
-    )
-    raws = [(f, field(F.col("fields"), i)) for i, f in enumerate(dataset.fields)]
-    return base.select(
-        *[typed_value(raw, f).alias(f.name) for f, raw in raws],
-        "year",
-        *PROVENANCE,
-        reject_reasons(raws).alias("bad_columns"),
-    )
+    ``bad_columns`` (empty for an accepted line).
+
+    The steps -- clean, split, find reasons, type -- are separate projections
+    that Catalyst fuses into one code-generated stage.
+    """
+    cleaned = lines.where(file_name(F.col("archive")).startswith(dataset.file_code)).transform(top_level_lines)
+    raw = with_reject_reasons(split_delimited(cleaned, dataset), dataset)
+    return cast_by_dictionary(raw, dataset).select(*dataset.columns, "year", *PROVENANCE, "bad_columns")
+
+
+def split_rejects(parsed: DataFrame, dataset: Dataset) -> tuple[DataFrame, DataFrame]:
+    """(accepted rows in the raw table's columns, rejected lines with reasons)."""
+    return accepted_rows(parsed, dataset), rejected_rows(parsed)
 
 
 def accepted_rows(parsed: DataFrame, dataset: Dataset) -> DataFrame:

@@ -7,9 +7,13 @@ folder and readers that filter on ``year`` prune the others.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..sources.archives import staged_name
+
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Fully rebuild the table at ``path`` and return it read back."""
@@ -34,3 +38,11 @@ def replace_cycle(rows: DataFrame, table: str, cycle: int) -> None:
         .write.mode("overwrite")
         .parquet(cycle_path(table, cycle))
     )
+
+
+def stage_parquet(df: DataFrame, root: str, dataset: str, cycle: int, as_of: dt.date, run_date: str) -> str:
+    """Write one dataset-cycle as Parquet under ``<root>/<cycle>/<staged name>``,
+    replacing an earlier staging of the same name; returns the path."""
+    path = f"{root.rstrip('/')}/{int(cycle)}/{staged_name(dataset, cycle, as_of, run_date)}"
+    df.write.mode("overwrite").parquet(path)
+    return path

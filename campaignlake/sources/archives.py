@@ -38,6 +38,13 @@ def current_cycle(as_of: dt.date) -> int:
     return as_of.year + as_of.year % 2
 
 
+def staged_name(dataset: str, cycle: int, as_of: dt.date, run_date: str) -> str:
+    """Name of a staged file: ``<dataset>_<cycle>`` for a closed cycle, with a
+    ``<run_date>_`` prefix for the current or a later one."""
+    base = f"{dataset}_{int(cycle)}"
+    return base if int(cycle) < current_cycle(as_of) else f"{run_date}_{base}"
+
+
 def discover_archives(lines: DataFrame, as_of: dt.date, run_date: str) -> DataFrame:
     """One row per archive: its dataset, cycle, staged output name, latest
     landing time and number of distinct top-level members.

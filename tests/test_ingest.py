@@ -246,3 +246,16 @@ def test_read_codebook_file(spark, tmp_path):
         ("transaction_types", "15", "Contribution"),
         ("transaction_types", "24A", 'Opposing "independent" | expenditure'),
     ]
+
+
+def test_stage_parquet_names_current_cycles_by_run_date(spark):
+    from campaignlake.plans.store import stage_parquet
+
+    root = new_work_root(spark, "test-stage")
+    df = spark.createDataFrame([(1,)], "v int")
+    as_of = dt.date(2025, 3, 1)
+    closed = stage_parquet(df, root, "individual_contributions", 2024, as_of, "2025-03-01")
+    current = stage_parquet(df, root, "individual_contributions", 2026, as_of, "2025-03-01")
+    assert closed.endswith("/2024/individual_contributions_2024")
+    assert current.endswith("/2026/2025-03-01_individual_contributions_2026")
+    assert spark.read.parquet(current).count() == 1
