@@ -50,3 +50,58 @@ def test_dashboard_top_n_is_take_ordered(spark, sf001):
 
     plan = plan_of(top_ten_donors(Models(spark, sf001).stg_individual_contributions))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_hot_candidate_is_split_by_skew_join(spark):
+    """A candidate holding half of the committee rows: with broadcasts off and
+    small partitions, adaptive execution splits the hot partition of the
+    fact-table joins instead of sending it to one task."""
+    from pyspark.sql import functions as F
+
+    from campaignlake.operators.marts import fct_committee_contributions
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        # Made-up rows: one hot candidate, many cold ones.
+        n = 60000
+        cc = spark.range(n).select(
+            F.col("id").alias("sub_id"),
+            (F.col("id") % 50).cast("string").alias("cmte_id"),
+            F.when(F.col("id") % 2 == 0, F.lit("HOT")).otherwise((F.col("id") % 997).cast("string")).alias("cand_id"),
+            F.lit("New").alias("amndt_ind"),
+            F.lit("CA").alias("state"),
+            F.lit("r").alias("report_type"),
+            F.lit("24E").alias("transaction_tp"),
+            F.lit("t").alias("transaction_type"),
+            F.lit("X").alias("city"),
+            F.lit("1").alias("zip_code"),
+            F.current_date().alias("transaction_dt"),
+            F.lit(1).cast("decimal(14,2)").alias("transaction_amt"),
+            F.lit(2024).alias("year"),
+        )
+        cands = spark.range(997).select(
+            F.col("id").cast("string").alias("cand_id"), F.lit(2024).alias("year"), F.lit("n").alias("cand_name")
+        ).union(spark.createDataFrame([("HOT", 2024, "HOT NAME")], "cand_id string, year int, cand_name string"))
+        cmtes = spark.range(50).select(
+            F.col("id").cast("string").alias("cmte_id"), F.lit(2024).alias("year"), F.lit("c").alias("cmte_nm")
+        )
+        fct = fct_committee_contributions(cc, cands, cmtes)
+        assert len(fct.collect()) == n
+        assert "SortMergeJoin(skew=true)" in plan_of(fct)
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
