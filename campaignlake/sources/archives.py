@@ -95,36 +95,36 @@ def _filesystem_path(uri: str):
     return fs.FileSystem.from_uri(uri)
 
 
-def _member_lines(handle) -> Iterator[bytes]:
+def _member_line_chunks(handle, chunk_bytes: int = 1 << 22) -> Iterator[list[bytes]]:
+    """Lists of consecutive lines of one member, split at newlines (a trailing
+    carriage return is dropped), read ``chunk_bytes`` at a time."""
     tail = b""
     while True:
-        chunk = handle.read(1 << 20)
+        chunk = handle.read(chunk_bytes)
         if not chunk:
             break
         parts = (tail + chunk).split(b"\n")
         tail = parts.pop()
-        for p in parts:
-            yield p[:-1] if p.endswith(b"\r") else p
+        yield [p[:-1] if p.endswith(b"\r") else p for p in parts]
     if tail:
-        yield tail[:-1] if tail.endswith(b"\r") else tail
+        yield [tail[:-1] if tail.endswith(b"\r") else tail]
 
 
 def _read_archives(batches, include_nested: bool, lines_per_batch: int):
     import pyarrow as pa
 
-    schema = pa.schema(
-        [
-            ("archive", pa.string()),
-            ("member", pa.string()),
-            ("line_no", pa.int64()),
-            ("line", pa.binary()),
-            ("landed_at", pa.timestamp("us")),
-        ]
-    )
-
-    def emit(rows):
-        cols = list(zip(*rows))
-        return pa.RecordBatch.from_arrays([pa.array(c, type=t.type) for c, t in zip(cols, schema)], schema=schema)
+    def emit(archive, member, first_no, lines, landed_at):
+        n = len(lines)
+        return pa.RecordBatch.from_arrays(
+            [
+                pa.array([archive] * n, pa.string()),
+                pa.array([member] * n, pa.string()),
+                pa.array(range(first_no, first_no + n), pa.int64()),
+                pa.array(lines, pa.binary()),
+                pa.array([landed_at] * n, pa.timestamp("us")),
+            ],
+            names=["archive", "member", "line_no", "line", "landed_at"],
+        )
 
     for batch in batches:
         for archive, landed_at in zip(batch.column("archive").to_pylist(), batch.column("landed_at").to_pylist()):
@@ -133,15 +133,13 @@ def _read_archives(batches, include_nested: bool, lines_per_batch: int):
                 for info in zf.infolist():
                     if info.is_dir() or ("/" in info.filename and not include_nested):
                         continue
-                    rows = []
+                    next_no = 0
                     with zf.open(info) as member:
-                        for no, line in enumerate(_member_lines(member)):
-                            rows.append((archive, info.filename, no, line, landed_at))
-                            if len(rows) >= lines_per_batch:
-                                yield emit(rows)
-                                rows = []
-                    if rows:
-                        yield emit(rows)
+                        for lines in _member_line_chunks(member):
+                            for start in range(0, len(lines), lines_per_batch):
+                                part = lines[start : start + lines_per_batch]
+                                yield emit(archive, info.filename, next_no, part, landed_at)
+                                next_no += len(part)
 
 
 def read_zip_lines(

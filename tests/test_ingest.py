@@ -198,12 +198,18 @@ def test_zip_round_trip(spark, tmp_path):
     # Made-up archive: two top-level members and one nested copy.
     folder = tmp_path / f"landing-{uuid.uuid4().hex[:6]}" / "2024"
     os.makedirs(folder)
-    members = {"a.txt": [b"x|1", b"y|2", b"z\xe9|3"], "b.txt": [b"w|4"], "sub/c.txt": [b"nested|5"]}
+    members = {
+        "a.txt": [b"x|1", b"y|2", b"z\xe9|3"],
+        "b.txt": [b"w|4"],
+        "sub/c.txt": [b"nested|5"],
+        # Larger than one read chunk, so lines cross chunk boundaries.
+        "big.txt": [b"line %07d|%s" % (i, b"v" * (i % 13)) for i in range(400_000)],
+    }
     with zipfile.ZipFile(folder / "indiv24.zip", "w") as zf:
         for name, lines in members.items():
             zf.writestr(name, b"\r\n".join(lines) + b"\n")
     archives = list_landed_archives(spark, str(tmp_path))
-    got = read_zip_lines(archives).select("member", "line_no", "line").collect()
+    got = read_zip_lines(archives, lines_per_batch=7777).select("member", "line_no", "line").collect()
     got = sorted((r[0], r[1], bytes(r[2])) for r in got)
     want = sorted((m, i, b) for m, ls in members.items() if "/" not in m for i, b in enumerate(ls))
     assert got == want
