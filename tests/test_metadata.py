@@ -123,3 +123,55 @@ def test_pages_rebuild_the_codebook_keys(spark, sf001):
     rebuilt = codebooks_from_pages(read_table(spark, sf001, "meta_pages")).select("codebook", "code")
     stored = read_table(spark, sf001, "codebooks").select("codebook", "code")
     assert sorted(map(tuple, rebuilt.collect())) == sorted(map(tuple, stored.collect()))
+
+
+def python_declared_type(text):
+    """Type normalization written out in plain Python."""
+    import re as _re
+
+    t = _re.sub(r"\s+", "", (text or "").upper())
+    if "DATE" in t:
+        t = "DATE"
+    if t.count("(") > t.count(")"):
+        t += ")"
+    alternatives = _re.split(r"(?<=\))OR(?=[A-Z])", t)
+    if len(alternatives) > 1:
+        best, best_width = None, None
+        for alt in alternatives:
+            m = _re.search(r"\((\d+)", alt)
+            width = int(m.group(1)) if m else -1
+            if best is None or width > best_width:
+                best, best_width = alt, width
+        t = best
+    return t or "VARCHAR(420)"
+
+
+def python_spark_type(declared):
+    import re as _re
+
+    base = _re.match(r"^([A-Z0-9_]*)", declared).group(1)
+    numbers = _re.findall(r"\d+", declared[len(base):])
+    if declared == "DATE":
+        return "date"
+    if base in ("NUMBER", "NUMERIC", "DECIMAL") and numbers:
+        return f"decimal({numbers[0]},{numbers[1] if len(numbers) > 1 else 0})"
+    return {"INTEGER": "bigint", "INT": "bigint", "FLOAT": "double", "BOOLEAN": "boolean", "TIMESTAMP": "timestamp"}.get(
+        base, "string"
+    )
+
+
+def test_schemas_match_plain_python(spark, pages):
+    folder, _ = pages
+    rows = jobs.extract_dictionary_rows(spark, folder).collect()
+    want = {}
+    for r in rows:
+        declared = python_declared_type(r["type_text"])
+        base = declared.split("(")[0]
+        digits = declared[len(base):].strip("()").split(",")[0]
+        width = int(digits) if base in ("VARCHAR", "VARCHAR2", "CHAR") and digits.isdigit() else None
+        want[(r["dataset"], r["position"])] = (r["attribute"].lower(), declared, python_spark_type(declared), width)
+    got = {
+        (r["dataset"], r["position"]): (r["column"], r["declared_type"], r["spark_type"], r["width"])
+        for r in jobs.derive_dataset_schemas(spark, folder).collect()
+    }
+    assert got == want
