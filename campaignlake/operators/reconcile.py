@@ -77,3 +77,26 @@ def candidate_indiv_receipts_reconciliation(
         F.coalesce("itemized_rows", F.lit(0)).cast("bigint").alias("itemized_rows"),
         _difference("reported_indiv", "itemized_indiv").alias("difference"),
     )
+
+
+def committee_disbursement_reconciliation(pac_summary: DataFrame, operating_expenditures: DataFrame) -> DataFrame:
+    """Per committee and cycle: reported total disbursements next to the
+    itemized operating expenditures (one per transaction, latest amendment),
+    and the difference (reported minus itemized)."""
+    reported = pac_summary.groupBy("cmte_id", "year").agg(
+        F.max("cmte_nm").alias("cmte_nm"), F.max("ttl_disb").alias("reported_disb")
+    )
+    itemized = (
+        latest_amendments(operating_expenditures)
+        .groupBy("cmte_id", "year")
+        .agg(F.sum("transaction_amt").alias("itemized_opex"), F.count(F.lit(1)).alias("itemized_rows"))
+    )
+    return reported.join(itemized, ["cmte_id", "year"], "full").select(
+        "cmte_id",
+        "year",
+        "cmte_nm",
+        "reported_disb",
+        F.col("itemized_opex").cast("decimal(24,2)").alias("itemized_opex"),
+        F.coalesce("itemized_rows", F.lit(0)).alias("itemized_rows"),
+        _difference("reported_disb", "itemized_opex").alias("difference"),
+    )

@@ -41,3 +41,21 @@ SELECT COALESCE(r.cand_id, i.cand_id) AS cand_id, COALESCE(r.year, i.year) AS ye
        CAST(COALESCE(r.reported_indiv, 0) - COALESCE(i.itemized_indiv, 0) AS DECIMAL(25,2)) AS difference
 FROM reported r FULL OUTER JOIN itemized i ON r.cand_id = i.cand_id AND r.year = i.year
 """
+
+_LATEST_EXPENDITURES = LATEST_AMENDMENT_CONTRIBUTIONS.replace("individual_contributions", "operating_expenditures")
+
+COMMITTEE_DISBURSEMENT_RECONCILIATION = f"""
+WITH itemized AS (
+  SELECT cmte_id, year, SUM(transaction_amt) AS itemized_opex, count(*) AS itemized_rows
+  FROM ({_LATEST_EXPENDITURES}) GROUP BY cmte_id, year
+),
+reported AS (
+  SELECT cmte_id, year, max(cmte_nm) AS cmte_nm, max(ttl_disb) AS reported_disb
+  FROM pac_summary GROUP BY cmte_id, year
+)
+SELECT COALESCE(r.cmte_id, i.cmte_id) AS cmte_id, COALESCE(r.year, i.year) AS year, r.cmte_nm,
+       r.reported_disb, CAST(i.itemized_opex AS DECIMAL(24,2)) AS itemized_opex,
+       COALESCE(i.itemized_rows, 0) AS itemized_rows,
+       CAST(COALESCE(r.reported_disb, 0) - COALESCE(i.itemized_opex, 0) AS DECIMAL(25,2)) AS difference
+FROM reported r FULL OUTER JOIN itemized i ON r.cmte_id = i.cmte_id AND r.year = i.year
+"""

@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import amendments, approx, dashboards, quality, reconcile, totals
+from ..operators import amendments, approx, dashboards, flows, quality, reconcile, totals
 from ..operators.ingest import union_cycles as select_cycles
 from ..schemas import TRANSACTION_TABLES
 from ..session import ensure_checkpoint_dir, new_work_root
@@ -344,3 +344,28 @@ def candidate_indiv_receipts_reconciliation(spark: SparkSession, root: str) -> D
         read_table(spark, root, "cand_comm_linkage"),
         read_table(spark, root, "individual_contributions"),
     )
+
+
+def committee_disbursement_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Reported total disbursements versus itemized operating expenditures."""
+    return reconcile.committee_disbursement_reconciliation(
+        read_table(spark, root, "pac_summary"), read_table(spark, root, "operating_expenditures")
+    )
+
+
+# Money flows ---------------------------------------------------------------------
+
+
+def donor_totals_by_cycle(spark: SparkSession, root: str) -> DataFrame:
+    """Donor profiles per cycle, one row per transaction counted."""
+    return flows.donor_totals_by_cycle(
+        amendments.latest_amendments(read_table(spark, root, "individual_contributions"))
+    )
+
+
+def conduit_earmark_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Earmarked money per conduit and recipient committee."""
+    return flows.conduit_earmark_flows(
+        amendments.latest_amendments(read_table(spark, root, "individual_contributions")),
+        read_table(spark, root, "committee_master"),
+    )

@@ -87,9 +87,21 @@ def test_latest_amendments_keeps_newest_version(spark):
 
 
 @pytest.mark.parametrize(
-    "name", ["committee_indiv_receipts_reconciliation", "candidate_indiv_receipts_reconciliation"]
+    "name",
+    [
+        "committee_indiv_receipts_reconciliation",
+        "candidate_indiv_receipts_reconciliation",
+        "committee_disbursement_reconciliation",
+    ],
 )
 def test_reconciliations_against_sql(spark, folder, name):
     from campaignlake.operators import reconcile_sql
 
     assert_same(getattr(jobs, name)(spark, folder), duck(folder), getattr(reconcile_sql, name.upper()))
+
+
+@pytest.mark.parametrize("name", ["donor_totals_by_cycle", "conduit_earmark_flows"])
+def test_flows_against_sql(spark, folder, name):
+    from campaignlake.operators import flows_sql
+
+    assert_same(getattr(jobs, name)(spark, folder), duck(folder), getattr(flows_sql, name.upper()))
