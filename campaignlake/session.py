@@ -44,6 +44,28 @@ def build_session(
     return builder.getOrCreate()
 
 
+def sized_conf(input_bytes: int, target_partition_bytes: int = 256 << 20, cores: int | None = None) -> dict[str, str]:
+    """Settings that keep shuffle partitions near ``target_partition_bytes``.
+
+    The initial shuffle partition count covers the whole input at the target
+    size (never fewer than the cores, so every core has work); adaptive
+    execution then coalesces the partitions of smaller stages and splits
+    skewed ones, using the same target. Input splits use the same size, so a
+    scan task and a shuffle partition hold about the same data and fit in
+    executor memory with room for aggregation buffers.
+    """
+    partitions = max(cores or 1, -(-input_bytes // target_partition_bytes))
+    size = str(target_partition_bytes)
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": size,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+    }
+
+
 def checkpoint_base(spark: SparkSession) -> str:
     """The shared folder the session names for checkpoints and work tables."""
     base = spark.conf.get("spark.checkpoint.dir", None)

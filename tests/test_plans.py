@@ -105,3 +105,13 @@ def test_hot_candidate_is_split_by_skew_join(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_sized_conf_scales_with_input():
+    from campaignlake.session import sized_conf
+
+    small = sized_conf(10 << 20, cores=8)
+    assert small["spark.sql.shuffle.partitions"] == "8"
+    big = sized_conf(100 * (1 << 40))
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * (1 << 40) // (256 << 20)
+    assert big["spark.sql.adaptive.advisoryPartitionSizeInBytes"] == str(256 << 20)
