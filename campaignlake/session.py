@@ -44,17 +44,22 @@ def build_session(
     return builder.getOrCreate()
 
 
-def sized_conf(input_bytes: int, target_partition_bytes: int = 256 << 20, cores: int | None = None) -> dict[str, str]:
+def sized_conf(
+    largest_shuffle_bytes: int, target_partition_bytes: int = 256 << 20, cores: int | None = None
+) -> dict[str, str]:
     """Settings that keep shuffle partitions near ``target_partition_bytes``.
 
-    The initial shuffle partition count covers the whole input at the target
-    size (never fewer than the cores, so every core has work); adaptive
+    ``largest_shuffle_bytes`` is the biggest exchange a job is expected to
+    write -- for these jobs the projected columns of the largest table, since
+    every group-by aggregates partially before its shuffle. The initial
+    shuffle partition count covers it at the target size (never fewer than
+    the cores, so every core has work); adaptive
     execution then coalesces the partitions of smaller stages and splits
     skewed ones, using the same target. Input splits use the same size, so a
     scan task and a shuffle partition hold about the same data and fit in
     executor memory with room for aggregation buffers.
     """
-    partitions = max(cores or 1, -(-input_bytes // target_partition_bytes))
+    partitions = max(cores or 1, -(-largest_shuffle_bytes // target_partition_bytes))
     size = str(target_partition_bytes)
     return {
         "spark.sql.shuffle.partitions": str(partitions),
