@@ -66,7 +66,8 @@ def normalize_type_text(text: Column, widest: bool = True) -> Column:
     opens = F.length(t) - F.length(F.replace(t, F.lit("("), F.lit("")))
     closes = F.length(t) - F.length(F.replace(t, F.lit(")"), F.lit("")))
     t = F.when(opens > closes, F.concat(t, F.lit(")"))).otherwise(t)
-    alternatives = F.split(t, r"(?<=\))OR(?=[A-Z])")
+    # No declared type name contains "OR", so every "OR" separates alternatives.
+    alternatives = F.split(t, "OR")
     if widest:
         ranked = F.transform(
             alternatives,

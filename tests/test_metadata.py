@@ -101,6 +101,7 @@ def test_type_normalization(spark):
         ("VARCHAR2(9) or VARCHAR2(18)", "VARCHAR2(18)"),
         ("varchar2(18) or varchar2(9)", "VARCHAR2(18)"),
         ("VARCHAR2(9) or VARCHAR2(9)", "VARCHAR2(9)"),
+        ("NUMBER or VARCHAR2(9)", "VARCHAR2(9)"),
     ]
     df = spark.createDataFrame([(a,) for a, _ in cases], "t string")
     got = [r[0] for r in df.select(normalize_type_text(df.t)).collect()]
@@ -134,7 +135,7 @@ def python_declared_type(text):
         t = "DATE"
     if t.count("(") > t.count(")"):
         t += ")"
-    alternatives = _re.split(r"(?<=\))OR(?=[A-Z])", t)
+    alternatives = t.split("OR")
     if len(alternatives) > 1:
         best, best_width = None, None
         for alt in alternatives:
