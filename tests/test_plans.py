@@ -115,3 +115,12 @@ def test_sized_conf_scales_with_input():
     big = sized_conf(100 * (1 << 40))
     assert int(big["spark.sql.shuffle.partitions"]) == 100 * (1 << 40) // (256 << 20)
     assert big["spark.sql.adaptive.advisoryPartitionSizeInBytes"] == str(256 << 20)
+
+
+def test_command_line_lists_and_runs_a_job(spark, sf0001, tmp_path):
+    from campaignlake.__main__ import job_names, main
+
+    assert "top_ten_donors" in job_names() and "build_marts" in job_names()
+    out = str(tmp_path / "donors")
+    assert main(["run", "top_ten_donors", "--root", sf0001, "--output", out]) == 0
+    assert spark.read.parquet(out).columns == ["name", "total_amt"]
