@@ -30,6 +30,12 @@ def indiv_contr_by_state_stream(contributions: DataFrame, codebooks: Codebooks)
     return agg_indiv_contr_by_state(stg_individual_contributions(contributions, codebooks))
 
 
+def publish_totals(batch: DataFrame, output: str) -> None:
+    """Replace ``output`` with one complete-mode result; replaying a batch
+    writes the same table again."""
+    batch.write.mode("overwrite").parquet(output)
+
+
 def start_state_totals(
     totals: DataFrame,
     output: str,
@@ -39,15 +45,48 @@ def start_state_totals(
 ) -> StreamingQuery:
     """Keep ``output`` equal to the current totals: complete-mode results,
     each micro-batch overwriting the table with the full (small) result."""
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
-
-    writer = totals.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
+    writer = (
+        totals.writeStream.outputMode("complete")
+        .foreachBatch(lambda batch, batch_id: publish_totals(batch, output))
+        .option("checkpointLocation", checkpoint)
+    )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
     return writer.start()
 
 
+def publish_ingest_batch(
+    batch: DataFrame, batch_id: int, dataset: Dataset | str, table: str, quarantine: str
+) -> None:
+    """Parse one micro-batch of archive lines and write its accepted rows and
+    rejects to the ``batch_id`` partitions of ``table`` and ``quarantine``.
+
+    Dynamic partition overwrite replaces exactly those partitions, so running
+    the same batch again -- after a stop at any point -- leaves the same rows.
+    """
+    dataset = DATASETS[dataset] if isinstance(dataset, str) else dataset
+    parsed = parse_dataset_lines(batch, dataset).withColumn("batch_id", F.lit(batch_id)).persist()
+    try:
+        dynamic = {"partitionOverwriteMode": "dynamic"}
+        (
+            parsed.where(F.size("bad_columns") == 0)
+            .select(*dataset.columns, "year", "batch_id")
+            .write.mode("overwrite")
+            .options(**dynamic)
+            .partitionBy("year", "batch_id")
+            .parquet(table)
+        )
+        (
+            parsed.where(F.size("bad_columns") > 0)
+            .select(*PROVENANCE, "bad_columns", F.lit(dataset.name).alias("dataset"), "year", "batch_id")
+            .write.mode("overwrite")
+            .options(**dynamic)
+            .partitionBy("dataset", "year", "batch_id")
+            .parquet(quarantine)
+        )
+    finally:
+        parsed.unpersist()
+
+
 def start_ingest_stream(
     lines: DataFrame,
     dataset: Dataset | str,
@@ -58,38 +97,13 @@ def start_ingest_stream(
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Ingest a stream of archive lines into ``table`` (partitioned by
-    ``year`` and ``batch_id``) and quarantine its rejects.
-
-    Each micro-batch is parsed once and written with dynamic partition
-    overwrite to its own ``batch_id`` partitions, so a batch replayed after a
-    stop replaces exactly what it wrote before: no line is lost or repeated.
-    """
-    dataset = DATASETS[dataset] if isinstance(dataset, str) else dataset
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_dataset_lines(batch, dataset).withColumn("batch_id", F.lit(batch_id)).persist()
-        try:
-            dynamic = {"partitionOverwriteMode": "dynamic"}
-            (
-                parsed.where(F.size("bad_columns") == 0)
-                .select(*dataset.columns, "year", "batch_id")
-                .write.mode("overwrite")
-                .options(**dynamic)
-                .partitionBy("year", "batch_id")
-                .parquet(table)
-            )
-            (
-                parsed.where(F.size("bad_columns") > 0)
-                .select(*PROVENANCE, "bad_columns", F.lit(dataset.name).alias("dataset"), "year", "batch_id")
-                .write.mode("overwrite")
-                .options(**dynamic)
-                .partitionBy("dataset", "year", "batch_id")
-                .parquet(quarantine)
-            )
-        finally:
-            parsed.unpersist()
-
-    writer = lines.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
+    ``year`` and ``batch_id``) and quarantine its rejects, one micro-batch at
+    a time with ``publish_ingest_batch``. Progress is kept in ``checkpoint``,
+    so a restarted query resumes after the last finished batch and replays an
+    unfinished one."""
+    writer = lines.writeStream.foreachBatch(
+        lambda batch, batch_id: publish_ingest_batch(batch, batch_id, dataset, table, quarantine)
+    ).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
     return writer.start()
 
