@@ -20,9 +20,10 @@ def mart_path(warehouse: str, name: str) -> str:
     return f"{warehouse.rstrip('/')}/marts/{name}"
 
 
-def build_marts(spark: SparkSession, raw_root: str, warehouse: str) -> DataFrame:
-    """Rebuild every mart; returns one row per model: (model, kind, rows)."""
-    models = Models(spark, raw_root)
+def build_marts(spark: SparkSession, raw_root: str, warehouse: str, cycles: list[int] | None = None) -> DataFrame:
+    """Rebuild every mart, over ``cycles`` or all cycles; returns one row per
+    mart: (model, kind, rows)."""
+    models = Models(spark, raw_root, cycles=cycles)
     for name in STAGING_MODELS:
         getattr(models, name).createOrReplaceTempView(name)
     written: dict[str, DataFrame] = {}

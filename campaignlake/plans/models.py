@@ -17,9 +17,21 @@ from ..sources.tables import Codebooks, RawTables
 
 
 class Models:
-    def __init__(self, spark: SparkSession, raw_root: str, codebooks: Codebooks | None = None):
+    """Staging views and marts over the raw tables under ``raw_root``.
+
+    ``cycles`` limits every raw table to those election cycles (the models'
+    scope); by default all cycles are modelled, each joined within itself.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        raw_root: str,
+        codebooks: Codebooks | None = None,
+        cycles: list[int] | None = None,
+    ):
         self.spark = spark
-        self.raw = RawTables(spark, raw_root)
+        self.raw = RawTables(spark, raw_root, tuple(int(c) for c in cycles) if cycles is not None else None)
         self.codebooks = codebooks if codebooks is not None else self.raw.codebooks
 
     # staging views

@@ -101,15 +101,20 @@ def read_codebook_file(spark: SparkSession, path: str, codebook: str) -> DataFra
 
 @dataclass
 class RawTables:
-    """Lazy handles on the raw tables under one folder."""
+    """Lazy handles on the raw tables under one folder, optionally limited to
+    some election cycles (a filter on ``year`` that prunes partitions)."""
 
     spark: SparkSession
     root: str
+    cycles: tuple[int, ...] | None = None
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_table(self.spark, self.root, name)
+        df = read_table(self.spark, self.root, name)
+        if self.cycles is not None:
+            df = df.where(F.col("year").isin(list(self.cycles)))
+        return df
 
     @property
     def codebooks(self) -> Codebooks:

@@ -118,3 +118,14 @@ def test_exact_median_is_a_mart_value(spark, folder):
     got = dashboards.median_indiv_contr_tot_among_cand(mart).first()[0]
     assert got == values[(len(values) + 1) // 2 - 1]
     assert isinstance(got, decimal.Decimal)
+
+
+def test_cycle_scope_equals_filtering_the_inputs(spark, folder):
+    scoped = Models(spark, folder, cycles=[2024]).agg_indiv_contr_by_cand
+    m = Models(spark, folder)
+    by_hand = marts.agg_indiv_contr_by_cand(
+        m.stg_candidates.where(F.col("year") == 2024),
+        m.raw.cand_comm_linkage.where(F.col("year") == 2024),
+        m.stg_individual_contributions.where(F.col("year") == 2024),
+    )
+    assert rows(scoped) == rows(by_hand)
