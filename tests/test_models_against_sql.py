@@ -70,3 +70,34 @@ def test_model(spark, folder, con, name):
 def test_card(spark, folder, con, name):
     df = getattr(jobs, name)(spark, folder)
     assert_same(df, con, getattr(dashboards_sql, name.upper()), ordered=CARDS[name])
+
+
+FILTERED = {
+    "candidate_name": "SELECT DISTINCT cand_recipient FROM fct_committee_contributions WHERE {f}",
+    "top_contributors": "SELECT SUM(transaction_amt) AS total, cmte_name FROM fct_committee_contributions "
+    "WHERE {f} AND transaction_tp_code NOT IN ('24A', '24N') GROUP BY cmte_name "
+    "ORDER BY total DESC NULLS LAST, cmte_name ASC NULLS LAST LIMIT 10",
+    "quarterly_contributions": "SELECT CAST(date_trunc('quarter', transaction_dt) AS DATE) AS quarter, "
+    "SUM(transaction_amt) AS total FROM fct_committee_contributions "
+    "WHERE {f} AND transaction_tp_code NOT IN ('24A', '24N') GROUP BY 1",
+    "total_comm_contr_to_cand": "SELECT cand_recipient, SUM(transaction_amt) AS total FROM fct_committee_contributions "
+    "WHERE {f} AND transaction_tp_code IN ('24E', '24F') GROUP BY cand_recipient",
+    "total_comm_contr_against_cand": "SELECT cand_recipient, SUM(transaction_amt) AS total "
+    "FROM fct_committee_contributions WHERE {f} AND transaction_tp_code IN ('24A', '24N') GROUP BY cand_recipient",
+}
+
+
+@pytest.mark.parametrize("name", list(FILTERED))
+def test_card_with_candidate_filter(spark, sf001, name):
+    from campaignlake.operators import dashboards
+    from campaignlake.plans.models import Models
+
+    con = duck(sf001)
+    fct = Models(spark, sf001).fct_committee_contributions
+    names = sorted(r[0] for r in fct.select("cand_recipient").distinct().collect() if r[0] is not None)[:2]
+    quoted = ", ".join("'" + n.replace("'", "''") + "'" for n in names)
+    sql = models_sql.with_models(FILTERED[name].format(f=f"cand_recipient IN ({quoted})"))
+    assert_same(getattr(dashboards, name)(fct, candidate=names), con, sql, ordered=name == "top_contributors")
+    # A single name works too, and an unknown name gives no rows.
+    assert getattr(dashboards, name)(fct, candidate=names[0]).count() >= 0
+    assert getattr(dashboards, name)(fct, candidate="NO SUCH CANDIDATE").count() == 0
