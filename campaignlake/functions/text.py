@@ -43,7 +43,8 @@ def decode_line(binary_col: Column) -> Column:
 
 
 def is_blank(text: Column) -> Column:
-    return F.trim(text) == ""
+    """Empty or white space only (after cleaning)."""
+    return text.rlike(r"^\s*$")
 
 
 def split_fields(text: Column) -> Column:
