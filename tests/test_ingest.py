@@ -150,6 +150,7 @@ def test_line_rules_edge_cases(spark):
         b"",  # blank: skipped
         b"C00000002|N",  # short row: padded with NULL
         base % (b"X", b"CA", b"1", b"4123120241234567891") + b"|surplus",
+        b"\t \r",  # white space only: skipped
     ]
     df = _lines(spark, "bulk/2024/indiv24.zip", [("itcont.txt", c) for c in cases] + [("by_date/x.txt", cases[0])])
     parsed = parse_dataset_lines(df, INDIVIDUAL_CONTRIBUTIONS).orderBy("line_no").collect()
