@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..codes import STATES_51
+
 
 def donor_totals_by_cycle(contributions: DataFrame) -> DataFrame:
     """Per donor name (exactly as written) and cycle: total, number of
@@ -69,3 +71,26 @@ def conduit_earmark_flows(contributions: DataFrame, committee_master: DataFrame)
             "n_contributions",
         )
     )
+
+
+def conduit_share_by_state(contributions: DataFrame) -> DataFrame:
+    """Per contributor state (the 50 states and DC) and cycle: the total of
+    individual contributions, the part forwarded by a conduit (``other_id``
+    set), and that part's share of the total (NULL when the total is zero)."""
+    via = F.col("other_id").isNotNull()
+    totals = (
+        contributions.where(F.col("state").isin(list(STATES_51)))
+        .groupBy("state", "year")
+        .agg(
+            F.sum("transaction_amt").alias("total_amt"),
+            F.coalesce(F.sum(F.when(via, F.col("transaction_amt"))), F.lit(0)).alias("conduit_amt"),
+        )
+    )
+    share = F.when(F.col("total_amt") != 0, F.round(F.col("conduit_amt") / F.col("total_amt"), 6).cast("double"))
+    return totals.select(
+        "state",
+        "year",
+        F.col("total_amt").cast("decimal(24,2)").alias("total_amt"),
+        F.col("conduit_amt").cast("decimal(24,2)").alias("conduit_amt"),
+        share.alias("conduit_share"),
+    )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from .amendments_sql import LATEST_AMENDMENT_CONTRIBUTIONS
+from .models_sql import S51
 
 DONOR_TOTALS_BY_CYCLE = f"""
 SELECT name, year, CAST(SUM(transaction_amt) AS DECIMAL(24,2)) AS total_amt,
@@ -23,3 +24,13 @@ FROM flows f
 LEFT JOIN names c ON c.cmte_id = f.other_id AND c.year = f.year
 LEFT JOIN names r ON r.cmte_id = f.cmte_id AND r.year = f.year
 """
+
+CONDUIT_SHARE_BY_STATE = f"""
+SELECT state, year, CAST(total_amt AS DECIMAL(24,2)) AS total_amt, CAST(conduit_amt AS DECIMAL(24,2)) AS conduit_amt,
+       CASE WHEN total_amt != 0 THEN CAST(round(conduit_amt / total_amt, 6) AS DOUBLE) END AS conduit_share
+FROM (
+  SELECT state, year, SUM(transaction_amt) AS total_amt,
+         COALESCE(SUM(transaction_amt) FILTER (WHERE other_id IS NOT NULL), 0) AS conduit_amt
+  FROM ({LATEST_AMENDMENT_CONTRIBUTIONS}) WHERE state IN ({S51}) GROUP BY state, year
+)
+"""

@@ -16,8 +16,7 @@ from ..operators import amendments, approx, dashboards, flows, quality, reconcil
 from ..operators.ingest import union_cycles as select_cycles
 from ..schemas import TRANSACTION_TABLES
 from ..session import ensure_checkpoint_dir, new_work_root
-from ..sources import archives
-from ..sources import metadata
+from ..sources import archives, metadata
 from ..sources.tables import read_table, try_read_table
 from . import build, ingest
 from .models import Models
@@ -369,3 +368,10 @@ def conduit_earmark_flows(spark: SparkSession, root: str) -> DataFrame:
         amendments.latest_amendments(read_table(spark, root, "individual_contributions")),
         read_table(spark, root, "committee_master"),
     )
+
+
+def conduit_share_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each state's individual contributions that came through a conduit."""
+    return flows.conduit_share_by_state(
+        amendments.latest_amendments(read_table(spark, root, "individual_contributions"))
+    )
