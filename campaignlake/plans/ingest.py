@@ -2,7 +2,8 @@
 
 Warehouse layout under one root folder:
 
-* ``raw/<dataset>/year=<cycle>/`` -- the typed raw tables;
+* ``raw/<dataset>.parquet/year=<cycle>/`` -- the typed raw tables, so that
+  ``<warehouse>/raw`` is itself a folder of raw tables for the model graph;
 * ``quarantine/dataset=<dataset>/year=<cycle>/`` -- rejected lines with the
   names of their offending columns;
 * ``_staging/<dataset>/<run>/`` -- the parsed lines of one run.
@@ -33,7 +34,7 @@ from .store import cycle_path
 
 def raw_table_path(warehouse: str, dataset: Dataset | str) -> str:
     name = dataset if isinstance(dataset, str) else dataset.name
-    return f"{warehouse.rstrip('/')}/raw/{name}"
+    return f"{warehouse.rstrip('/')}/raw/{name}.parquet"
 
 
 def quarantine_path(warehouse: str) -> str:
