@@ -20,7 +20,7 @@ from ..codes import CODEBOOK_COLUMNS
 # which then shuffles both sides.
 MAX_BROADCAST_LOOKUP_ROWS = 200_000
 
-_checked_sizes: dict[tuple[str, ...], int] = {}
+_checked_sizes: dict[tuple, int] = {}
 
 
 def table_path(root: str, name: str) -> str:
@@ -42,13 +42,15 @@ def try_read_table(spark: SparkSession, root: str, name: str) -> DataFrame | Non
 
 
 def bounded_row_count(df: DataFrame, bound: int) -> int:
-    """Rows of ``df``, counted up to ``bound + 1``; remembered per input files."""
+    """Rows of ``df``, counted up to ``bound + 1``; remembered per plan over
+    the same input files, so a fixed lookup table is counted once."""
     files = tuple(sorted(df.inputFiles()))
-    if files and files in _checked_sizes:
-        return _checked_sizes[files]
+    key = (files, df.semanticHash(), bound)
+    if files and key in _checked_sizes:
+        return _checked_sizes[key]
     n = df.limit(bound + 1).count()
     if files:
-        _checked_sizes[files] = n
+        _checked_sizes[key] = n
     return n
 
 
