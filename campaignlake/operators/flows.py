@@ -94,3 +94,29 @@ def conduit_share_by_state(contributions: DataFrame) -> DataFrame:
         F.col("conduit_amt").cast("decimal(24,2)").alias("conduit_amt"),
         share.alias("conduit_share"),
     )
+
+
+# Transaction type of a contribution refunded to an individual.
+REFUND_TO_INDIVIDUAL = "22Y"
+
+
+def refund_rates_by_committee(contributions: DataFrame) -> DataFrame:
+    """Per committee and cycle: individual receipts (every type but refunds),
+    refunds to individuals (the absolute amounts of 22Y rows), and refunds as a
+    share of receipts (NULL unless receipts are positive)."""
+    refund = F.col("transaction_tp") == REFUND_TO_INDIVIDUAL
+    amount = F.col("transaction_amt")
+    per = contributions.groupBy("cmte_id", "year").agg(
+        F.coalesce(F.sum(F.when(~refund | F.col("transaction_tp").isNull(), amount)), F.lit(0)).alias("receipts"),
+        F.coalesce(F.sum(F.when(refund, F.abs(amount))), F.lit(0)).alias("refunds"),
+        F.count_if(refund).alias("n_refunds"),
+    )
+    rate = F.when(F.col("receipts") > 0, F.round(F.col("refunds") / F.col("receipts"), 6).cast("double"))
+    return per.select(
+        "cmte_id",
+        "year",
+        F.col("receipts").cast("decimal(24,2)").alias("receipts"),
+        F.col("refunds").cast("decimal(24,2)").alias("refunds"),
+        "n_refunds",
+        rate.alias("refund_rate"),
+    )

@@ -34,3 +34,15 @@ FROM (
   FROM ({LATEST_AMENDMENT_CONTRIBUTIONS}) WHERE state IN ({S51}) GROUP BY state, year
 )
 """
+
+REFUND_RATES_BY_COMMITTEE = f"""
+SELECT cmte_id, year, CAST(receipts AS DECIMAL(24,2)) AS receipts, CAST(refunds AS DECIMAL(24,2)) AS refunds,
+       n_refunds, CASE WHEN receipts > 0 THEN CAST(round(refunds / receipts, 6) AS DOUBLE) END AS refund_rate
+FROM (
+  SELECT cmte_id, year,
+         COALESCE(SUM(transaction_amt) FILTER (WHERE transaction_tp IS DISTINCT FROM '22Y'), 0) AS receipts,
+         COALESCE(SUM(abs(transaction_amt)) FILTER (WHERE transaction_tp = '22Y'), 0) AS refunds,
+         count(*) FILTER (WHERE transaction_tp = '22Y') AS n_refunds
+  FROM ({LATEST_AMENDMENT_CONTRIBUTIONS}) GROUP BY cmte_id, year
+)
+"""

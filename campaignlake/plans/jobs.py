@@ -375,3 +375,10 @@ def conduit_share_by_state(spark: SparkSession, root: str) -> DataFrame:
     return flows.conduit_share_by_state(
         amendments.latest_amendments(read_table(spark, root, "individual_contributions"))
     )
+
+
+def refund_rates_by_committee(spark: SparkSession, root: str) -> DataFrame:
+    """Refunds to individuals as a share of individual receipts, per committee."""
+    return flows.refund_rates_by_committee(
+        amendments.latest_amendments(read_table(spark, root, "individual_contributions"))
+    )

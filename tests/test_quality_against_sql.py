@@ -100,7 +100,9 @@ def test_reconciliations_against_sql(spark, folder, name):
     assert_same(getattr(jobs, name)(spark, folder), duck(folder), getattr(reconcile_sql, name.upper()))
 
 
-@pytest.mark.parametrize("name", ["donor_totals_by_cycle", "conduit_earmark_flows", "conduit_share_by_state"])
+@pytest.mark.parametrize(
+    "name", ["donor_totals_by_cycle", "conduit_earmark_flows", "conduit_share_by_state", "refund_rates_by_committee"]
+)
 def test_flows_against_sql(spark, folder, name):
     from campaignlake.operators import flows_sql
 
