@@ -57,6 +57,10 @@ def discover_archives(lines: DataFrame, as_of: dt.date, run_date: str) -> DataFr
         F.max("landed_at").alias("landed_at"),
         F.count_distinct(F.when(~F.col("member").contains("/"), F.col("member"))).alias("members"),
     )
+    return _tag_archives(per_archive, as_of, run_date)
+
+
+def _tag_archives(per_archive: DataFrame, as_of: dt.date, run_date: str) -> DataFrame:
     cycle = archive_cycle(F.col("archive"))
     dataset = dataset_for_code(archive_code(F.col("archive")))
     base = F.concat(dataset, F.lit("_"), cycle.cast("string"))
@@ -73,6 +77,33 @@ def discover_archives(lines: DataFrame, as_of: dt.date, run_date: str) -> DataFr
     )
 
 
+def _count_members(batches):
+    import pyarrow as pa
+
+    for batch in batches:
+        archives, counts = [], []
+        for archive in batch.column("archive").to_pylist():
+            filesystem, path = _filesystem_path(archive)
+            # Only the central directory at the end of the file is read.
+            with filesystem.open_input_file(path) as raw, zipfile.ZipFile(raw) as zf:
+                names = {i.filename for i in zf.infolist() if not i.is_dir() and "/" not in i.filename}
+            archives.append(archive)
+            counts.append(len(names))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(archives, pa.string()), pa.array(counts, pa.int64())], names=["archive", "members"]
+        )
+
+
+def discover_landed_archives(spark: SparkSession, root: str, as_of: dt.date, run_date: str) -> DataFrame:
+    """``discover_archives`` straight from a landing folder: the ``.zip`` files
+    are listed without reading their contents, and each archive's top-level
+    members are counted from its ZIP directory on an executor."""
+    listed = list_landed_archives(spark, root)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    members = listed.select("archive").repartition(n, "archive").mapInArrow(_count_members, "archive string, members bigint")
+    return _tag_archives(listed.join(members, "archive"), as_of, run_date)
+
+
 def list_landed_archives(spark: SparkSession, root: str) -> DataFrame:
     """Paths and landing times of the ``.zip`` files under ``root``; file
     contents are not read."""

@@ -77,3 +77,22 @@ def test_zip_to_mart(spark, sf001, tmp_path):
     codebooks.table.write.parquet(f"{raw_folder}/codebooks.parquet")
     assert mart.count() > 0
     assert_same(mart, duck(raw_folder), models_sql.model_query("agg_indiv_contr_by_cand"))
+
+
+def test_discovery_from_landed_files_matches_discovery_from_lines(spark, sf001, tmp_path):
+    import datetime as dt
+
+    from campaignlake.sources.archives import discover_archives, discover_landed_archives
+
+    landing = str(tmp_path / "landing")
+    lines = land_archives(spark, sf001, landing)
+    as_of, run_date = dt.date(2024, 6, 1), "2024-06-01"
+    from_files = {
+        "/".join(r["archive"].split("/")[-2:]): (r["dataset"], r["cycle"], r["staged_name"], r["members"])
+        for r in discover_landed_archives(spark, landing, as_of, run_date).collect()
+    }
+    from_lines = {
+        "/".join(r["archive"].split("/")[-2:]): (r["dataset"], r["cycle"], r["staged_name"], r["members"])
+        for r in discover_archives(lines.withColumn("landed_at", F.current_timestamp()), as_of, run_date).collect()
+    }
+    assert from_files == from_lines and len(from_files) == 18
