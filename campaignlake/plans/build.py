@@ -13,11 +13,7 @@ from pyspark.sql import functions as F
 
 from ..operators.marts import agg_oper_exp_categories
 from .models import MARTS, STAGING_MODELS, Models
-from .store import write_table
-
-
-def mart_path(warehouse: str, name: str) -> str:
-    return f"{warehouse.rstrip('/')}/marts/{name}"
+from .store import mart_path, write_table
 
 
 def build_marts(spark: SparkSession, raw_root: str, warehouse: str, cycles: list[int] | None = None) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import marts, staging
 from ..sources.tables import Codebooks, RawTables
+from .store import mart_path
 
 
 class Models:
@@ -21,6 +22,9 @@ class Models:
 
     ``cycles`` limits every raw table to those election cycles (the models'
     scope); by default all cycles are modelled, each joined within itself.
+    ``built_marts`` names a warehouse whose marts were already rebuilt (see
+    ``plans.build``): the marts are then read from there instead of being
+    recomputed, which is how the dashboards run day to day.
     """
 
     def __init__(
@@ -29,8 +33,10 @@ class Models:
         raw_root: str,
         codebooks: Codebooks | None = None,
         cycles: list[int] | None = None,
+        built_marts: str | None = None,
     ):
         self.spark = spark
+        self.built_marts = built_marts
         self.raw = RawTables(spark, raw_root, tuple(int(c) for c in cycles) if cycles is not None else None)
         self.codebooks = codebooks if codebooks is not None else self.raw.codebooks
 
@@ -60,8 +66,13 @@ class Models:
         return staging.stg_operating_expenditures(self.raw.operating_expenditures, self.codebooks)
 
     # marts
+    def _read_mart(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(mart_path(self.built_marts, name))
+
     @cached_property
     def agg_indiv_contr_by_cand(self) -> DataFrame:
+        if self.built_marts:
+            return self._read_mart("agg_indiv_contr_by_cand")
         return marts.agg_indiv_contr_by_cand(
             self.stg_candidates, self.raw.cand_comm_linkage, self.stg_individual_contributions
         )
@@ -77,24 +88,34 @@ class Models:
 
     @cached_property
     def agg_indiv_contr_by_state(self) -> DataFrame:
+        if self.built_marts:
+            return self._read_mart("agg_indiv_contr_by_state")
         return marts.agg_indiv_contr_by_state(self.stg_individual_contributions)
 
     @cached_property
     def agg_oper_exp_by_comm(self) -> DataFrame:
+        if self.built_marts:
+            return self._read_mart("agg_oper_exp_by_comm")
         return marts.agg_oper_exp_by_comm(self.stg_operating_expenditures, self.stg_committees)
 
     @cached_property
     def agg_oper_exp_by_cand(self) -> DataFrame:
+        if self.built_marts:
+            return self._read_mart("agg_oper_exp_by_cand")
         return marts.agg_oper_exp_by_cand(
             self.stg_operating_expenditures, self.stg_committees, self.stg_candidates
         )
 
     @cached_property
     def agg_oper_exp_categories(self) -> DataFrame:
+        if self.built_marts:
+            return self._read_mart("agg_oper_exp_categories")
         return marts.agg_oper_exp_categories(self.agg_oper_exp_by_comm)
 
     @cached_property
     def fct_committee_contributions(self) -> DataFrame:
+        if self.built_marts:
+            return self._read_mart("fct_committee_contributions")
         return marts.fct_committee_contributions(
             self.stg_committee_contributions, self.stg_candidates, self.stg_committees
         )

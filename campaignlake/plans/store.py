@@ -24,6 +24,11 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.parquet(path)
 
 
+def mart_path(warehouse: str, name: str) -> str:
+    """Where the daily rebuild writes a mart."""
+    return f"{warehouse.rstrip('/')}/marts/{name}"
+
+
 def cycle_path(table: str, cycle: int) -> str:
     return f"{table.rstrip('/')}/year={int(cycle)}"
 

@@ -129,3 +129,19 @@ def test_cycle_scope_equals_filtering_the_inputs(spark, folder):
         m.stg_individual_contributions.where(F.col("year") == 2024),
     )
     assert rows(scoped) == rows(by_hand)
+
+
+def test_cards_read_built_marts(spark, folder):
+    from campaignlake.plans.build import build_marts
+    from campaignlake.session import new_work_root
+
+    warehouse = new_work_root(spark, "test-built")
+    summary = {r["model"]: r["rows"] for r in build_marts(spark, folder, warehouse).collect()}
+    built = Models(spark, folder, built_marts=warehouse)
+    fresh = Models(spark, folder)
+    for name, n in summary.items():
+        assert getattr(built, name).count() == n
+    assert rows(dashboards.top_contributors(built.fct_committee_contributions)) == rows(
+        dashboards.top_contributors(fresh.fct_committee_contributions)
+    )
+    assert rows(built.agg_indiv_contr_by_cand) == rows(fresh.agg_indiv_contr_by_cand)
