@@ -134,3 +134,14 @@ def test_bounded_count_is_remembered_per_plan(spark, sf001):
     assert bounded_row_count(codebooks, 10_000) == codebooks.count()
     assert bounded_row_count(parties, 10_000) == parties.count() < codebooks.count()
     assert bounded_row_count(codebooks, 5) == 6
+
+
+def test_command_line_ingests_and_rebuilds(spark, sf0001):
+    from campaignlake.__main__ import main
+
+    warehouse = new_work_root(spark, "test-cli")
+    lines = f"{sf0001}/bulk_lines.parquet"
+    assert main(["ingest", "cand_comm_linkage", "--lines", lines, "--warehouse", warehouse]) == 0
+    assert spark.read.parquet(f"{warehouse}/raw/cand_comm_linkage.parquet").count() > 0
+    assert main(["build-marts", "--root", sf0001, "--warehouse", warehouse]) == 0
+    assert spark.read.parquet(f"{warehouse}/marts/agg_indiv_contr_by_cand").count() > 0
