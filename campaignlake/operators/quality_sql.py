@@ -87,3 +87,19 @@ CYCLE_TOTALS_BY_DATASET = "\nUNION ALL".join(
 )
 
 UNION_CYCLES = "SELECT * FROM individual_contributions WHERE year IN (2022, 2024)"
+
+
+def _late(table: str) -> str:
+    return f"""
+SELECT '{table}' AS dataset, year, count(*) AS n_rows,
+       count(*) FILTER (WHERE year(transaction_dt) + year(transaction_dt) % 2 < year) AS n_late,
+       CAST(COALESCE(SUM(transaction_amt) FILTER (WHERE year(transaction_dt) + year(transaction_dt) % 2 < year), 0)
+            AS DECIMAL(24,2)) AS late_amt,
+       min(transaction_dt) FILTER (WHERE year(transaction_dt) + year(transaction_dt) % 2 < year) AS first_late_dt
+FROM {table} GROUP BY year"""
+
+
+LATE_FILINGS_BY_CYCLE = "\nUNION ALL".join(
+    _late(t)
+    for t in ("individual_contributions", "committee_contributions", "committee_transactions", "operating_expenditures")
+)

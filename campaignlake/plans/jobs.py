@@ -237,6 +237,11 @@ def cycle_totals_by_dataset(spark: SparkSession, root: str) -> DataFrame:
     return totals.cycle_totals_by_dataset({name: read_table(spark, root, name) for name in TRANSACTION_TABLES})
 
 
+def late_filings_by_cycle(spark: SparkSession, root: str) -> DataFrame:
+    """Rows filed in a cycle but dated in an earlier one, per table and cycle."""
+    return totals.late_filings_by_cycle({name: read_table(spark, root, name) for name in TRANSACTION_TABLES})
+
+
 # Help pages ------------------------------------------------------------------
 
 

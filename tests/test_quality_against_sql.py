@@ -19,6 +19,7 @@ QUERIES = [
     "check_negative_totals",
     "mart_quality_report",
     "cycle_totals_by_dataset",
+    "late_filings_by_cycle",
     "union_cycles",
 ]
 
