@@ -4,6 +4,10 @@ Staging models are registered as temporary views (lazy, read through by the
 marts). Each mart is written once as a Parquet table under
 ``<warehouse>/marts/<name>``; the categories mart is computed from the written
 expenditures-by-committee mart rather than from the raw tables again.
+
+Marts that cards filter by candidate are written clustered by the candidate
+name (range-partitioned, then sorted within each file), so the Parquet
+statistics of each row group let a candidate filter skip most of the mart.
 """
 
 from __future__ import annotations
@@ -16,6 +20,13 @@ from .models import MARTS, STAGING_MODELS, Models
 from .store import mart_path, write_table
 
 
+# Marts read with a candidate filter, and the column they are clustered by.
+CLUSTER_BY = {
+    "fct_committee_contributions": "cand_recipient",
+    "agg_oper_exp_by_cand": "cand_name",
+}
+
+
 def build_marts(spark: SparkSession, raw_root: str, warehouse: str, cycles: list[int] | None = None) -> DataFrame:
     """Rebuild every mart, over ``cycles`` or all cycles; returns one row per
     mart: (model, kind, rows)."""
@@ -28,6 +39,8 @@ def build_marts(spark: SparkSession, raw_root: str, warehouse: str, cycles: list
             df = agg_oper_exp_categories(written["agg_oper_exp_by_comm"])
         else:
             df = getattr(models, name)
+        if name in CLUSTER_BY:
+            df = df.repartitionByRange(CLUSTER_BY[name]).sortWithinPartitions(CLUSTER_BY[name])
         written[name] = write_table(df, mart_path(warehouse, name))
         written[name].createOrReplaceTempView(name)
     parts = [

@@ -145,3 +145,35 @@ def test_cards_read_built_marts(spark, folder):
         dashboards.top_contributors(fresh.fct_committee_contributions)
     )
     assert rows(built.agg_indiv_contr_by_cand) == rows(fresh.agg_indiv_contr_by_cand)
+
+
+def test_candidate_filter_reaches_the_clustered_mart(spark, sf001):
+    import contextlib
+    import io
+
+    from campaignlake.plans.build import build_marts
+    from campaignlake.session import new_work_root
+
+    warehouse = new_work_root(spark, "test-clustered")
+    build_marts(spark, sf001, warehouse).collect()
+    fct = Models(spark, sf001, built_marts=warehouse).fct_committee_contributions
+    name = fct.select("cand_recipient").where("cand_recipient IS NOT NULL").first()[0]
+    card = dashboards.total_comm_contr_to_cand(fct, candidate=name)
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        card.explain(mode="formatted")
+    assert "In(cand_recipient" in out.getvalue() or "EqualTo(cand_recipient" in out.getvalue()
+    # Within each written file the rows are sorted by candidate name.
+    import glob
+
+    import pyarrow.parquet as pq
+
+    folder = f"{warehouse}/marts/fct_committee_contributions".removeprefix("file:")
+    files = glob.glob(f"{folder}/*.parquet")
+    total = 0
+    for path in files:
+        names = pq.read_table(path, columns=["cand_recipient"]).column(0).to_pylist()
+        present = [n for n in names if n is not None]
+        assert present == sorted(present)
+        total += len(names)
+    assert files and total == fct.count()
