@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.marts import agg_oper_exp_categories
+from ..sources.tables import Codebooks
 from .models import MARTS, STAGING_MODELS, Models
 from .store import mart_path, write_table
 
@@ -27,10 +28,17 @@ CLUSTER_BY = {
 }
 
 
-def build_marts(spark: SparkSession, raw_root: str, warehouse: str, cycles: list[int] | None = None) -> DataFrame:
+def build_marts(
+    spark: SparkSession,
+    raw_root: str,
+    warehouse: str,
+    cycles: list[int] | None = None,
+    codebooks: Codebooks | None = None,
+) -> DataFrame:
     """Rebuild every mart, over ``cycles`` or all cycles; returns one row per
-    mart: (model, kind, rows)."""
-    models = Models(spark, raw_root, cycles=cycles)
+    mart: (model, kind, rows). Code lists come from ``<raw_root>/codebooks.parquet``
+    unless given (for example rebuilt from the help pages)."""
+    models = Models(spark, raw_root, codebooks=codebooks, cycles=cycles)
     for name in STAGING_MODELS:
         getattr(models, name).createOrReplaceTempView(name)
     written: dict[str, DataFrame] = {}
