@@ -154,7 +154,13 @@ def find_rejects(lines: DataFrame, datasets: Sequence[Dataset] | None = None) ->
         lines.transform(top_level_lines)
         .where(F.col("file_code").isin([d.file_code for d in datasets]))
         .select(*PROVENANCE, "year", "file_code", F.posexplode(split_fields(F.col("text"))).alias("pos", "value"))
-        .select(*PROVENANCE, "year", "file_code", F.col("pos").cast("int").alias("pos"), F.nullif("value", F.lit("")).alias("raw"))
+        .select(
+            *PROVENANCE,
+            "year",
+            "file_code",
+            F.col("pos").cast("int").alias("pos"),
+            F.nullif("value", F.lit("")).alias("raw"),
+        )
         .where(F.col("raw").isNotNull())
     )
     raw = F.col("raw")

@@ -216,7 +216,9 @@ _TX_CODES = (Relationship("rpt_tp", "report_types"), Relationship("transaction_t
 SOURCE_CHECKS = (
     SourceChecks("candidate_master", ("cand_id",), "cand_id", (Relationship("cand_pty_affiliation", "parties"),)),
     SourceChecks("candidate_summary", ("cand_id",), "cand_id", (Relationship("cand_pty_affiliation", "parties"),)),
-    SourceChecks("congressional_campaigns", ("cand_id",), "cand_id", (Relationship("cand_pty_affiliation", "parties"),)),
+    SourceChecks(
+        "congressional_campaigns", ("cand_id",), "cand_id", (Relationship("cand_pty_affiliation", "parties"),)
+    ),
     SourceChecks(
         "committee_master",
         ("cmte_id",),
@@ -338,7 +340,10 @@ def _relationship_checks(
     else:
         all_checks = all_checks.withColumn("failures", F.lit(None).cast("bigint"))
     return all_checks.select(
-        "table", F.lit("relationships").alias("check"), "column", F.coalesce("failures", F.lit(0)).cast("bigint").alias("failures")
+        "table",
+        F.lit("relationships").alias("check"),
+        "column",
+        F.coalesce("failures", F.lit(0)).cast("bigint").alias("failures"),
     )
 
 

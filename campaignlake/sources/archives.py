@@ -100,7 +100,11 @@ def discover_landed_archives(spark: SparkSession, root: str, as_of: dt.date, run
     members are counted from its ZIP directory on an executor."""
     listed = list_landed_archives(spark, root)
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    members = listed.select("archive").repartition(n, "archive").mapInArrow(_count_members, "archive string, members bigint")
+    members = (
+        listed.select("archive")
+        .repartition(n, "archive")
+        .mapInArrow(_count_members, "archive string, members bigint")
+    )
     return _tag_archives(listed.join(members, "archive"), as_of, run_date)
 
 

@@ -30,6 +30,13 @@ def indiv_contr_by_state_stream(contributions: DataFrame, codebooks: Codebooks)
     return agg_indiv_contr_by_state(stg_individual_contributions(contributions, codebooks))
 
 
+def _with_trigger(writer, available_now: bool, processing_time: str | None):
+    """Process what is available and stop, or run on a processing-time trigger."""
+    if available_now:
+        return writer.trigger(availableNow=True)
+    return writer.trigger(processingTime=processing_time or "1 minute")
+
+
 def publish_totals(batch: DataFrame, output: str) -> None:
     """Replace ``output`` with one complete-mode result; replaying a batch
     writes the same table again."""
@@ -50,8 +57,7 @@ def start_state_totals(
         .foreachBatch(lambda batch, batch_id: publish_totals(batch, output))
         .option("checkpointLocation", checkpoint)
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
-    return writer.start()
+    return _with_trigger(writer, available_now, processing_time).start()
 
 
 def publish_ingest_batch(
@@ -104,8 +110,7 @@ def start_ingest_stream(
     writer = lines.writeStream.foreachBatch(
         lambda batch, batch_id: publish_ingest_batch(batch, batch_id, dataset, table, quarantine)
     ).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
-    return writer.start()
+    return _with_trigger(writer, available_now, processing_time).start()
 
 
 def read_streamed_table(spark, table: str, dataset: Dataset | str) -> DataFrame:
