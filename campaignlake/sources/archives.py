@@ -1,12 +1,13 @@
 """Landed bulk archives: discovery, and reading ZIP members as lines.
 
 An archive is ``<folder>/<cycle>/<code><yy>.zip``. Archives are read on the
-executors: the list of paths is distributed, each task opens its archives
-through a Hadoop-style URI with ``pyarrow.fs`` and streams their members line
-by line in bounded Arrow batches, so no archive passes through the driver and
-memory per task stays flat whatever the archive size. Members are whole files
-inside an archive and cannot be split, so the lines are repartitioned after
-reading to spread the parsing.
+executors: the list of paths is distributed, tasks read each archive's
+directory to list its members, and the (archive, member) pairs are spread
+again so that every member is streamed by its own task through a
+Hadoop-style URI with ``pyarrow.fs``, line by line in bounded Arrow batches.
+No archive passes through the driver and memory per task stays flat whatever
+the archive size. A member cannot be split, so the lines are repartitioned
+after reading to spread the parsing.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from ..operators.ingest import archive_code, archive_cycle
 from ..schemas import DATASETS
 
 LINES_SCHEMA = "archive string, member string, line_no bigint, line binary, landed_at timestamp_ntz"
+MEMBERS_SCHEMA = "archive string, member string, landed_at timestamp_ntz"
 
 # Lines per Arrow batch emitted while streaming a member.
 LINES_PER_BATCH = 50_000
@@ -145,7 +147,30 @@ def _member_line_chunks(handle, chunk_bytes: int = 1 << 22) -> Iterator[list[byt
         yield [tail[:-1] if tail.endswith(b"\r") else tail]
 
 
-def _read_archives(batches, include_nested: bool, lines_per_batch: int):
+def _list_members(batches, include_nested: bool):
+    """(archive, member, landed_at) for the file members of each archive, read
+    from the ZIP directory only."""
+    import pyarrow as pa
+
+    for batch in batches:
+        archives, members, landed = [], [], []
+        for archive, landed_at in zip(batch.column("archive").to_pylist(), batch.column("landed_at").to_pylist()):
+            filesystem, path = _filesystem_path(archive)
+            with filesystem.open_input_file(path) as raw, zipfile.ZipFile(raw) as zf:
+                for info in zf.infolist():
+                    if info.is_dir() or ("/" in info.filename and not include_nested):
+                        continue
+                    archives.append(archive)
+                    members.append(info.filename)
+                    landed.append(landed_at)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(archives, pa.string()), pa.array(members, pa.string()), pa.array(landed, pa.timestamp("us"))],
+            names=["archive", "member", "landed_at"],
+        )
+
+
+def _read_members(batches, lines_per_batch: int):
+    """Stream the lines of each listed (archive, member) in bounded batches."""
     import pyarrow as pa
 
     def emit(archive, member, first_no, lines, landed_at):
@@ -162,19 +187,21 @@ def _read_archives(batches, include_nested: bool, lines_per_batch: int):
         )
 
     for batch in batches:
-        for archive, landed_at in zip(batch.column("archive").to_pylist(), batch.column("landed_at").to_pylist()):
+        rows = zip(
+            batch.column("archive").to_pylist(),
+            batch.column("member").to_pylist(),
+            batch.column("landed_at").to_pylist(),
+        )
+        for archive, member_name, landed_at in rows:
             filesystem, path = _filesystem_path(archive)
             with filesystem.open_input_file(path) as raw, zipfile.ZipFile(raw) as zf:
-                for info in zf.infolist():
-                    if info.is_dir() or ("/" in info.filename and not include_nested):
-                        continue
-                    next_no = 0
-                    with zf.open(info) as member:
-                        for lines in _member_line_chunks(member):
-                            for start in range(0, len(lines), lines_per_batch):
-                                part = lines[start : start + lines_per_batch]
-                                yield emit(archive, info.filename, next_no, part, landed_at)
-                                next_no += len(part)
+                next_no = 0
+                with zf.open(member_name) as member:
+                    for lines in _member_line_chunks(member):
+                        for start in range(0, len(lines), lines_per_batch):
+                            part = lines[start : start + lines_per_batch]
+                            yield emit(archive, member_name, next_no, part, landed_at)
+                            next_no += len(part)
 
 
 def read_zip_lines(
@@ -186,14 +213,21 @@ def read_zip_lines(
     """Lines of the members of the archives listed in ``archives`` (columns
     ``archive`` and ``landed_at``), as the archive-lines table.
 
-    Each archive is read by one task; the result is repartitioned to
-    ``partitions`` (default: the session's shuffle partitions) so that the
-    parsing that follows runs in parallel.
+    First each archive's directory is read to list its members; the
+    (archive, member) pairs are then spread over tasks, so the members of one
+    archive decompress in parallel, each streamed in bounded batches. A member
+    is one compressed stream and cannot be split, so the lines are
+    repartitioned afterwards (``partitions``, default the session's shuffle
+    partitions) for the parsing that follows.
     """
     spark = archives.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    paths = archives.select("archive", "landed_at").repartition(n, "archive")
-    lines = paths.mapInArrow(
-        lambda it: _read_archives(it, include_nested, lines_per_batch), LINES_SCHEMA
+    members = (
+        archives.select("archive", "landed_at")
+        .repartition(n, "archive")
+        .mapInArrow(lambda it: _list_members(it, include_nested), MEMBERS_SCHEMA)
+    )
+    lines = members.repartition(n, "archive", "member").mapInArrow(
+        lambda it: _read_members(it, lines_per_batch), LINES_SCHEMA
     )
     return lines.repartition(n)
