@@ -3,6 +3,7 @@
     python -m campaignlake list
     python -m campaignlake run top_ten_donors --root <raw tables> --output <folder>
     python -m campaignlake ingest individual_contributions --lines <lines table> --warehouse <folder>
+    python -m campaignlake ingest individual_contributions --landing <folder of ZIPs> --warehouse <folder>
     python -m campaignlake build-marts --root <raw tables> --warehouse <folder>
 
 ``--master`` is only for local runs; under spark-submit the cluster decides.
@@ -17,6 +18,7 @@ import sys
 
 from .plans import build, ingest, jobs
 from .session import build_session
+from .sources.archives import landed_lines
 
 
 def job_names() -> list[str]:
@@ -41,7 +43,9 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--output", required=True)
     ing = sub.add_parser("ingest", help="ingest one dataset's archive lines")
     ing.add_argument("dataset")
-    ing.add_argument("--lines", required=True, help="Parquet table of archive lines")
+    source = ing.add_mutually_exclusive_group(required=True)
+    source.add_argument("--lines", help="Parquet table of archive lines")
+    source.add_argument("--landing", help="folder of landed <cycle>/<code><yy>.zip archives")
     ing.add_argument("--warehouse", required=True)
     marts = sub.add_parser("build-marts", help="rebuild every mart")
     marts.add_argument("--root", required=True)
@@ -55,7 +59,11 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "run":
         getattr(jobs, args.job)(spark, args.root).write.mode("overwrite").parquet(args.output)
     elif args.command == "ingest":
-        ingest.ingest_dataset(spark.read.parquet(args.lines), args.dataset, args.warehouse)
+        if args.lines:
+            lines = spark.read.parquet(args.lines)
+        else:
+            lines = landed_lines(spark, args.landing, args.dataset)
+        ingest.ingest_dataset(lines, args.dataset, args.warehouse)
     else:
         build.build_marts(spark, args.root, args.warehouse).show(truncate=False)
     return 0

@@ -231,3 +231,13 @@ def read_zip_lines(
         lambda it: _read_members(it, lines_per_batch), LINES_SCHEMA
     )
     return lines.repartition(n)
+
+
+def landed_lines(spark: SparkSession, landing: str, dataset: str | None = None, **options) -> DataFrame:
+    """The archive lines under ``landing``; with ``dataset``, only the archives
+    of that dataset are opened (chosen by file name from the listing)."""
+    listed = list_landed_archives(spark, landing)
+    if dataset is not None:
+        code = DATASETS[dataset].file_code
+        listed = listed.where(archive_code(F.col("archive")) == code)
+    return read_zip_lines(listed, **options)

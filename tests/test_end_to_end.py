@@ -96,3 +96,19 @@ def test_discovery_from_landed_files_matches_discovery_from_lines(spark, sf001,
         for r in discover_archives(lines.withColumn("landed_at", F.current_timestamp()), as_of, run_date).collect()
     }
     assert from_files == from_lines and len(from_files) == 18
+
+
+def test_ingest_from_landing_opens_only_the_dataset(spark, sf001, tmp_path):
+    from campaignlake.__main__ import main
+    from campaignlake.sources.archives import landed_lines
+
+    landing = str(tmp_path / "landing")
+    land_archives(spark, sf001, landing)
+    opened = landed_lines(spark, landing, "cand_comm_linkage").select("archive").distinct().collect()
+    assert {r[0].rsplit("/", 1)[-1][:3] for r in opened} == {"ccl"}
+    warehouse = new_work_root(spark, "test-landing")
+    assert main(["ingest", "cand_comm_linkage", "--landing", landing, "--warehouse", warehouse]) == 0
+    via_zip = spark.read.parquet(f"{warehouse}/raw/cand_comm_linkage.parquet").count()
+    table_lines = read_table(spark, sf001, "bulk_lines")
+    via_table = ingest.ingest_dataset(table_lines, "cand_comm_linkage", new_work_root(spark, "test-landing-table")).count()
+    assert via_zip == via_table > 0
