@@ -15,7 +15,7 @@ than one row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -29,3 +29,36 @@ def latest_amendments(raw: DataFrame) -> DataFrame:
     )
     loose = raw.where(F.col("tran_id").isNull()).dropDuplicates(["sub_id"])
     return keyed.unionByName(loose).select(*cols)
+
+
+TRANSACTION_KEY = ["year", "cmte_id", "tran_id"]
+
+
+def amendment_history(raw: DataFrame) -> DataFrame:
+    """Every version of each amended transaction, in filing order, with the
+    change in amount from the previous version.
+
+    Copies of one record (same ``sub_id``) count once. Only transactions with
+    more than one version are kept; they are found first with a grouped count
+    (partial aggregation), and only their rows are then shuffled and sorted
+    by the window, so the bulk of never-amended rows is not reordered.
+    """
+    versions = raw.where(F.col("tran_id").isNotNull()).groupBy(*TRANSACTION_KEY, "sub_id").agg(
+        F.max("file_num").alias("file_num"),
+        F.max("amndt_ind").alias("amndt_ind"),
+        F.max("transaction_dt").alias("transaction_dt"),
+        F.max("transaction_amt").alias("transaction_amt"),
+    )
+    amended = versions.groupBy(*TRANSACTION_KEY).count().where(F.col("count") > 1).drop("count")
+    history = versions.join(amended, TRANSACTION_KEY, "left_semi")
+    order = Window.partitionBy(*TRANSACTION_KEY).orderBy("file_num", "sub_id")
+    return history.select(
+        *TRANSACTION_KEY,
+        F.row_number().over(order).alias("version"),
+        "sub_id",
+        "file_num",
+        "amndt_ind",
+        "transaction_dt",
+        "transaction_amt",
+        (F.col("transaction_amt") - F.lag("transaction_amt").over(order)).alias("amount_change"),
+    )

@@ -329,6 +329,11 @@ def build_marts(spark: SparkSession, root: str) -> DataFrame:
 # Amendments --------------------------------------------------------------------
 
 
+def amendment_history(spark: SparkSession, root: str) -> DataFrame:
+    """The versions of each amended individual contribution, in filing order."""
+    return amendments.amendment_history(read_table(spark, root, "individual_contributions"))
+
+
 def latest_amendment_contributions(spark: SparkSession, root: str) -> DataFrame:
     """Individual contributions with each transaction reduced to its latest version."""
     return amendments.latest_amendments(read_table(spark, root, "individual_contributions"))

@@ -108,3 +108,9 @@ def test_flows_against_sql(spark, folder, name):
     from campaignlake.operators import flows_sql
 
     assert_same(getattr(jobs, name)(spark, folder), duck(folder), getattr(flows_sql, name.upper()))
+
+
+def test_amendment_history_against_sql(spark, folder):
+    from campaignlake.operators.amendments_sql import AMENDMENT_HISTORY
+
+    assert_same(jobs.amendment_history(spark, folder), duck(folder), AMENDMENT_HISTORY)
