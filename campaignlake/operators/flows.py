@@ -120,3 +120,46 @@ def refund_rates_by_committee(contributions: DataFrame) -> DataFrame:
         "n_refunds",
         rate.alias("refund_rate"),
     )
+
+
+def employer_totals_by_cycle(contributions: DataFrame) -> DataFrame:
+    """Per employer (exactly as written; NULL is one group) and cycle: total,
+    number of contributions and of distinct donor names. Donors are counted
+    by first grouping per (employer, cycle, name), so no group is gathered
+    whole."""
+    per_donor = contributions.groupBy("employer", "year", "name").agg(
+        F.sum("transaction_amt").alias("amt"), F.count(F.lit(1)).alias("n")
+    )
+    return per_donor.groupBy("employer", "year").agg(
+        F.sum("amt").cast("decimal(24,2)").alias("total_amt"),
+        F.sum("n").cast("bigint").alias("n_contributions"),
+        F.count("name").alias("n_donors"),
+    )
+
+
+def committee_to_committee_flows(transactions: DataFrame, committee_master: DataFrame) -> DataFrame:
+    """Per filing committee, counterparty committee (``other_id``), cycle and
+    transaction type: the total and count of the transfers, with both
+    committees' names when known."""
+    pairs = (
+        transactions.where(F.col("other_id").isNotNull())
+        .groupBy("cmte_id", "other_id", "year", "transaction_tp")
+        .agg(F.sum("transaction_amt").alias("total_amt"), F.count(F.lit(1)).alias("n_transactions"))
+    )
+    names = _committee_names(committee_master)
+    filer = names.select("cmte_id", "year", F.col("cmte_nm").alias("filer_name"))
+    other = names.select(F.col("cmte_id").alias("other_id"), "year", F.col("cmte_nm").alias("counterparty_name"))
+    return (
+        pairs.join(filer, ["cmte_id", "year"], "left")
+        .join(other, ["other_id", "year"], "left")
+        .select(
+            F.col("cmte_id").alias("filer_id"),
+            "filer_name",
+            F.col("other_id").alias("counterparty_id"),
+            "counterparty_name",
+            "year",
+            "transaction_tp",
+            F.col("total_amt").cast("decimal(24,2)").alias("total_amt"),
+            "n_transactions",
+        )
+    )

@@ -46,3 +46,24 @@ FROM (
   FROM ({LATEST_AMENDMENT_CONTRIBUTIONS}) GROUP BY cmte_id, year
 )
 """
+
+EMPLOYER_TOTALS_BY_CYCLE = f"""
+SELECT employer, year, CAST(SUM(transaction_amt) AS DECIMAL(24,2)) AS total_amt, count(*) AS n_contributions,
+       count(DISTINCT name) AS n_donors
+FROM ({LATEST_AMENDMENT_CONTRIBUTIONS}) GROUP BY employer, year
+"""
+
+_LATEST_TRANSFERS = LATEST_AMENDMENT_CONTRIBUTIONS.replace("individual_contributions", "committee_transactions")
+
+COMMITTEE_TO_COMMITTEE_FLOWS = f"""
+WITH names AS (SELECT cmte_id, year, max(cmte_nm) AS cmte_nm FROM committee_master GROUP BY cmte_id, year),
+pairs AS (
+  SELECT cmte_id, other_id, year, transaction_tp, SUM(transaction_amt) AS total_amt, count(*) AS n_transactions
+  FROM ({_LATEST_TRANSFERS}) WHERE other_id IS NOT NULL GROUP BY cmte_id, other_id, year, transaction_tp
+)
+SELECT p.cmte_id AS filer_id, f.cmte_nm AS filer_name, p.other_id AS counterparty_id, o.cmte_nm AS counterparty_name,
+       p.year, p.transaction_tp, CAST(p.total_amt AS DECIMAL(24,2)) AS total_amt, p.n_transactions
+FROM pairs p
+LEFT JOIN names f ON f.cmte_id = p.cmte_id AND f.year = p.year
+LEFT JOIN names o ON o.cmte_id = p.other_id AND o.year = p.year
+"""

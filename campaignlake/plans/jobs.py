@@ -392,3 +392,18 @@ def refund_rates_by_committee(spark: SparkSession, root: str) -> DataFrame:
     return flows.refund_rates_by_committee(
         amendments.latest_amendments(read_table(spark, root, "individual_contributions"))
     )
+
+
+def employer_totals_by_cycle(spark: SparkSession, root: str) -> DataFrame:
+    """Individual contributions per employer and cycle, one row per transaction counted."""
+    return flows.employer_totals_by_cycle(
+        amendments.latest_amendments(read_table(spark, root, "individual_contributions"))
+    )
+
+
+def committee_to_committee_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Transfers between committees per pair, cycle and type."""
+    return flows.committee_to_committee_flows(
+        amendments.latest_amendments(read_table(spark, root, "committee_transactions")),
+        read_table(spark, root, "committee_master"),
+    )

@@ -102,7 +102,15 @@ def test_reconciliations_against_sql(spark, folder, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["donor_totals_by_cycle", "conduit_earmark_flows", "conduit_share_by_state", "refund_rates_by_committee"]
+    "name",
+    [
+        "donor_totals_by_cycle",
+        "conduit_earmark_flows",
+        "conduit_share_by_state",
+        "refund_rates_by_committee",
+        "employer_totals_by_cycle",
+        "committee_to_committee_flows",
+    ],
 )
 def test_flows_against_sql(spark, folder, name):
     from campaignlake.operators import flows_sql
