@@ -21,11 +21,19 @@
 
 from __future__ import annotations
 
+import sys
+
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import top_order
 
+# The functions below run inside Python tasks. Pickling this module by value
+# ships them with the job, so executors need only pyarrow and numpy installed,
+# not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 DEFAULT_MEDIAN_ACCURACY = 10_000
 DEFAULT_TOP_ERROR = 1 / 1000
 

@@ -6,22 +6,29 @@ directory to list its members, and the (archive, member) pairs are spread
 again so that every member is streamed by its own task through a
 Hadoop-style URI with ``pyarrow.fs``, line by line in bounded Arrow batches.
 No archive passes through the driver and memory per task stays flat whatever
-the archive size. A member cannot be split, so the lines are repartitioned
+the archive size. A member cannot be split, so the lines are rebalanced
 after reading to spread the parsing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import sys
 import zipfile
 from collections.abc import Iterator
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.ingest import archive_code, archive_cycle
 from ..schemas import DATASETS
 
+# The functions below run inside Python tasks. Pickling this module by value
+# ships them with the job, so executors need only pyarrow and numpy installed,
+# not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 LINES_SCHEMA = "archive string, member string, line_no bigint, line binary, landed_at timestamp_ntz"
 MEMBERS_SCHEMA = "archive string, member string, landed_at timestamp_ntz"
 
@@ -101,10 +108,9 @@ def discover_landed_archives(spark: SparkSession, root: str, as_of: dt.date, run
     are listed without reading their contents, and each archive's top-level
     members are counted from its ZIP directory on an executor."""
     listed = list_landed_archives(spark, root)
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     members = (
         listed.select("archive")
-        .repartition(n, "archive")
+        .repartition(spark.sparkContext.defaultParallelism, "archive")
         .mapInArrow(_count_members, "archive string, members bigint")
     )
     return _tag_archives(listed.join(members, "archive"), as_of, run_date)
@@ -214,14 +220,16 @@ def read_zip_lines(
     ``archive`` and ``landed_at``), as the archive-lines table.
 
     First each archive's directory is read to list its members; the
-    (archive, member) pairs are then spread over tasks, so the members of one
-    archive decompress in parallel, each streamed in bounded batches. A member
-    is one compressed stream and cannot be split, so the lines are
-    repartitioned afterwards (``partitions``, default the session's shuffle
-    partitions) for the parsing that follows.
+    (archive, member) pairs are then spread over ``partitions`` tasks (default:
+    the cluster's parallelism, since the work is decompression, not the few
+    bytes of the listing), so the members of one archive decompress in
+    parallel, each streamed in bounded batches. A member is one compressed
+    stream and cannot be split, so the lines are rebalanced afterwards
+    (adaptive execution sizes those partitions by bytes) for the parsing that
+    follows.
     """
     spark = archives.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or spark.sparkContext.defaultParallelism
     members = (
         archives.select("archive", "landed_at")
         .repartition(n, "archive")
@@ -230,7 +238,7 @@ def read_zip_lines(
     lines = members.repartition(n, "archive", "member").mapInArrow(
         lambda it: _read_members(it, lines_per_batch), LINES_SCHEMA
     )
-    return lines.repartition(n)
+    return lines.hint("rebalance")
 
 
 def landed_lines(spark: SparkSession, landing: str, dataset: str | None = None, **options) -> DataFrame:
