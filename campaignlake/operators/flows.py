@@ -122,21 +122,31 @@ def refund_rates_by_committee(contributions: DataFrame) -> DataFrame:
     )
 
 
-def employer_totals_by_cycle(contributions: DataFrame) -> DataFrame:
-    """Per employer (exactly as written; NULL is one group) and cycle: total,
-    number of contributions and of distinct donor names. Donors are counted
-    by first grouping per (employer, cycle, name), so no group is gathered
-    whole."""
-    per_donor = contributions.groupBy("employer", "year", "name").agg(
+def totals_by_donor_attribute(contributions: DataFrame, attribute: str) -> DataFrame:
+    """Per value of a donor attribute (exactly as written; NULL is one group)
+    and cycle: total, number of contributions and of distinct donor names.
+    Donors are counted by first grouping per (attribute, cycle, name), so no
+    group is gathered whole."""
+    per_donor = contributions.groupBy(attribute, "year", "name").agg(
         F.sum("transaction_amt").alias("amt"), F.count(F.lit(1)).alias("n")
     )
-    return per_donor.groupBy("employer", "year").agg(
+    return per_donor.groupBy(attribute, "year").agg(
         F.sum("amt").cast("decimal(24,2)").alias("total_amt"),
         F.sum("n").cast("bigint").alias("n_contributions"),
         F.count("name").alias("n_donors"),
     )
 
 
+def employer_totals_by_cycle(contributions: DataFrame) -> DataFrame:
+    """Individual contributions per employer and cycle (see ``totals_by_donor_attribute``)."""
+    return totals_by_donor_attribute(contributions, "employer")
+
+
+def occupation_totals_by_cycle(contributions: DataFrame) -> DataFrame:
+    """Individual contributions per occupation and cycle (see ``totals_by_donor_attribute``)."""
+    return totals_by_donor_attribute(contributions, "occupation")
+
+
 def committee_to_committee_flows(transactions: DataFrame, committee_master: DataFrame) -> DataFrame:
     """Per filing committee, counterparty committee (``other_id``), cycle and
     transaction type: the total and count of the transfers, with both

@@ -47,12 +47,17 @@ FROM (
 )
 """
 
-EMPLOYER_TOTALS_BY_CYCLE = f"""
-SELECT employer, year, CAST(SUM(transaction_amt) AS DECIMAL(24,2)) AS total_amt, count(*) AS n_contributions,
+def _totals_by(attribute: str) -> str:
+    return f"""
+SELECT {attribute}, year, CAST(SUM(transaction_amt) AS DECIMAL(24,2)) AS total_amt, count(*) AS n_contributions,
        count(DISTINCT name) AS n_donors
-FROM ({LATEST_AMENDMENT_CONTRIBUTIONS}) GROUP BY employer, year
+FROM ({LATEST_AMENDMENT_CONTRIBUTIONS}) GROUP BY {attribute}, year
 """
 
+
+EMPLOYER_TOTALS_BY_CYCLE = _totals_by("employer")
+OCCUPATION_TOTALS_BY_CYCLE = _totals_by("occupation")
+
 _LATEST_TRANSFERS = LATEST_AMENDMENT_CONTRIBUTIONS.replace("individual_contributions", "committee_transactions")
 
 COMMITTEE_TO_COMMITTEE_FLOWS = f"""

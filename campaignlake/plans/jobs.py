@@ -401,6 +401,13 @@ def employer_totals_by_cycle(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def occupation_totals_by_cycle(spark: SparkSession, root: str) -> DataFrame:
+    """Individual contributions per occupation and cycle, one row per transaction counted."""
+    return flows.occupation_totals_by_cycle(
+        amendments.latest_amendments(read_table(spark, root, "individual_contributions"))
+    )
+
+
 def committee_to_committee_flows(spark: SparkSession, root: str) -> DataFrame:
     """Transfers between committees per pair, cycle and type."""
     return flows.committee_to_committee_flows(

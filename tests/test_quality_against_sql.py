@@ -109,6 +109,7 @@ def test_reconciliations_against_sql(spark, folder, name):
         "conduit_share_by_state",
         "refund_rates_by_committee",
         "employer_totals_by_cycle",
+        "occupation_totals_by_cycle",
         "committee_to_committee_flows",
     ],
 )
