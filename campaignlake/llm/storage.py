@@ -1,0 +1,18 @@
+"""Work tables under the shared checkpoint folder.
+
+Long jobs cut their lineage by writing a table and reading it back. A lost
+executor then costs the tasks it was running, not the stages before them.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from ..session import new_work_root
+
+
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written as Parquet to a fresh shared folder and read back."""
+    path = f"{new_work_root(df.sparkSession, purpose)}/table.parquet"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
