@@ -12,11 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import decontaminate, language_id, ngram_join, token_files
+from . import decontaminate, language_id, ngram_join, personal_data, secret_scan, token_files, url_filter
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 
+URL_RULES = [
+    url_filter.Rule("net/", "block"),
+    url_filter.Rule("example.net/en/", "allow"),
+    url_filter.Rule("example.com/de/", "block"),
+    url_filter.Rule("org/fr/", "allow"),
+]
+
 
 def token_shards(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write the documents as token shards; return where each one lies and its checksum, read from the shards."""
@@ -42,3 +49,31 @@ def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
     """Words of every document that also stand in a benchmark item, 13 or more in a row."""
     found = decontaminate.find_contamination(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", "n_items", "items_sha256", F.col("contaminated"), "items")
+
+
+def _span_report(found: DataFrame, base_kinds: list[str]) -> DataFrame:
+    """Counts per base kind, a digest of the base spans, and all spans as text."""
+    base = F.filter("found", lambda s: s["kind"].isin(base_kinds))
+    return found.select(
+        "doc_id",
+        *(F.expr(f"cast(size(filter(found, s -> s.kind = '{k}')) as long)").alias(f"n_{k}") for k in base_kinds),
+        F.sha2(secret_scan.span_text(base), 256).alias("base_sha256"),
+        secret_scan.span_text(F.col("found")).alias("spans"),
+    )
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Where the documents hold e-mail and network addresses, card, phone, account and identity numbers."""
+    found = personal_data.find_personal_data(read_table(spark, root, "documents"))
+    return _span_report(found, [k.name for k in personal_data.BASE_KINDS])
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Where the documents hold passwords, keys and tokens."""
+    found = secret_scan.find_secrets(read_table(spark, root, "documents"))
+    return _span_report(found, [r.kind for r in secret_scan.BASE_RULES])
+
+
+def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether to keep each page, by its URL."""
+    return url_filter.judge_urls(read_table(spark, root, "pages"), URL_RULES)
