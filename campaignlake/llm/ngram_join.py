@@ -35,6 +35,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MISS = 1e-7
 BLOCK = 1000
+# Bits that tell which documents have a family: 8 MB, whatever the size of the table.
+SLOTS = 1 << 26
 _MIX = 0x9E3779B97F4A7C15
 
 
@@ -110,18 +112,19 @@ def _signatures(batches, width: int, threshold: float):
         )
 
 
-def _sets(batches, width: int):
-    """The n-gram sets of the texts, next to the block columns they came with."""
+def _sets(batches, width: int, bitmap):
+    """(set_id, grams) of the texts whose ``slot`` is set in the bitmap."""
+    import numpy as np
     import pyarrow as pa
 
     for batch in batches:
-        grams = [ngram_hashes(t.as_py(), width) for t in batch.column("text")]
-        # Rows that repeat an id were joined to each other's set; keep the right one.
-        own = pa.array([_set_id(g) == s.as_py() for g, s in zip(grams, batch.column("set_id"))], pa.bool_())
-        keep = [n for n in batch.schema.names if n != "text"]
+        slots = batch.column("slot").to_numpy()
+        chosen = pa.array((bitmap[slots >> 3] >> (slots & 7) & 1).astype(bool))
+        grams = [ngram_hashes(t.as_py(), width) for t in batch.column("text").filter(chosen)]
         yield pa.RecordBatch.from_arrays(
-            [*(batch.column(n) for n in keep), pa.array([g.tobytes() for g in grams], pa.binary())], names=[*keep, "grams"]
-        ).filter(own)
+            [pa.array(map(_set_id, grams), pa.int64()), pa.array([g.tobytes() for g in grams], pa.binary())],
+            names=["set_id", "grams"],
+        )
 
 
 class BlockIndex:
@@ -196,20 +199,41 @@ def _links_in_block(block, threshold: float):
     return pd.DataFrame(np.array(links, np.int64).reshape(-1, 2), columns=["a", "b"])
 
 
+def _slot(column: str):
+    return F.pmod(F.xxhash64(column), F.lit(SLOTS))
+
+
+def _member_bitmap(families: DataFrame):
+    """A bit for the slot of every member's id. Other documents may share a slot;
+    the more members there are, the fewer texts it can rule out."""
+    import numpy as np
+
+    # These functions count from 1.
+    slot = _slot("id") + 1
+    parts = families.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")
+    )
+    bitmap = np.zeros(SLOTS // 8, np.uint8)
+    for row in parts.collect():
+        start = (row.bucket - 1) * 4096
+        bitmap[start : start + len(row.bits)] = np.frombuffer(row.bits, np.uint8)
+    return bitmap
+
+
 def _family_links(docs: DataFrame, families: DataFrame, width: int, threshold: float, block: int) -> DataFrame:
     """Links between the classes of each family; ``families``: (id, set_id, family)."""
     sizes = families.groupBy("family").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
     placed = families.join(sizes, "family").select(
-        "id", "set_id", "blocks",
+        "set_id", "blocks",
         F.when(F.col("blocks") == 1, 0).otherwise(F.col("family")).alias("family"),
         F.pmod(F.xxhash64("set_id"), "blocks").cast("int").alias("own"),
         F.col("family").alias("spread"),
     )
-    sets = docs.join(placed, "id").mapInArrow(
-        lambda it: _sets(it, width),
-        "id long, set_id long, blocks int, family long, own int, spread long, grams binary",
+    bitmap = _member_bitmap(families)
+    sets = docs.select("text", _slot("id").alias("slot")).mapInArrow(
+        lambda it: _sets(it, width, bitmap), "set_id long, grams binary"
     )
-    sets = written(sets.dropDuplicates(["set_id"]), "ngram-sets")
+    sets = written(sets.join(placed, "set_id").dropDuplicates(["set_id"]), "ngram-sets")
     # Small families share blocks; there are as many as their members fill.
     shared = max(1, sets.where("blocks = 1").count() // block)
     pairs = sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
