@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import decontaminate, language_id, ngram_join, personal_data, secret_scan, token_files, url_filter
+from . import decontaminate, language_id, ngram_join, personal_data, secret_scan, source_mixing, token_files, url_filter
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
+# How far the mixture moves from the present shares of each column towards equal ones.
+MIXTURE = {"source": 0.9, "lang": 0.9, "topic": 0.95}
 
 URL_RULES = [
     url_filter.Rule("net/", "block"),
@@ -37,6 +39,11 @@ def near_copies(spark: SparkSession, root: str) -> DataFrame:
     return found.withColumnRenamed("n_ngrams", "n_shingles")
 
 
+def document_mixture(spark: SparkSession, root: str) -> DataFrame:
+    """Weight of every document in a mixture that lifts rare sources, languages and topics, and whether it is drawn."""
+    return source_mixing.mix(read_table(spark, root, "documents"), MIXTURE).drop("draw")
+
+
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """Predicted language of every document, learned without the held-out third of the ids."""
     docs = read_table(spark, root, "documents")
