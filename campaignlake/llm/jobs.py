@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import decontaminate, language_id, ngram_join, personal_data, secret_scan, source_mixing, token_files, url_filter
+from . import decontaminate, language_id, neighbour_graph, ngram_join, personal_data, secret_scan, source_mixing, token_files, url_filter
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
@@ -84,3 +84,9 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Whether to keep each page, by its URL."""
     return url_filter.judge_urls(read_table(spark, root, "pages"), URL_RULES)
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one, found over the neighbour graph of all."""
+    vectors = neighbour_graph.usable(read_table(spark, root, "embeddings"))
+    return neighbour_graph.build_graph(vectors, k=10).search(vectors.where("vec_id % 100 = 0"), k=10)
