@@ -17,7 +17,8 @@ from . import decontaminate, language_id, neighbour_graph, ngram_join, personal_
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 # How far the mixture moves from the present shares of each column towards equal ones.
-MIXTURE = {"source": 0.9, "lang": 0.9, "topic": 0.95}
+MIXTURE = {"source": 0.9, "lang": 0.9, "topic": 0.9}
+DRAWN = 0.85
 
 URL_RULES = [
     url_filter.Rule("net/", "block"),
@@ -41,7 +42,7 @@ def near_copies(spark: SparkSession, root: str) -> DataFrame:
 
 def document_mixture(spark: SparkSession, root: str) -> DataFrame:
     """Weight of every document in a mixture that lifts rare sources, languages and topics, and whether it is drawn."""
-    return source_mixing.mix(read_table(spark, root, "documents"), MIXTURE).drop("draw")
+    return source_mixing.mix(read_table(spark, root, "documents"), MIXTURE, DRAWN).drop("draw")
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

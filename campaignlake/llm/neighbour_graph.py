@@ -21,7 +21,7 @@ from .storage import written
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-NEIGHBOURS = 16
+NEIGHBOURS = 24
 BLOCK = 1000
 CELL_ROWS = 500
 MOST_CELLS = 1000
@@ -100,7 +100,7 @@ class NeighbourGraph:
     nodes: DataFrame
     lists: DataFrame
 
-    def search(self, queries: DataFrame, k: int = 10, pool: int = 40) -> DataFrame:
+    def search(self, queries: DataFrame, k: int = 10, pool: int = 200) -> DataFrame:
         """The ``k`` nearest vectors of each query (vec_id, vector), a row of the indexed table.
 
         Returns query_id, rank, vec_id and score, the Euclidean distance in double

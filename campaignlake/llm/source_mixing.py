@@ -49,9 +49,7 @@ def fit_topics(docs: DataFrame, topics: int = TOPICS, sample: int = TOPIC_SAMPLE
     vectors = [_word_shares(r.text)[0] for r in chosen.limit(2 * sample + 100).toLocalIterator()]
     points = np.array(vectors).reshape(-1, BUCKETS)
     centres = np.zeros((topics, BUCKETS))
-    for i in range(min(topics, len(points))):
-        # Start from points far from the centres chosen so far.
-        centres[i] = points[np.argmin((points @ centres[:i].T).max(axis=1))] if i else points.mean(axis=0)
+    centres[: min(topics, len(points))] = points[:topics]
     for _ in range(20):
         nearest = (points @ centres.T).argmax(axis=1) if len(points) else np.zeros(0, int)
         for i in np.unique(nearest):
@@ -107,14 +105,19 @@ def flattened_shares(described: DataFrame, column: str, exponent: float, named:
     return {k: v / sum(raised.values()) for k, v in raised.items()}
 
 
-def rake(tokens, targets: list, tolerance: float = 1e-9, rounds: int = 1000):
+def rake(tokens, targets: list, drawn: float = 0.0, tolerance: float = 1e-9, rounds: int = 1000):
     """Scale the array ``tokens`` (one axis per column) until its sums along each axis have the target shares.
 
-    Categories without tokens can't get any; their share goes to the others.
+    Returns shares of the whole. Categories without tokens can't get any; their
+    share goes to the others. With ``drawn``, the share of all tokens to be
+    drawn, no combination gets more than it has: what is cut off goes to others
+    of the same categories, and targets that need more than there is are met as
+    far as they can be.
     """
     import numpy as np
 
-    fitted = tokens / max(tokens.sum(), 1e-300)
+    present = tokens / max(tokens.sum(), 1e-300)
+    fitted = present
     for _ in range(rounds):
         worst = 0.0
         for axis, target in enumerate(targets):
@@ -124,6 +127,8 @@ def rake(tokens, targets: list, tolerance: float = 1e-9, rounds: int = 1000):
             factor = np.divide(wanted, sums, out=np.ones_like(sums), where=sums > 0)
             worst = max(worst, float(np.abs(factor - 1).max(initial=0)))
             fitted = fitted * factor.reshape([-1 if i == axis else 1 for i in range(fitted.ndim)])
+        if drawn:
+            fitted = np.minimum(fitted, present / drawn)
         if worst < tolerance:
             break
     return fitted
@@ -147,8 +152,9 @@ class Mixture:
         return found.select(*described.columns, "weight", "probability", (F.col("draw") < F.col("probability")).alias("selected"))
 
 
-def fit_mixture(described: DataFrame, targets: dict[str, dict[str, float]]) -> Mixture:
-    """Fit ``targets`` (column to target share per category) to the tokens of all documents.
+def fit_mixture(described: DataFrame, targets: dict[str, dict[str, float]], drawn: float) -> Mixture:
+    """Fit ``targets`` (column to target share per category) to the tokens of all documents,
+    of which about the share ``drawn`` is to be drawn.
 
     Categories without a target are pooled, so the table of combinations is no
     larger than the product of the targets' sizes; only combinations that occur
@@ -164,25 +170,24 @@ def fit_mixture(described: DataFrame, targets: dict[str, dict[str, float]]) -> M
     at = [tuple(n.index(cell[k]) for n, k in zip(names, keys)) for cell in cells]
     for place, cell in zip(at, cells):
         tokens[place] = cell.n
-    fitted = rake(tokens, [np.array([shares.get(n, 0.0) for n in own]) for own, shares in zip(names, targets.values())])
+    fitted = rake(tokens, [np.array([shares.get(n, 0.0) for n in own]) for own, shares in zip(names, targets.values())], drawn)
     total = max(tokens.sum(), 1.0)
     weights = [float(fitted[p] * total / tokens[p]) if tokens[p] else 1.0 for p in at]
-    most = max([w for w, p in zip(weights, at) if tokens[p]], default=1.0) or 1.0
-    rows = [(*(cell[k] for k in keys), w, min(1.0, w / most) if tokens[p] else 1.0) for cell, w, p in zip(cells, weights, at)]
+    rows = [(*(cell[k] for k in keys), w, min(1.0, w * drawn) if tokens[p] else 1.0) for cell, w, p in zip(cells, weights, at)]
     schema = ", ".join(f"{k} string" for k in keys) + ", weight double, probability double"
     mixture.weights = described.sparkSession.createDataFrame(rows, schema)
     return mixture
 
 
-def mix(docs: DataFrame, exponents: dict[str, float]) -> DataFrame:
+def mix(docs: DataFrame, exponents: dict[str, float], drawn: float) -> DataFrame:
     """Draw from ``docs`` (doc_id, text, source, lang) so that rare sources, languages and topics weigh more.
 
     ``exponents`` names the columns and how strongly each is flattened (1: as it
-    is, 0: all alike). Returns one row per document: doc_id, source, lang, topic,
+    is, 0: all alike), ``drawn`` the share of all tokens to draw. Returns one row per document: doc_id, source, lang, topic,
     n_tokens, weight, probability and ``selected``. Rows without a category count
     as others of that column. Rows that repeat id and text share their fate.
     """
     described = describe(docs, fit_topics(docs))
     described = written(described, "described")
     targets = {c: flattened_shares(described, c, e) for c, e in exponents.items()}
-    return fit_mixture(described, targets).sample(described)
+    return fit_mixture(described, targets, drawn).sample(described)

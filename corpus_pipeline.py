@@ -36,7 +36,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 
 def mixed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents drawn to the target shares of source, language and topic."""
-    left_out = source_mixing.mix(docs, jobs.MIXTURE).where("not selected").select("doc_id").distinct()
+    left_out = source_mixing.mix(docs, jobs.MIXTURE, jobs.DRAWN).where("not selected").select("doc_id").distinct()
     return docs.join(left_out, "doc_id", "left_anti").select(*docs.columns)
 
 

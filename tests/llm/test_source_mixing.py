@@ -27,7 +27,7 @@ def test_drawn_tokens_have_the_target_shares(spark):
     )
     described = source_mixing.describe(docs, source_mixing.fit_topics(docs))
     targets = {"source": {"big": 0.5, "mid": 0.3, "small": 0.2}, "lang": {"de": 0.4, "en": 0.6}}
-    drawn = source_mixing.fit_mixture(described, targets).sample(described).where("selected")
+    drawn = source_mixing.fit_mixture(described, targets, 0.45).sample(described).where("selected")
     total = drawn.agg(F.sum("n_tokens")).first()[0]
     for column, shares in targets.items():
         found = {r[column]: r.n / total for r in drawn.groupBy(column).agg(F.sum("n_tokens").alias("n")).collect()}
@@ -37,6 +37,6 @@ def test_drawn_tokens_have_the_target_shares(spark):
 def test_missing_categories_repeated_rows_and_empty_tables(spark, documents):
     rows = [(1, "a b c"), (1, "a b c"), (2, None), (3, ""), (None, "d e")]
     docs = documents(rows).withColumn("source", F.when(F.col("doc_id") == 1, "s")).withColumn("lang", F.lit(None).cast("string"))
-    found = source_mixing.mix(docs, {"source": 0.5, "lang": 0.5, "topic": 0.5}).collect()
+    found = source_mixing.mix(docs, {"source": 0.5, "lang": 0.5, "topic": 0.5}, 0.5).collect()
     assert len(found) == 5 and all(r.selected is not None and 0 < r.probability <= 1 for r in found)
-    assert source_mixing.mix(documents([]), {"source": 0.5, "lang": 0.5, "topic": 0.5}).collect() == []
+    assert source_mixing.mix(documents([]), {"source": 0.5, "lang": 0.5, "topic": 0.5}, 0.5).collect() == []
