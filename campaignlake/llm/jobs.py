@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import decontaminate, language_id, neighbour_graph, ngram_join, personal_data, secret_scan, source_mixing, token_files, url_filter
+from . import decontaminate, language_id, neighbour_graph, ngram_join, personal_data, repeated_text, secret_scan, source_mixing, token_files, url_filter
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
@@ -45,6 +45,15 @@ def document_mixture(spark: SparkSession, root: str) -> DataFrame:
     return source_mixing.mix(read_table(spark, root, "documents"), MIXTURE, DRAWN).drop("draw")
 
 
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without passages of 100 bytes and more that stand earlier in the corpus."""
+    found = repeated_text.remove_repeats(read_table(spark, root, "documents"), length=100)
+    return found.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """Predicted language of every document, learned without the held-out third of the ids."""
     docs = read_table(spark, root, "documents")

@@ -28,6 +28,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .bitmaps import bitmap_of, lookup, slot
 from .components import components
 from .storage import written
 
@@ -35,8 +36,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MISS = 1e-7
 BLOCK = 1000
-# Bits that tell which documents have a family: 8 MB, whatever the size of the table.
-SLOTS = 1 << 26
 _MIX = 0x9E3779B97F4A7C15
 
 
@@ -114,12 +113,10 @@ def _signatures(batches, width: int, threshold: float):
 
 def _sets(batches, width: int, bitmap):
     """(set_id, grams) of the texts whose ``slot`` is set in the bitmap."""
-    import numpy as np
     import pyarrow as pa
 
     for batch in batches:
-        slots = batch.column("slot").to_numpy()
-        chosen = pa.array((bitmap[slots >> 3] >> (slots & 7) & 1).astype(bool))
+        chosen = pa.array(lookup(bitmap, batch.column("slot").to_numpy()))
         grams = [ngram_hashes(t.as_py(), width) for t in batch.column("text").filter(chosen)]
         yield pa.RecordBatch.from_arrays(
             [pa.array(map(_set_id, grams), pa.int64()), pa.array([g.tobytes() for g in grams], pa.binary())],
@@ -199,27 +196,6 @@ def _links_in_block(block, threshold: float):
     return pd.DataFrame(np.array(links, np.int64).reshape(-1, 2), columns=["a", "b"])
 
 
-def _slot(column: str):
-    return F.pmod(F.xxhash64(column), F.lit(SLOTS))
-
-
-def _member_bitmap(families: DataFrame):
-    """A bit for the slot of every member's id. Other documents may share a slot;
-    the more members there are, the fewer texts it can rule out."""
-    import numpy as np
-
-    # These functions count from 1.
-    slot = _slot("id") + 1
-    parts = families.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")
-    )
-    bitmap = np.zeros(SLOTS // 8, np.uint8)
-    for row in parts.collect():
-        start = (row.bucket - 1) * 4096
-        bitmap[start : start + len(row.bits)] = np.frombuffer(row.bits, np.uint8)
-    return bitmap
-
-
 def _family_links(docs: DataFrame, families: DataFrame, width: int, threshold: float, block: int) -> DataFrame:
     """Links between the classes of each family; ``families``: (id, set_id, family)."""
     sizes = families.groupBy("family").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
@@ -229,8 +205,8 @@ def _family_links(docs: DataFrame, families: DataFrame, width: int, threshold: f
         F.pmod(F.xxhash64("set_id"), "blocks").cast("int").alias("own"),
         F.col("family").alias("spread"),
     )
-    bitmap = _member_bitmap(families)
-    sets = docs.select("text", _slot("id").alias("slot")).mapInArrow(
+    bitmap = bitmap_of(families.select(slot("id").alias("slot")))
+    sets = docs.select("text", slot("id").alias("slot")).mapInArrow(
         lambda it: _sets(it, width, bitmap), "set_id long, grams binary"
     )
     sets = written(sets.join(placed, "set_id").dropDuplicates(["set_id"]), "ngram-sets")
@@ -262,7 +238,7 @@ def near_duplicates(
     ``component_id``, the smallest id that can be reached over links, its own
     included. Texts that are null or have no words link with nothing and keep
     their own id. Rows that repeat an id are separate members. Rows with a null
-    id group only with exact copies. Other columns are not read.
+    id take part, but never name a group that has another id. Other columns are not read.
     """
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     signed = written(
