@@ -1,12 +1,11 @@
 """Exact discrete quantiles without gathering a column in one place.
 
 ``percentile_disc`` merges every distinct value into a single buffer in the
-final task. Instead, a mergeable quantile sketch (``percentile_approx``) first
-brackets the wanted rank within a fraction ``2/accuracy`` of the data; a
-second pass counts the values below the bracket and returns the distinct
-values inside it with their counts, which is small by construction. Walking
-those in order gives the exact value. Two Spark jobs; the driver only sees
-the bracket.
+final task. Instead, a mergeable quantile sketch (``percentile_approx``) brackets
+the wanted rank, the values outside the bracket are counted, and the next sketch
+covers only those inside. Once few distinct values are left, they are collected
+with their counts, and walking them in order gives the exact one. The driver
+never sees more than ``MOST_VALUES`` values, however large the column.
 """
 
 from __future__ import annotations
@@ -16,41 +15,35 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_ACCURACY = 100_000
+DEFAULT_ACCURACY = 10_000
+MOST_VALUES = 10_000
 
 
-def discrete_quantile(df: DataFrame, col: str, q: float = 0.5, accuracy: int = DEFAULT_ACCURACY):
+def discrete_quantile(
+    df: DataFrame, col: str, q: float = 0.5, accuracy: int = DEFAULT_ACCURACY, most_values: int = MOST_VALUES
+):
     """The smallest value v of ``col`` such that at least a fraction ``q`` of
     the non-NULL values are at most v; ``None`` when there are none."""
-    values = df.select(F.col(col).alias("v")).where(F.col("v").isNotNull())
+    inside = df.select(F.col(col).alias("v")).where(F.col("v").isNotNull())
+    n = inside.count()
+    if not n:
+        return None
+    rank = max(1, math.ceil(q * n))  # from 1, among the values still inside
     width = 2.0 / accuracy
     while True:
-        p_lo, p_hi = max(0.0, q - width), min(1.0, q + width)
-        stats = values.agg(
-            F.count("v").alias("n"),
-            F.percentile_approx("v", [p_lo, p_hi], accuracy).alias("bounds"),
-        ).first()
-        n = stats["n"]
-        if n == 0:
-            return None
-        lo, hi = stats["bounds"]
-        if p_lo == 0.0:
-            lo = None  # count from the smallest value
-        target = max(1, math.ceil(q * n))
-        in_bracket = F.col("v") >= lo if lo is not None else F.lit(True)
-        rows = (
-            values.where(F.col("v") <= hi if p_hi < 1.0 else F.lit(True))
-            .groupBy(F.when(in_bracket, F.col("v")).alias("b"))
-            .count()
-            .collect()
-        )
-        below = sum(r["count"] for r in rows if r["b"] is None)
-        if below < target:
-            seen = below
-            for r in sorted((r for r in rows if r["b"] is not None), key=lambda r: r["b"]):
-                seen += r["count"]
-                if seen >= target:
-                    return r["b"]
-        if p_lo == 0.0 and p_hi == 1.0:
-            raise AssertionError("quantile bracket covered all values without reaching the rank")
-        width *= 8
+        counts = inside.groupBy("v").count().limit(most_values + 1).collect()
+        if len(counts) <= most_values:
+            for row in sorted(counts, key=lambda r: r["v"]):
+                rank -= row["count"]
+                if rank <= 0:
+                    return row["v"]
+        share = rank / n
+        low, high = inside.agg(
+            F.percentile_approx("v", [max(0.0, share - width), min(1.0, share + width)], accuracy)
+        ).first()[0]
+        below, upto = inside.agg(F.count_if(F.col("v") < low), F.count_if(F.col("v") <= high)).first()
+        if below < rank <= upto and upto - below < n:
+            inside = inside.where(F.col("v").between(low, high))
+            rank, n = rank - below, upto - below
+        else:
+            width *= 4 if not below < rank <= upto else 0.5

@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 
 def latest_amendments(raw: DataFrame) -> DataFrame:
+    """One row per transaction, with the columns of ``raw``. Select the needed
+    ones first: rows are carried whole, so Spark can't leave any out."""
     cols = raw.columns
     keyed = (
         raw.where(F.col("tran_id").isNotNull())
@@ -33,26 +35,36 @@ def latest_amendments(raw: DataFrame) -> DataFrame:
 
 TRANSACTION_KEY = ["year", "cmte_id", "tran_id"]
 
+# Marks rows that explain others and whose money another row reports.
+MEMO = "X"
+
+
+def counted_transactions(raw: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of the rows whose amounts add up: the latest version of each
+    transaction, unless that is a memo row. Reads no other columns than these
+    and the ones that tell versions apart."""
+    needed = dict.fromkeys([*TRANSACTION_KEY, "file_num", "sub_id", "memo_cd", *columns])
+    latest = latest_amendments(raw.select(*needed))
+    return latest.where(~F.col("memo_cd").eqNullSafe(MEMO)).select(*columns)
+
 
 def amendment_history(raw: DataFrame) -> DataFrame:
     """Every version of each amended transaction, in filing order, with the
     change in amount from the previous version.
 
     Copies of one record (same ``sub_id``) count once. Only transactions with
-    more than one version are kept; they are found first with a grouped count
-    (partial aggregation), and only their rows are then shuffled and sorted
-    by the window, so the bulk of never-amended rows is not reordered.
+    more than one version are kept. The rows are shuffled once, by transaction;
+    dropping copies, counting versions and ordering them all happen there.
     """
-    versions = raw.where(F.col("tran_id").isNotNull()).groupBy(*TRANSACTION_KEY, "sub_id").agg(
-        F.max("file_num").alias("file_num"),
-        F.max("amndt_ind").alias("amndt_ind"),
-        F.max("transaction_dt").alias("transaction_dt"),
-        F.max("transaction_amt").alias("transaction_amt"),
+    rows = raw.where(F.col("tran_id").isNotNull()).select(
+        *TRANSACTION_KEY, "sub_id", "file_num", "amndt_ind", "transaction_dt", "transaction_amt"
+    )
+    versions = rows.repartition(*TRANSACTION_KEY).groupBy(*TRANSACTION_KEY, "sub_id").agg(
+        *(F.max(c).alias(c) for c in ("file_num", "amndt_ind", "transaction_dt", "transaction_amt"))
     )
-    amended = versions.groupBy(*TRANSACTION_KEY).count().where(F.col("count") > 1).drop("count")
-    history = versions.join(amended, TRANSACTION_KEY, "left_semi")
-    order = Window.partitionBy(*TRANSACTION_KEY).orderBy("file_num", "sub_id")
-    return history.select(
+    transaction = Window.partitionBy(*TRANSACTION_KEY)
+    order = transaction.orderBy("file_num", "sub_id")
+    numbered = versions.select(
         *TRANSACTION_KEY,
         F.row_number().over(order).alias("version"),
         "sub_id",
@@ -61,4 +73,6 @@ def amendment_history(raw: DataFrame) -> DataFrame:
         "transaction_dt",
         "transaction_amt",
         (F.col("transaction_amt") - F.lag("transaction_amt").over(order)).alias("amount_change"),
+        F.count("*").over(transaction).alias("versions"),
     )
+    return numbered.where("versions > 1").drop("versions")

@@ -14,6 +14,8 @@ SELECT * EXCLUDE (rn) FROM (
 ) WHERE rn = 1
 """
 
+COUNTED_CONTRIBUTIONS = f"SELECT * FROM ({LATEST_AMENDMENT_CONTRIBUTIONS}) WHERE memo_cd IS DISTINCT FROM 'X'"
+
 AMENDMENT_HISTORY = """
 WITH versions AS (
   SELECT year, cmte_id, tran_id, sub_id, max(file_num) AS file_num, max(amndt_ind) AS amndt_ind,

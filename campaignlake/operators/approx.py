@@ -17,6 +17,10 @@
   largest total), every name above ``t_n + error * T`` is returned, and each
   approximate total is within ``error * T`` of the exact one. The long tail of
   small donors never crosses the network.
+
+  A name that no task forwards has a total that close to zero. Such names count
+  as 0.00. They are looked up only if a forwarded name with a negative total
+  would otherwise be returned, which takes more refunds than contributions.
 """
 
 from __future__ import annotations
@@ -87,9 +91,12 @@ def approx_top_donors(stg_indiv: DataFrame, n: int = 10, error: float = DEFAULT_
     partials = rows.mapInArrow(
         lambda it: _partial_sums(it, n, delta), "name string, partial decimal(38,2)"
     )
-    return (
-        partials.groupBy("name")
-        .agg(F.sum("partial").cast("decimal(24,2)").alias("approx_total"))
-        .orderBy(*top_order("approx_total", "name"))
-        .limit(n)
-    )
+    totals = partials.groupBy("name").agg(F.sum("partial").cast("decimal(24,2)").alias("approx_total"))
+    top = totals.orderBy(*top_order("approx_total", "name")).limit(n)
+    found = top.collect()
+    if len(found) < n or any(r.approx_total is None or r.approx_total < 0 for r in found):
+        forwarded = totals.select(F.col("name").alias("known"))
+        others = rows.join(forwarded, F.col("name").eqNullSafe(F.col("known")), "left_anti").select("name").distinct()
+        others = others.limit(n).withColumn("approx_total", F.lit(0).cast("decimal(24,2)"))
+        return totals.unionByName(others).orderBy(*top_order("approx_total", "name")).limit(n)
+    return stg_indiv.sparkSession.createDataFrame(found, top.schema)

@@ -7,6 +7,9 @@ partial aggregation absorbs: each task sends one row per group to the
 shuffle. Distinct recipient counts are computed in two steps (first per
 donor, cycle and committee, then per donor and cycle) so no group is ever
 gathered whole.
+
+The jobs pass only rows whose amounts add up: the latest version of each
+transaction, without memo rows, whose money another row reports.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ def donor_totals_by_cycle(contributions: DataFrame) -> DataFrame:
     contributions, recipient committees, and first and last dates.
 
     ``contributions`` are individual contributions, normally one row per
-    transaction (``amendments.latest_amendments``)."""
+    transaction (``amendments.counted_transactions``)."""
     per_recipient = contributions.groupBy("name", "year", "cmte_id").agg(
         F.sum("transaction_amt").alias("amt"),
         F.count(F.lit(1)).alias("n"),
@@ -173,3 +176,31 @@ def committee_to_committee_flows(transactions: DataFrame, committee_master: Data
             "n_transactions",
         )
     )
+
+
+def payee_concentration(expenditures: DataFrame) -> DataFrame:
+    """Per committee and cycle: total operating expenditures, the payee that got
+    the most, and its share (NULL unless the total is positive).
+
+    Payees are names in upper case with single spaces. Rows without a name
+    count in the total only. A committee with very many payees is safe: the top
+    one is an aggregate, not a sorted group."""
+    payee = F.trim(F.regexp_replace(F.upper("name"), " +", " "))
+    per_payee = expenditures.groupBy("cmte_id", "year", F.nullif(payee, F.lit("")).alias("payee")).agg(
+        F.sum(F.coalesce("transaction_amt", F.lit(0))).alias("amt")
+    )
+    named = F.col("payee").isNotNull()
+    per_committee = per_payee.groupBy("cmte_id", "year").agg(
+        F.sum("amt").alias("total"),
+        F.max(F.when(named, F.col("amt"))).alias("top_amount"),
+        F.min(F.when(named, F.struct((-F.col("amt")).alias("order"), "payee"))).alias("top"),
+    )
+    share = F.when(F.col("total") > 0, F.col("top_amount").cast("double") / F.col("total").cast("double"))
+    return per_committee.select(
+        "cmte_id",
+        "year",
+        F.col("total").cast("decimal(24,2)").alias("total"),
+        F.col("top.payee").alias("top_payee"),
+        F.col("top_amount").cast("decimal(24,2)").alias("top_amount"),
+        share.alias("share"),
+    )

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.parsing import DATE_FORMATS, NUMERIC_TEXT, parse_date, reject_reasons, typed_value
+from ..functions.parsing import NUMERIC_TEXT, reject_reasons, typed_value
 from ..functions.text import decode_line, field, file_name, is_blank, parent_folder, split_fields
 from ..schemas import DATASETS, Dataset
 
@@ -75,12 +75,6 @@ def split_delimited(lines: DataFrame, dataset: Dataset, text: str = "text") -> D
     return split.select(*keep, *[field(F.col("_fields"), i).alias(f.name) for i, f in enumerate(dataset.fields)])
 
 
-def parse_dates(df: DataFrame, cols: Iterable[str], formats: tuple[str, ...] = DATE_FORMATS) -> DataFrame:
-    """Dates read in the first of ``formats`` that fits; NULL otherwise."""
-    cols = set(cols)
-    return df.select(*[parse_date(F.col(c), formats).alias(c) if c in cols else F.col(c) for c in df.columns])
-
-
 def cast_by_dictionary(raw: DataFrame, dataset: Dataset) -> DataFrame:
     """Type each text field by its declaration. A number that does not parse
     becomes NULL; a value too wide or too large for its declaration also
@@ -99,36 +93,27 @@ def with_reject_reasons(raw: DataFrame, dataset: Dataset) -> DataFrame:
 
 def parse_dataset_lines(lines: DataFrame, dataset: Dataset) -> DataFrame:
     """The dataset's lines as typed columns, plus ``year``, provenance and
-    ``bad_columns`` (empty for an accepted line).
+    ``bad_columns`` (empty for an accepted line). A line of an archive outside a
+    cycle folder has no year; that is named first.
 
     The steps -- clean, split, find reasons, type -- are separate projections
     that Catalyst fuses into one code-generated stage.
     """
     cleaned = lines.where(file_name(F.col("archive")).startswith(dataset.file_code)).transform(top_level_lines)
     raw = with_reject_reasons(split_delimited(cleaned, dataset), dataset)
+    unplaced = F.when(F.col("year").isNull(), F.concat(F.array(F.lit("year")), "bad_columns"))
+    raw = raw.withColumn("bad_columns", F.coalesce(unplaced, "bad_columns"))
     return cast_by_dictionary(raw, dataset).select(*dataset.columns, "year", *PROVENANCE, "bad_columns")
 
 
-def split_rejects(parsed: DataFrame, dataset: Dataset) -> tuple[DataFrame, DataFrame]:
-    """(accepted rows in the raw table's columns, rejected lines with reasons)."""
-    return accepted_rows(parsed, dataset), rejected_rows(parsed)
-
-
-def accepted_rows(parsed: DataFrame, dataset: Dataset) -> DataFrame:
-    return parsed.where(F.size("bad_columns") == 0).select(*dataset.columns, "year")
-
-
-def rejected_rows(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.size("bad_columns") > 0).select(*PROVENANCE, "year", "bad_columns")
-
-
 def declared_layout(spark, datasets: Sequence[Dataset]) -> DataFrame:
     """One row per (dataset code, field position): the declared column name,
     its text width, and for numbers the scale and the first magnitude that no
-    longer fits (10 ** (precision - scale))."""
-    rows = []
+    longer fits (10 ** (precision - scale)). Position 0 is the year, which holds
+    text only if it can't be told."""
+    rows = [(d.file_code, d.name, 0, "year", 0, None, None) for d in datasets]
     for d in datasets:
-        for pos, f in enumerate(d.fields):
+        for pos, f in enumerate(d.fields, 1):
             limit = Decimal(10) ** (f.precision - f.scale) if f.kind == "decimal" else None
             rows.append((d.file_code, d.name, pos, f.name, f.width, f.scale, limit))
     return spark.createDataFrame(
@@ -145,15 +130,16 @@ def find_rejects(lines: DataFrame, datasets: Sequence[Dataset] | None = None) ->
     so one simple check serves every dataset and position. Only the fields
     that break their declaration are shuffled, to gather each rejected line's
     column names in file order. Equivalent to
-    ``rejected_rows(parse_dataset_lines(...))`` for each dataset, without one
-    scan of the lines per dataset.
+    the rejected rows of ``parse_dataset_lines`` for each dataset, without one
+    scan of the lines per dataset. A repeated line counts once.
     """
     datasets = list(datasets or DATASETS.values())
     layout = F.broadcast(declared_layout(lines.sparkSession, datasets))
+    no_year = F.when(F.col("year").isNull(), F.lit("none"))
     fields = (
         lines.transform(top_level_lines)
         .where(F.col("file_code").isin([d.file_code for d in datasets]))
-        .select(*PROVENANCE, "year", "file_code", F.posexplode(split_fields(F.col("text"))).alias("pos", "value"))
+        .select(*PROVENANCE, "year", "file_code", F.posexplode(F.concat(F.array(no_year), split_fields(F.col("text")))).alias("pos", "value"))
         .select(
             *PROVENANCE,
             "year",
@@ -172,7 +158,7 @@ def find_rejects(lines: DataFrame, datasets: Sequence[Dataset] | None = None) ->
         too_large = too_large | ((F.col("scale") == scale) & F.coalesce(over, F.lit(False)))
     broken = fields.join(layout, ["file_code", "pos"]).where(too_long | too_large)
     return broken.groupBy(*PROVENANCE, "year", "dataset").agg(
-        F.sort_array(F.collect_list(F.struct("pos", "name"))).getField("name").alias("bad_columns")
+        F.sort_array(F.collect_set(F.struct("pos", "name"))).getField("name").alias("bad_columns")
     )
 
 

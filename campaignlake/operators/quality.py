@@ -252,15 +252,15 @@ def _codebook_checks(codebooks: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("code").isNull(), F.col("n")).otherwise(0)).alias("not_null"),
     )
     books = per_book.sparkSession.createDataFrame([(b,) for b in CODEBOOK_NAMES], "codebook string")
-    # Every declared code list reports, including one absent from the table.
-    full = books.join(per_book, "codebook", "left").na.fill(0, ["unique", "not_null"])
+    # Every declared code list reports; one absent from the table has no counts.
+    full = books.join(per_book, "codebook", "left")
     return full.select(
         F.stack(
             F.lit(2),
             F.col("codebook"), F.lit("unique"), F.lit("code"), F.col("unique").cast("bigint"),
             F.col("codebook"), F.lit("not_null"), F.lit("code"), F.col("not_null").cast("bigint"),
         ).alias("table", "check", "column", "failures")
-    ).select("table", "check", "column", "failures", (F.col("failures") == 0).alias("passed"))
+    )
 
 
 def _key_checks(tables: dict[str, DataFrame], specs: list[SourceChecks]) -> DataFrame:
@@ -303,9 +303,10 @@ def _relationship_checks(
     in the same cycle. Each child is first grouped by the value it tests; the
     code checks of all tables then share one anti-join against the codebooks."""
     declared, code_parts, id_parts = [], [], []
+    lists = {r.codebook for r in codebooks.where(F.col("codebook").isin(*CODEBOOK_NAMES)).select("codebook").distinct().collect()}
     for spec in specs:
         for r in spec.relationships:
-            declared.append((spec.table, r.column))
+            declared.append((spec.table, r.column, r.parent in tables or r.parent in lists))
             child = tables[spec.table].where(F.col(r.column).isNotNull())
             if r.parent in CODEBOOK_NAMES:
                 code_parts.append(
@@ -333,7 +334,7 @@ def _relationship_checks(
             _union(code_parts).join(known, ["codebook", "code"], "left_anti").select("table", "column", "n_rows")
         )
     spark = codebooks.sparkSession
-    all_checks = spark.createDataFrame(declared, "table string, column string")
+    all_checks = spark.createDataFrame(declared, "table string, column string, can_run boolean")
     if parts:
         orphans = _union(parts).groupBy("table", "column").agg(F.sum("n_rows").cast("bigint").alias("failures"))
         all_checks = all_checks.join(orphans, ["table", "column"], "left")
@@ -343,14 +344,33 @@ def _relationship_checks(
         "table",
         F.lit("relationships").alias("check"),
         "column",
-        F.coalesce("failures", F.lit(0)).cast("bigint").alias("failures"),
+        F.when(F.col("can_run"), F.coalesce("failures", F.lit(0))).cast("bigint").alias("failures"),
     )
 
 
 def source_quality_report(tables: dict[str, DataFrame], codebooks: DataFrame) -> DataFrame:
-    """One row per declared source check over the raw tables present in
-    ``tables`` (name -> DataFrame) and the codebooks table."""
+    """One row per declared source check over the raw tables (name -> DataFrame)
+    and the codebooks table.
+
+    A check that can't run, because its table, its parent table or its code list
+    is absent, has NULL failures and has not passed."""
     specs = [spec for spec in SOURCE_CHECKS if spec.table in tables]
-    checks = _union([_key_checks(tables, specs), _relationship_checks(tables, specs, codebooks)])
-    passed = (F.col("failures") == 0).alias("passed")
-    return _union([_codebook_checks(codebooks), checks.select("table", "check", "column", "failures", passed)])
+    parts = [_codebook_checks(codebooks)]
+    if specs:
+        parts += [_key_checks(tables, specs), _relationship_checks(tables, specs, codebooks)]
+    columns = ["table", "check", "column", "failures"]
+    found = _union([part.select(*columns) for part in parts])
+    not_run = [
+        (spec.table, check, column)
+        for spec in SOURCE_CHECKS
+        if spec.table not in tables
+        for check, column in (
+            ("unique", ",".join(spec.key)),
+            ("not_null", spec.not_null),
+            *(("relationships", r.column) for r in spec.relationships),
+        )
+    ]
+    if not_run:
+        absent = codebooks.sparkSession.createDataFrame(not_run, "table string, check string, column string")
+        found = found.unionByName(absent.withColumn("failures", F.lit(None).cast("bigint")))
+    return found.withColumn("passed", F.coalesce(F.col("failures") == 0, F.lit(False)))

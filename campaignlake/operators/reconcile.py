@@ -3,9 +3,10 @@
 Filers report period totals (the candidate and committee summaries) and
 itemize large receipts separately. Comparing the two per cycle shows how much
 of a reported total is itemized and flags filings whose itemized receipts
-exceed what was reported. Itemized receipts are counted once per transaction:
-repeated copies and superseded amendments are reduced first
-(``amendments.latest_amendments``).
+exceed what was reported. Itemized amounts are counted once per transaction:
+copies, superseded amendments and memo rows are left out
+(``amendments.counted_transactions``). Refunds are left out of receipts, because
+the summaries report them apart.
 
 Plan: receipts are summed per (committee, cycle) before any join, so a filer
 holding a large share of rows costs one row per task in the shuffle; the
@@ -19,13 +20,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .amendments import latest_amendments
+from .amendments import counted_transactions
+from .flows import REFUND_TO_INDIVIDUAL
 
 
 def itemized_by_committee(individual_contributions: DataFrame) -> DataFrame:
     """Itemized individual receipts per (committee, cycle), one per transaction."""
     return (
-        latest_amendments(individual_contributions)
+        counted_transactions(individual_contributions, "cmte_id", "year", "transaction_tp", "transaction_amt")
+        .where(~F.col("transaction_tp").eqNullSafe(REFUND_TO_INDIVIDUAL))
         .groupBy("cmte_id", "year")
         .agg(F.sum("transaction_amt").alias("itemized_indiv"), F.count(F.lit(1)).alias("itemized_rows"))
     )
@@ -87,7 +90,7 @@ def committee_disbursement_reconciliation(pac_summary: DataFrame, operating_expe
         F.max("cmte_nm").alias("cmte_nm"), F.max("ttl_disb").alias("reported_disb")
     )
     itemized = (
-        latest_amendments(operating_expenditures)
+        counted_transactions(operating_expenditures, "cmte_id", "year", "transaction_amt")
         .groupBy("cmte_id", "year")
         .agg(F.sum("transaction_amt").alias("itemized_opex"), F.count(F.lit(1)).alias("itemized_rows"))
     )

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from .amendments_sql import LATEST_AMENDMENT_CONTRIBUTIONS
+from .amendments_sql import COUNTED_CONTRIBUTIONS
 
 _ITEMIZED = f"""
 itemized_by_committee AS (
   SELECT cmte_id, year, SUM(transaction_amt) AS itemized_indiv, count(*) AS itemized_rows
-  FROM ({LATEST_AMENDMENT_CONTRIBUTIONS}) GROUP BY cmte_id, year
+  FROM ({COUNTED_CONTRIBUTIONS}) WHERE transaction_tp IS DISTINCT FROM '22Y' GROUP BY cmte_id, year
 )"""
 
 COMMITTEE_INDIV_RECEIPTS_RECONCILIATION = f"""
@@ -42,7 +42,7 @@ SELECT COALESCE(r.cand_id, i.cand_id) AS cand_id, COALESCE(r.year, i.year) AS ye
 FROM reported r FULL OUTER JOIN itemized i ON r.cand_id = i.cand_id AND r.year = i.year
 """
 
-_LATEST_EXPENDITURES = LATEST_AMENDMENT_CONTRIBUTIONS.replace("individual_contributions", "operating_expenditures")
+_LATEST_EXPENDITURES = COUNTED_CONTRIBUTIONS.replace("individual_contributions", "operating_expenditures")
 
 COMMITTEE_DISBURSEMENT_RECONCILIATION = f"""
 WITH itemized AS (

@@ -48,7 +48,8 @@ def build_marts(
         else:
             df = getattr(models, name)
         if name in CLUSTER_BY:
-            df = df.repartitionByRange(CLUSTER_BY[name]).sortWithinPartitions(CLUSTER_BY[name])
+            # The record id splits the rows of a candidate who has very many.
+            df = df.repartitionByRange(CLUSTER_BY[name], "sub_id").sortWithinPartitions(CLUSTER_BY[name], "sub_id")
         written[name] = write_table(df, mart_path(warehouse, name))
         written[name].createOrReplaceTempView(name)
     parts = [

@@ -6,9 +6,10 @@ Warehouse layout under one root folder:
   ``<warehouse>/raw`` is itself a folder of raw tables for the model graph;
 * ``quarantine/dataset=<dataset>/year=<cycle>/`` -- rejected lines with the
   names of their offending columns;
-* ``_staging/<dataset>/<run>/`` -- the parsed lines of one run.
+* ``_staging/<dataset>/`` -- the parsed lines of the latest run.
 
-A run parses its lines once and writes them to a fresh staging folder. Only
+A run parses its lines once and writes them to the dataset's staging folder,
+replacing those of the run before. Only
 after staging has finished are the affected cycles of the raw table and of
 the quarantine replaced from it, so a rerun after a stop at any point writes
 the same partitions again: the job is idempotent, and cycles it does not touch
@@ -17,13 +18,12 @@ stay as they were.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.ingest import (
     PROVENANCE,
+    archive_code,
     archive_cycle,
     find_rejects,
     parse_dataset_lines,
@@ -42,7 +42,7 @@ def quarantine_path(warehouse: str) -> str:
 
 
 def _staging_path(warehouse: str, dataset: Dataset) -> str:
-    return f"{warehouse.rstrip('/')}/_staging/{dataset.name}/{uuid.uuid4().hex[:12]}"
+    return f"{warehouse.rstrip('/')}/_staging/{dataset.name}"
 
 
 def stage_lines(lines: DataFrame, dataset: Dataset, staging: str) -> DataFrame:
@@ -65,13 +65,14 @@ def _publish(staged: DataFrame, dataset: Dataset, warehouse: str, cycles: list[i
     # One row per staged partition: a handful of (cycle, rejected) pairs.
     present = {(r["year"], r["rejected"]) for r in staged.select("year", "rejected").distinct().collect()}
     if cycles is None:
-        cycles = sorted({year for year, _ in present})
-    if not cycles:
+        cycles = sorted({year for year, _ in present if year is not None})
+    if not cycles and not present:
         return []
     raw = raw_table_path(warehouse, dataset)
     quarantine = quarantine_path(warehouse)
     accepted = staged.where(~F.col("rejected") & F.col("year").isin(cycles)).select(*dataset.columns, "year")
-    rejected = _quarantine_rows(staged, dataset).where(F.col("year").isin(cycles))
+    # Lines without a cycle can only be quarantined.
+    rejected = _quarantine_rows(staged, dataset).where(F.col("year").isin(cycles) | F.col("year").isNull())
     dynamic = {"partitionOverwriteMode": "dynamic"}
     accepted.write.mode("overwrite").options(**dynamic).partitionBy("year").parquet(raw)
     rejected.write.mode("overwrite").options(**dynamic).partitionBy("dataset", "year").parquet(quarantine)
@@ -119,15 +120,29 @@ def read_raw_table(spark: SparkSession, warehouse: str, dataset: Dataset | str)
 
 def quarantine_rejects(lines: DataFrame, warehouse: str, datasets: list[Dataset] | None = None) -> DataFrame:
     """Find the rejected lines of every dataset in one pass and write them as the
-    quarantine, replacing the (dataset, cycle) partitions found. Returns them
-    read back."""
-    rejects = find_rejects(lines, datasets)
+    quarantine, replacing the (dataset, cycle) partitions that ``lines`` cover,
+    also where nothing is rejected any more. Returns them read back."""
+    datasets = list(datasets or DATASETS.values())
+    rejects = find_rejects(lines, datasets).select(*PROVENANCE, "bad_columns", "dataset", "year")
     path = quarantine_path(warehouse)
+    # Few rows, staged first so that the lines are parsed once.
+    staging = f"{warehouse.rstrip('/')}/_staging/rejects"
+    rejects.write.mode("overwrite").parquet(staging)
+    staged = lines.sparkSession.read.schema(rejects.schema).parquet(staging)
     (
-        rejects.select(*PROVENANCE, "bad_columns", "dataset", "year")
-        .write.mode("overwrite")
+        staged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("dataset", "year")
         .parquet(path)
     )
-    return lines.sparkSession.read.parquet(path)
+    # One row per dataset and cycle that landed.
+    names = {d.file_code: d.name for d in datasets}
+    landed = lines.select(
+        archive_code(F.col("archive"), datasets).alias("code"), archive_cycle(F.col("archive")).alias("year")
+    ).distinct()
+    covered = {(names[r.code], r.year) for r in landed.collect() if r.code and r.year}
+    broken = {tuple(r) for r in staged.select("dataset", "year").distinct().collect()}
+    for dataset, cycle in sorted(covered - broken):
+        empty = rejects.drop("dataset", "year").limit(0)
+        empty.write.mode("overwrite").parquet(cycle_path(f"{path}/dataset={dataset}", cycle))
+    return lines.sparkSession.read.schema(rejects.schema).parquet(path)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import amendments, approx, dashboards, flows, quality, reconcile, totals
 from ..operators.ingest import union_cycles as select_cycles
-from ..schemas import TRANSACTION_TABLES
+from ..schemas import DATASETS, TRANSACTION_TABLES
 from ..session import ensure_checkpoint_dir, new_work_root
 from ..sources import archives, metadata
 from ..sources.tables import read_table, try_read_table
@@ -185,8 +185,8 @@ def candidate_support_oppose(spark: SparkSession, root: str) -> DataFrame:
 # Ingest ------------------------------------------------------------------
 
 
-def _ingest(spark: SparkSession, root: str, dataset: str) -> DataFrame:
-    lines = read_table(spark, root, "bulk_lines")
+def _ingest(spark: SparkSession, root: str, dataset: str, landed: str = "bulk_lines") -> DataFrame:
+    lines = read_table(spark, root, landed)
     return ingest.ingest_dataset(lines, dataset, new_work_root(spark, "warehouse"))
 
 
@@ -214,9 +214,37 @@ def ingest_cand_comm_linkage(spark: SparkSession, root: str) -> DataFrame:
     return _ingest(spark, root, "cand_comm_linkage")
 
 
+def ingest_candidate_summary(spark: SparkSession, root: str) -> DataFrame:
+    return _ingest(spark, root, "candidate_summary", "release_lines")
+
+
+def ingest_congressional_campaigns(spark: SparkSession, root: str) -> DataFrame:
+    return _ingest(spark, root, "congressional_campaigns", "release_lines")
+
+
+def ingest_pac_summary(spark: SparkSession, root: str) -> DataFrame:
+    return _ingest(spark, root, "pac_summary", "release_lines")
+
+
+def ingest_committee_transactions(spark: SparkSession, root: str) -> DataFrame:
+    return _ingest(spark, root, "committee_transactions", "release_lines")
+
+
+# The datasets whose archives land together as ``bulk_lines``.
+BULK_DATASETS = (
+    "individual_contributions",
+    "committee_contributions",
+    "operating_expenditures",
+    "candidate_master",
+    "committee_master",
+    "cand_comm_linkage",
+)
+
+
 def ingest_rejects(spark: SparkSession, root: str) -> DataFrame:
     lines = read_table(spark, root, "bulk_lines")
-    quarantine = ingest.quarantine_rejects(lines, new_work_root(spark, "warehouse"))
+    datasets = [DATASETS[name] for name in BULK_DATASETS]
+    quarantine = ingest.quarantine_rejects(lines, new_work_root(spark, "warehouse"), datasets)
     return quarantine.select("archive", "member", "line_no", "bad_columns")
 
 
@@ -365,17 +393,28 @@ def committee_disbursement_reconciliation(spark: SparkSession, root: str) -> Dat
 # Money flows ---------------------------------------------------------------------
 
 
+def _counted(spark: SparkSession, root: str, table: str, *columns: str) -> DataFrame:
+    return amendments.counted_transactions(read_table(spark, root, table), *columns)
+
+
+def payee_concentration(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each committee's operating expenditures that goes to its top payee."""
+    return flows.payee_concentration(
+        _counted(spark, root, "operating_expenditures", "cmte_id", "year", "name", "transaction_amt")
+    )
+
+
 def donor_totals_by_cycle(spark: SparkSession, root: str) -> DataFrame:
     """Donor profiles per cycle, one row per transaction counted."""
     return flows.donor_totals_by_cycle(
-        amendments.latest_amendments(read_table(spark, root, "individual_contributions"))
+        _counted(spark, root, "individual_contributions", "name", "year", "cmte_id", "transaction_amt", "transaction_dt")
     )
 
 
 def conduit_earmark_flows(spark: SparkSession, root: str) -> DataFrame:
     """Earmarked money per conduit and recipient committee."""
     return flows.conduit_earmark_flows(
-        amendments.latest_amendments(read_table(spark, root, "individual_contributions")),
+        _counted(spark, root, "individual_contributions", "other_id", "cmte_id", "year", "transaction_amt"),
         read_table(spark, root, "committee_master"),
     )
 
@@ -383,34 +422,34 @@ def conduit_earmark_flows(spark: SparkSession, root: str) -> DataFrame:
 def conduit_share_by_state(spark: SparkSession, root: str) -> DataFrame:
     """Share of each state's individual contributions that came through a conduit."""
     return flows.conduit_share_by_state(
-        amendments.latest_amendments(read_table(spark, root, "individual_contributions"))
+        _counted(spark, root, "individual_contributions", "state", "year", "other_id", "transaction_amt")
     )
 
 
 def refund_rates_by_committee(spark: SparkSession, root: str) -> DataFrame:
     """Refunds to individuals as a share of individual receipts, per committee."""
     return flows.refund_rates_by_committee(
-        amendments.latest_amendments(read_table(spark, root, "individual_contributions"))
+        _counted(spark, root, "individual_contributions", "cmte_id", "year", "transaction_tp", "transaction_amt")
     )
 
 
 def employer_totals_by_cycle(spark: SparkSession, root: str) -> DataFrame:
     """Individual contributions per employer and cycle, one row per transaction counted."""
     return flows.employer_totals_by_cycle(
-        amendments.latest_amendments(read_table(spark, root, "individual_contributions"))
+        _counted(spark, root, "individual_contributions", "employer", "year", "name", "transaction_amt")
     )
 
 
 def occupation_totals_by_cycle(spark: SparkSession, root: str) -> DataFrame:
     """Individual contributions per occupation and cycle, one row per transaction counted."""
     return flows.occupation_totals_by_cycle(
-        amendments.latest_amendments(read_table(spark, root, "individual_contributions"))
+        _counted(spark, root, "individual_contributions", "occupation", "year", "name", "transaction_amt")
     )
 
 
 def committee_to_committee_flows(spark: SparkSession, root: str) -> DataFrame:
     """Transfers between committees per pair, cycle and type."""
     return flows.committee_to_committee_flows(
-        amendments.latest_amendments(read_table(spark, root, "committee_transactions")),
+        _counted(spark, root, "committee_transactions", "cmte_id", "other_id", "year", "transaction_tp", "transaction_amt"),
         read_table(spark, root, "committee_master"),
     )

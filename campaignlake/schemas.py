@@ -198,6 +198,72 @@ tran_id string(32),
 back_ref_tran_id string(32)
 """)
 
+CANDIDATE_SUMMARY = _dataset("candidate_summary", "weball", """
+cand_id string(9),
+cand_name string(200),
+cand_ici string(1),
+pty_cd string(1),
+cand_pty_affiliation string(3),
+ttl_receipts decimal(14,2),
+trans_from_auth decimal(14,2),
+ttl_disb decimal(14,2),
+trans_to_auth decimal(14,2),
+coh_bop decimal(14,2),
+coh_cop decimal(14,2),
+cand_contrib decimal(14,2),
+cand_loans decimal(14,2),
+other_loans decimal(14,2),
+cand_loan_repay decimal(14,2),
+other_loan_repay decimal(14,2),
+debts_owed_by decimal(14,2),
+ttl_indiv_contrib decimal(14,2),
+cand_office_st string(2),
+cand_office_district string(2),
+spec_election string(1),
+prim_election string(1),
+run_election string(1),
+gen_election string(1),
+gen_election_precent decimal(7,4),
+other_pol_cmte_contrib decimal(14,2),
+pol_pty_contrib decimal(14,2),
+cvg_end_dt date,
+indiv_refunds decimal(14,2),
+cmte_refunds decimal(14,2)
+""")
+
+# House and Senate campaigns share the layout of the candidate summary.
+CONGRESSIONAL_CAMPAIGNS = Dataset("congressional_campaigns", "webl", CANDIDATE_SUMMARY.fields)
+
+PAC_SUMMARY = _dataset("pac_summary", "webk", """
+cmte_id string(9),
+cmte_nm string(200),
+cmte_tp string(1),
+cmte_dsgn string(1),
+cmte_filing_freq string(1),
+ttl_receipts decimal(14,2),
+trans_from_aff decimal(14,2),
+indv_contrib decimal(14,2),
+other_pol_cmte_contrib decimal(14,2),
+cand_contrib decimal(14,2),
+cand_loans decimal(14,2),
+ttl_loans_received decimal(14,2),
+ttl_disb decimal(14,2),
+tranf_to_aff decimal(14,2),
+indv_refunds decimal(14,2),
+other_pol_cmte_refunds decimal(14,2),
+cand_loan_repay decimal(14,2),
+loan_repay decimal(14,2),
+coh_bop decimal(14,2),
+coh_cop decimal(14,2),
+debts_owed_by decimal(14,2),
+nonfed_trans_received decimal(14,2),
+contrib_to_other_cmte decimal(14,2),
+ind_exp decimal(14,2),
+pty_coord_exp decimal(14,2),
+nonfed_share_exp decimal(14,2),
+cvg_end_dt date
+""")
+
 DATASETS: dict[str, Dataset] = {
     d.name: d
     for d in (
@@ -208,11 +274,12 @@ DATASETS: dict[str, Dataset] = {
         COMMITTEE_CONTRIBUTIONS,
         COMMITTEE_TRANSACTIONS,
         OPERATING_EXPENDITURES,
+        CANDIDATE_SUMMARY,
+        CONGRESSIONAL_CAMPAIGNS,
+        PAC_SUMMARY,
     )
 }
 
-DATASET_BY_CODE: dict[str, Dataset] = {d.file_code: d for d in DATASETS.values()}
-
 # The four transaction tables: each row carries sub_id, transaction_dt and
 # transaction_amt.
 TRANSACTION_TABLES = (

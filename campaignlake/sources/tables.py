@@ -7,7 +7,7 @@ partitions and only the columns a query uses are read.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,14 +15,6 @@ from pyspark.errors import AnalysisException
 
 from ..codes import CODEBOOK_COLUMNS
 
-# A lookup joined by broadcast must stay below this many rows. Code lists hold
-# tens to hundreds of codes; beyond the bound the join is left to the planner,
-# which then shuffles both sides.
-MAX_BROADCAST_LOOKUP_ROWS = 200_000
-
-_checked_sizes: dict[tuple, int] = {}
-
-
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
@@ -41,46 +33,23 @@ def try_read_table(spark: SparkSession, root: str, name: str) -> DataFrame | Non
         raise
 
 
-def bounded_row_count(df: DataFrame, bound: int) -> int:
-    """Rows of ``df``, counted up to ``bound + 1``; remembered per plan over
-    the same input files, so a fixed lookup table is counted once."""
-    files = tuple(sorted(df.inputFiles()))
-    key = (files, df.semanticHash(), bound)
-    if files and key in _checked_sizes:
-        return _checked_sizes[key]
-    n = df.limit(bound + 1).count()
-    if files:
-        _checked_sizes[key] = n
-    return n
-
-
 @dataclass
 class Codebooks:
     """The code lookups, held as one table of (codebook, code, description).
 
     ``lookup(name)`` returns the two columns the models join on, named as they
-    expect (for example ``party_code`` and ``party``). The whole table is
-    checked once against ``MAX_BROADCAST_LOOKUP_ROWS`` before any lookup is
-    broadcast.
+    expect (for example ``party_code`` and ``party``). The joins carry no hint:
+    adaptive execution broadcasts a list whose measured size is small.
     """
 
     table: DataFrame
-    max_rows: int = MAX_BROADCAST_LOOKUP_ROWS
-    _small: bool | None = field(default=None, repr=False)
-
-    def _is_small(self) -> bool:
-        if self._small is None:
-            self._small = bounded_row_count(self.table, self.max_rows) <= self.max_rows
-        return self._small
 
     def lookup(self, name: str) -> DataFrame:
-        """The code list ``name`` as (key, label) columns; hinted for broadcast
-        when the whole codebooks table passed the size check."""
+        """The code list ``name`` as (key, label) columns."""
         key, label = CODEBOOK_COLUMNS[name]
-        df = self.table.where(F.col("codebook") == name).select(
+        return self.table.where(F.col("codebook") == name).select(
             F.col("code").alias(key), F.col("description").alias(label)
         )
-        return F.broadcast(df) if self._is_small() else df
 
 
 def read_codebooks(spark: SparkSession, root: str) -> Codebooks:

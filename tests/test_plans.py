@@ -126,16 +126,6 @@ def test_command_line_lists_and_runs_a_job(spark, sf0001, tmp_path):
     assert spark.read.parquet(out).columns == ["name", "total_amt"]
 
 
-def test_bounded_count_is_remembered_per_plan(spark, sf001):
-    from campaignlake.sources.tables import bounded_row_count
-
-    codebooks = read_table(spark, sf001, "codebooks")
-    parties = codebooks.where("codebook = 'parties'")
-    assert bounded_row_count(codebooks, 10_000) == codebooks.count()
-    assert bounded_row_count(parties, 10_000) == parties.count() < codebooks.count()
-    assert bounded_row_count(codebooks, 5) == 6
-
-
 def test_command_line_ingests_and_rebuilds(spark, sf0001):
     from campaignlake.__main__ import main
 
