@@ -25,6 +25,7 @@ from __future__ import annotations
 import sys
 import uuid
 import zlib
+from array import array
 from dataclasses import dataclass
 
 from pyspark import cloudpickle
@@ -38,9 +39,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAGIC = b"TOKSHARD"
 NULL_ID = -(1 << 63)
-SHARD_TOKENS = 16_000_000
+SHARD_TOKENS = 8_000_000
 # Words whose ids a task remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 250_000
+# Texts whose new words are encoded together.
+TEXTS_AT_ONCE = 100
 
 
 class WordEncoder:
@@ -54,20 +57,28 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.dtype = dtype
+        self.kind = {"<u2": "H", "<u4": "I"}[dtype]
+        self.specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        encode = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
+        self.any_case = encode("AZ Qx") == encode("az qx")
         self.known: dict[str, bytes] = {}
 
-    def encode(self, text: str) -> bytes:
-        import numpy as np
+    def _lowered(self, text: str) -> str:
+        """``text`` with A-Z in lower case, so that more words are known ones, where that can't change its ids."""
+        if not self.any_case:
+            return text
+        lowered = text.encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass")
+        return text if any(t in lowered for t in self.specials) else lowered
 
-        words = text.replace("\n", " ").split(" ")
-        new = [w for w in set(words) if w not in self.known]
-        if new:
-            if len(self.known) + len(new) > REMEMBERED_WORDS:
-                self.known, new = {}, list(set(words))
-            for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, self.dtype).tobytes()
-        return b"".join(map(self.known.__getitem__, words))
+    def encode(self, texts: list[str]) -> list[bytes]:
+        words = [self._lowered(t).replace("\n", " ").split(" ") for t in texts]
+        distinct = set().union(*words)
+        new = [w for w in distinct if w not in self.known]
+        if len(self.known) + len(new) > REMEMBERED_WORDS:
+            self.known, new = {}, list(distinct)
+        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self.known[word] = array(self.kind, found.ids).tobytes()
+        return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
 
 def _encoded(batches, tokenizer_json: str, end_id: int, dtype: str):
@@ -77,8 +88,12 @@ def _encoded(batches, tokenizer_json: str, end_id: int, dtype: str):
     encoder = WordEncoder(tokenizer_json, dtype)
     end = np.array([end_id], dtype).tobytes()
     for batch in batches:
-        ids = pa.array([encoder.encode(t.as_py() or "") + end for t in batch.column("text")], pa.binary())
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids], names=["doc_id", "ids"])
+        for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            part = batch.slice(start, TEXTS_AT_ONCE)
+            ids = encoder.encode([t or "" for t in part.column("text").to_pylist()])
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), pa.array([i + end for i in ids], pa.binary())], names=["doc_id", "ids"]
+            )
 
 
 def _counted(batches, dtype: str):

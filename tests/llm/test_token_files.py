@@ -34,9 +34,9 @@ def test_words_encode_like_whole_texts():
     tokenizer = Tokenizer.from_file(FILE)
     with open(FILE, encoding="utf-8") as f:
         encoder = token_files.WordEncoder(f.read(), "<u2")
-    for text in ODD_TEXTS:
-        whole = tokenizer.encode(text or "", add_special_tokens=False).ids
-        assert np.frombuffer(encoder.encode(text or ""), "<u2").tolist() == whole
+    texts = [t or "" for t in [*ODD_TEXTS, "X <|ENDOFTEXT|> THE End."]]
+    for text, ids in zip(texts, encoder.encode(texts)):
+        assert np.frombuffer(ids, "<u2").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
 @pytest.mark.parametrize("shard_tokens", [40, 1_000_000])
