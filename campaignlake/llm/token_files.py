@@ -22,6 +22,7 @@ data       bytes                   the ranks, low byte first
 
 from __future__ import annotations
 
+import os
 import sys
 import uuid
 import zlib
@@ -54,6 +55,8 @@ class WordEncoder:
     """
 
     def __init__(self, tokenizer_json: str, dtype: str):
+        # Spark already has a task per core; threads of the tokenizer would only get in their way.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
