@@ -31,7 +31,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ANCHOR = 24
 GROUP_STRETCHES = 20_000
-DOCS_PER_SPREAD = 20_000
 # An anchor is very frequent from this many occurrences on, and ten more per group it is spread over.
 MANY = 1000
 _BASE = 0x9E3779B97F4A7C15
@@ -118,7 +117,8 @@ def _stretches(batches, length: int, repeated, frequent, groups: int, spread: in
             slots = (anchor % np.uint64(SLOTS)).astype(np.int64)
             chosen = np.flatnonzero(lookup(repeated, slots))
             shared = lookup(frequent, slots[chosen])
-            salt = np.where(shared, np.uint64(row % spread), np.uint64(0)) * np.uint64(_BASE)
+            # One text can repeat an anchor very often, so its place counts as well.
+            salt = np.where(shared, (row % spread + first[chosen]) % spread, 0).astype(np.uint64) * np.uint64(_BASE)
             data = text.tobytes()
             columns[0] += (((anchor[chosen] ^ salt) >> np.uint64(20)) % np.uint64(groups)).tolist()
             columns[1] += shared.tolist()
@@ -199,7 +199,6 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     texts = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("doc_id", "text").alias("row")
     )
-    spread = texts.count() // DOCS_PER_SPREAD + 1
     counts = written(
         texts.select("text").mapInArrow(lambda it: _anchors(it, length), "anchor long, n long")
         .groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1"),
@@ -207,8 +206,9 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     )
     # The hashes are unsigned in the tasks; the lowest bits are the same.
     slots = counts.select("n", F.col("anchor").bitwiseAND(SLOTS - 1).alias("slot"))
+    total, most = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.max("n"), F.lit(0))).first()
+    groups, spread = total // GROUP_STRETCHES + 1, most // GROUP_STRETCHES + 1
     repeated, frequent = bitmap_of(slots), bitmap_of(slots.where(F.col("n") > MANY + 10 * spread))
-    groups = (counts.agg(F.sum("n")).first()[0] or 0) // GROUP_STRETCHES + 1
     order = F.coalesce("doc_id", F.lit(-(1 << 63)))
     stretches = texts.select("text", "row", order.alias("doc_id")).mapInArrow(
         lambda it: _stretches(it, length, repeated, frequent, groups, spread),

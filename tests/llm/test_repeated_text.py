@@ -32,7 +32,7 @@ def brute_force(rows, length):
 def test_equals_brute_force(spark, documents, monkeypatch, frequent):
     if frequent:
         # Treat every repeated anchor as a very frequent one, in several groups.
-        monkeypatch.setattr(repeated_text, "DOCS_PER_SPREAD", 20)
+        monkeypatch.setattr(repeated_text, "GROUP_STRETCHES", 20)
         monkeypatch.setattr(repeated_text, "MANY", -1000)
     rng = random.Random(4)
     text = lambda n: "".join(rng.choices("abcdé fgh\n", k=n))
