@@ -12,13 +12,13 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import amendments, approx, dashboards, flows, quality, reconcile, totals
+from ..operators import amendments, approx, dashboards, donors, flows, influence, quality, races, reconcile, totals
 from ..operators.ingest import union_cycles as select_cycles
 from ..schemas import DATASETS, TRANSACTION_TABLES
 from ..session import ensure_checkpoint_dir, new_work_root
 from ..sources import archives, metadata
-from ..sources.tables import read_table, try_read_table
-from . import build, ingest
+from ..sources.tables import read_codebooks, read_table, try_read_table
+from . import build, ingest, refresh
 from .models import Models
 from .store import write_table
 
@@ -354,6 +354,17 @@ def build_marts(spark: SparkSession, root: str) -> DataFrame:
     return build.build_marts(spark, root, new_work_root(spark, "warehouse"))
 
 
+def refresh_from_archives(spark: SparkSession, root: str) -> DataFrame:
+    """The daily run from the landed archive lines on; one summary row per mart."""
+    return refresh.refresh_from_archives(
+        read_table(spark, root, "bulk_lines"),
+        BULK_DATASETS,
+        [*BULK_DATASETS, "committee_transactions"],
+        read_codebooks(spark, root),
+        new_work_root(spark, "warehouse"),
+    )
+
+
 # Amendments --------------------------------------------------------------------
 
 
@@ -453,3 +464,23 @@ def committee_to_committee_flows(spark: SparkSession, root: str) -> DataFrame:
         _counted(spark, root, "committee_transactions", "cmte_id", "other_id", "year", "transaction_tp", "transaction_amt"),
         read_table(spark, root, "committee_master"),
     )
+
+
+# People, committees and races ----------------------------------------------------
+
+
+def resolve_donors(spark: SparkSession, root: str) -> DataFrame:
+    """Which individual contributions come from the same person."""
+    return donors.resolve_donors(read_table(spark, root, "individual_contributions"))
+
+
+def committee_money_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Committees by their place in the network of transfers."""
+    return influence.committee_money_rank(
+        _counted(spark, root, "committee_transactions", "year", "cmte_id", "other_id", "transaction_tp", "transaction_amt")
+    )
+
+
+def race_fundraising(spark: SparkSession, root: str) -> DataFrame:
+    """Money raised by the candidates of each House and Senate race, compared."""
+    return races.race_fundraising(read_table(spark, root, "congressional_campaigns"))

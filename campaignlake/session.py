@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that matter at any scale: adaptive execution re-plans joins and
 # coalesces shuffle partitions from runtime statistics, and splits skewed join
@@ -94,3 +94,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def new_work_root(spark: SparkSession, purpose: str = "run") -> str:
     """A fresh folder for one run's work tables, under the shared checkpoint folder."""
     return f"{checkpoint_base(spark)}/campaignlake/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written as Parquet to a fresh shared folder and read back.
+
+    Long jobs cut their lineage this way: a lost executor then costs the tasks
+    it was running, not the stages before them.
+    """
+    path = f"{new_work_root(df.sparkSession, purpose)}/table.parquet"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
