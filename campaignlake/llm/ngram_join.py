@@ -29,8 +29,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .bitmaps import bitmap_of, lookup, slot
-from .components import components
-from .storage import written
+from ..operators.components import components
+from ..session import written
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 

@@ -33,8 +33,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import new_work_root
-from .storage import written
+from ..session import new_work_root, written
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 

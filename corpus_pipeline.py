@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from campaignlake.llm import decontaminate, jobs, language_id, ngram_join, source_mixing, token_files
-from campaignlake.llm.storage import written
+from campaignlake.session import written
 from campaignlake.sources.tables import read_table
 
 
