@@ -18,7 +18,7 @@ from ..schemas import DATASETS, TRANSACTION_TABLES
 from ..session import ensure_checkpoint_dir, new_work_root
 from ..sources import archives, metadata
 from ..sources.tables import read_codebooks, read_table, try_read_table
-from . import build, ingest, refresh
+from . import build, dictionary_load, ingest, refresh
 from .models import Models
 from .store import write_table
 
@@ -248,6 +248,14 @@ def ingest_rejects(spark: SparkSession, root: str) -> DataFrame:
     return quarantine.select("archive", "member", "line_no", "bad_columns")
 
 
+def load_archives_by_dictionary(spark: SparkSession, root: str) -> DataFrame:
+    """Load the archives of every dataset that the dictionaries declare; counts per column."""
+    lines = read_table(spark, root, "bulk_lines").unionByName(read_table(spark, root, "release_lines"))
+    return dictionary_load.load_by_dictionary(
+        lines, read_table(spark, root, "dictionaries"), new_work_root(spark, "warehouse"), AS_OF, RUN_DATE
+    )
+
+
 def discover_archives(spark: SparkSession, root: str) -> DataFrame:
     lines = read_table(spark, root, "bulk_lines")
     return archives.discover_archives(lines, AS_OF, RUN_DATE)
