@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import amendments, approx, dashboards, donors, flows, influence, quality, races, reconcile, totals
+from ..operators import amendments, approx, categories, dashboards, donors, flows, influence, quality, races, reconcile, totals
 from ..operators.ingest import union_cycles as select_cycles
 from ..schemas import DATASETS, TRANSACTION_TABLES
 from ..session import ensure_checkpoint_dir, new_work_root
@@ -474,7 +474,7 @@ def committee_to_committee_flows(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# People, committees and races ----------------------------------------------------
+# People, committees, races and spending ----------------------------------------------------
 
 
 def resolve_donors(spark: SparkSession, root: str) -> DataFrame:
@@ -492,3 +492,8 @@ def committee_money_rank(spark: SparkSession, root: str) -> DataFrame:
 def race_fundraising(spark: SparkSession, root: str) -> DataFrame:
     """Money raised by the candidates of each House and Senate race, compared."""
     return races.race_fundraising(read_table(spark, root, "congressional_campaigns"))
+
+
+def categorize_expenditures(spark: SparkSession, root: str) -> DataFrame:
+    """Operating expenditures with the likeliest category where none was filed."""
+    return categories.categorize_expenditures(read_table(spark, root, "operating_expenditures"))
