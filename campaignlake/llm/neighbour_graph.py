@@ -3,9 +3,10 @@
 Every distinct vector is a node that keeps its nearest nodes found so far. The
 first lists come from cells of similar vectors, compared within blocks of bounded
 size. Then neighbours of neighbours are joined, round by round: all nodes linked
-with one hub meet there and learn of each other. The rounds end when the lists
-hardly get better. A search starts at the query's own node and moves along the
-graph, keeping the nearest nodes, until no closer one turns up.
+with one hub meet there and learn of each other. Only links found in the last
+round bring new pairs, so rounds get cheaper until few links are new. A search
+starts at the query's own node and moves along the graph, keeping the nearest
+nodes, until no closer one turns up.
 """
 
 from __future__ import annotations
@@ -23,16 +24,23 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 NEIGHBOURS = 24
 BLOCK = 1000
+HUBS = 250
 CELL_ROWS = 500
 MOST_CELLS = 1000
 SAMPLE_PER_CELL = 20
-MOST_ROUNDS = 6
+MOST_ROUNDS = 8
+# Rounds end when a smaller share of all links is new.
+NEW_LINKS = 0.05
 MOST_HOPS = 10
 
 
 def usable(vectors: DataFrame) -> DataFrame:
-    """(vec_id, vector) of rows with an id and a vector that is finite throughout and not zero."""
-    value = F.col("embedding").cast("array<double>")
+    """(vec_id, vector) of rows with an id and a vector that is finite throughout and not zero.
+
+    Vectors of floats stay so, all others become doubles.
+    """
+    floats = vectors.schema["embedding"].dataType.simpleString() == "array<float>"
+    value = F.col("embedding").cast("array<float>" if floats else "array<double>")
     rows = vectors.where("vec_id is not null").select(F.col("vec_id").cast("long"), value.alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     return rows.where(finite & F.exists("vector", lambda x: x != 0))
@@ -44,58 +52,72 @@ def _nearest(rows: DataFrame, by: str, keep: int, *order: Column | str) -> DataF
     return rows.withColumn("place", place).where(F.col("place") <= keep).drop("place")
 
 
-def _cells(batches, centres, cells: int):
+def _cells(batches, centres, largest: float, cells: int):
+    """The nearest cells of each vector, and the vector in half precision, scaled to ``largest``."""
     import numpy as np
     import pyarrow as pa
 
     for batch in batches:
-        points = np.array(batch.column("vector").to_pylist()).reshape(batch.num_rows, -1)
-        nearest = np.argsort(((centres**2).sum(axis=1) - 2 * points @ centres.T), axis=1)[:, :cells]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("node"), batch.column("vector"), pa.array(nearest.tolist(), pa.list_(pa.int64()))],
-            names=["node", "vector", "cells"],
-        )
-
-
-def _closest_pairs(nodes, points, keep: int):
-    """For each node its ``keep`` nearest other ones in a block: (node, near, distance) arrays."""
-    import numpy as np
-
-    squares = (points**2).sum(axis=1)
-    distance = squares[:, None] + squares - 2 * points @ points.T
-    np.fill_diagonal(distance, np.inf)
-    keep = min(keep, len(nodes) - 1)
-    near = np.argpartition(distance, keep - 1, axis=1)[:, :keep] if keep > 0 else np.empty((len(nodes), 0), int)
-    found = np.take_along_axis(distance, near, axis=1)
-    return np.repeat(nodes, near.shape[1]), nodes[near].ravel(), np.sqrt(np.maximum(found, 0)).ravel()
-
-
-def _block_lists(block, keep: int):
+        if batch.num_rows:
+            points = batch.column("vector").flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1) / largest
+            distance = (centres**2).sum(axis=1) - 2 * points @ centres.T
+            nearest = np.argsort(distance, axis=1)[:, :cells]
+            codes = [p.tobytes() for p in points.astype(np.float16)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("node"), pa.array(codes, pa.binary()), pa.array(nearest.tolist(), pa.list_(pa.int64()))],
+                names=["node", "code", "cells"],
+            )
+
+
+def _closest(block, keep: int):
+    """Compare the members of each hub with each other.
+
+    ``block``: (hub, node, code, fresh, worst). Gives each member up to ``keep``
+    others that are nearer than its ``worst`` neighbour so far. Two members
+    without a fresh link have met before.
+    """
     import numpy as np
-    import pandas as pd
-
-    found = _closest_pairs(block["node"].to_numpy(), np.stack(block["vector"].to_numpy()), keep)
-    return pd.DataFrame(dict(zip(("node", "near", "distance"), found)))
-
+    import pyarrow as pa
 
-def _hub_lists(block, keep: int):
-    """Compare all members of each hub with each other."""
+    hub, node, fresh, worst = (block[c].to_numpy() for c in ("hub", "node", "fresh", "worst"))
+    order = np.argsort(hub, kind="stable")
+    _, first, size = np.unique(hub[order], return_index=True, return_counts=True)
+    place = np.arange(size.max())
+    inside = place < size[:, None]
+    at = order[first[:, None] + np.where(inside, place, 0)]
+    codes = np.frombuffer(b"".join(block["code"].to_pylist()), np.float16).reshape(len(hub), -1)
+    points = codes.astype(np.float32)[at]
+    squares = (points**2).sum(axis=2)
+    distance = np.maximum(squares[:, :, None] + squares[:, None] - 2 * points @ points.transpose(0, 2, 1), 0)
+    new = inside[:, :, None] & inside[:, None] & (fresh[at][:, :, None] | fresh[at][:, None])
+    new &= distance < worst[at][:, :, None]
+    new[:, place, place] = False
+    distance[~new] = np.inf
+    keep = min(keep, len(place))
+    near = np.argpartition(distance, keep - 1, axis=2)[:, :, :keep]
+    found = np.take_along_axis(distance, near, axis=2)
+    h, i, j = np.nonzero(np.isfinite(found))
+    return pa.table({"node": node[at[h, i]], "near": node[at[h, near[h, i, j]]], "distance": found[h, i, j].astype(float)})
+
+
+def _scores(batches):
+    """Euclidean distance between ``asked`` and ``vector``, in double precision."""
     import numpy as np
-    import pandas as pd
-
-    block = block.sort_values("hub", kind="stable")
-    hubs, nodes, points = block["hub"].to_numpy(), block["node"].to_numpy(), np.stack(block["vector"].to_numpy())
-    borders = [0, *(np.flatnonzero(np.diff(hubs)) + 1), len(hubs)]
-    found = [_closest_pairs(nodes[a:b], points[a:b], keep) for a, b in zip(borders, borders[1:])]
-    return pd.DataFrame({n: np.concatenate(c) for n, c in zip(("node", "near", "distance"), zip(*found))})
-
+    import pyarrow as pa
 
-_LISTS = "node long, near long, distance double"
+    for batch in batches:
+        if batch.num_rows:
+            asked, vector = (
+                batch.column(c).flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1).astype(float)
+                for c in ("asked", "vector")
+            )
+            score = np.sqrt(((asked - vector) ** 2).sum(axis=1))
+            yield pa.RecordBatch.from_arrays([batch.column("query_id"), batch.column("node"), pa.array(score)], names=["query_id", "node", "score"])
 
 
 @dataclass
 class NeighbourGraph:
-    """``nodes``: (node, vector, ids), ``lists``: (node, near, distance)."""
+    """``nodes``: (node, vector, ids), ``lists``: (node, near)."""
 
     nodes: DataFrame
     lists: DataFrame
@@ -107,15 +129,15 @@ class NeighbourGraph:
         precision. Ties go to the smaller id; the query's own row is no candidate.
         """
         points = queries.select(F.col("vec_id").alias("query_id"), F.col("vector").alias("asked")).distinct()
-        starts = points.join(self.nodes.withColumnRenamed("vector", "asked").select("node", "asked"), "asked")
-        squares = F.zip_with("asked", "vector", lambda a, b: (a - b) * (a - b))
-        score = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, x: total + x))
-        near = written(starts.select("query_id", "asked", "node", F.lit(0.0).alias("score"), F.lit(True).alias("open")), "search")
+        points = written(points.join(self.nodes.select("node", F.col("vector").alias("asked")), "asked"), "search")
+        asked = points.select("query_id", "asked")
+        near = points.select("query_id", "node", F.lit(0.0).alias("score"), F.lit(True).alias("open"))
         for _ in range(MOST_HOPS):
             # Only nodes that joined the pool in the last step still have new neighbours to offer.
-            reached = near.where("open").join(self.lists.select("node", "near"), "node").select("query_id", "asked", F.col("near").alias("node"))
+            reached = near.where("open").join(self.lists.select("node", "near"), "node").select("query_id", F.col("near").alias("node"))
             fresh = reached.distinct().join(near.select("query_id", "node"), ["query_id", "node"], "left_anti")
-            scored = fresh.join(self.nodes.select("node", "vector"), "node").select("query_id", "asked", "node", score.alias("score"), F.lit(True).alias("open"))
+            pairs = fresh.join(self.nodes.select("node", "vector"), "node").join(asked, "query_id")
+            scored = pairs.mapInArrow(_scores, "query_id long, node long, score double").withColumn("open", F.lit(True))
             near = written(_nearest(near.withColumn("open", F.lit(False)).unionByName(scored), "query_id", pool, "score", "node"), "search")
             if near.where("open").isEmpty():
                 break
@@ -127,47 +149,74 @@ class NeighbourGraph:
         )
 
 
+def _first_cells(nodes: DataFrame, cells: int, largest: float):
+    """Centres of ``cells`` cells, by k-means on a sample of the nodes."""
+    import numpy as np
+
+    chosen = nodes.select("vector").orderBy(F.xxhash64("node")).limit(cells * SAMPLE_PER_CELL).collect()
+    points = np.array([r.vector for r in chosen] or np.empty((0, 1))) / largest
+    centres = points[:cells]
+    for _ in range(10 if len(points) else 0):
+        nearest = ((centres**2).sum(axis=1) - 2 * points @ centres.T).argmin(axis=1)
+        centres = np.array([points[nearest == i].mean(axis=0) if (nearest == i).any() else c for i, c in enumerate(centres)])
+    return centres
+
+
+def _compared(members: DataFrame, group: Column, keep: int) -> DataFrame:
+    """New (node, near, distance) of members (hub, node, code, fresh, worst); hubs of one ``group`` share a call."""
+    found = members.groupBy(group.alias("group")).applyInArrow(lambda b: _closest(b, keep), "node long, near long, distance double")
+    return found.withColumn("fresh", F.lit(True))
+
+
+def _merged(links: DataFrame, neighbours: int) -> DataFrame:
+    """The nearest neighbours of each node; a link that was known before is not fresh."""
+    once = links.repartition("node").groupBy("node", "near").agg(F.min("distance").alias("distance"), F.min("fresh").alias("fresh"))
+    return written(_nearest(once, "node", neighbours, "distance", "near"), "lists")
+
+
+def _members(lists: DataFrame, neighbours: int) -> DataFrame:
+    """(hub, node, fresh): each node with its neighbours and as many of those that name it, where any link is fresh."""
+    named = lists.select(F.col("near").alias("hub"), "node", "fresh")
+    back = _nearest(named, "hub", neighbours, F.desc("fresh"), F.xxhash64("node", "hub"))
+    own = lists.select("node").distinct().select(F.col("node").alias("hub"), "node", F.lit(False).alias("fresh"))
+    links = lists.select(F.col("node").alias("hub"), F.col("near").alias("node"), "fresh").unionByName(back).unionByName(own)
+    once = links.repartition("hub").groupBy("hub", "node").agg(F.max("fresh").alias("fresh"))
+    return once.withColumn("news", F.max("fresh").over(Window.partitionBy("hub"))).where("news").drop("news")
+
+
 def build_graph(vectors: DataFrame, k: int = 10, neighbours: int = NEIGHBOURS) -> NeighbourGraph:
     """Index ``vectors`` (vec_id, vector as from ``usable``) for searches of up to ``k`` neighbours.
 
     Equal vectors share a node, which keeps its ``k + 1`` smallest ids: no search
     can return more of them. Cell centres are fitted to a sample of at most
-    ``MOST_CELLS * SAMPLE_PER_CELL`` vectors; every vector is indexed. All vectors
-    need the same length.
+    ``MOST_CELLS * SAMPLE_PER_CELL`` vectors; every vector is indexed. The graph is
+    built on squared distances in half precision, searches use the vectors as they
+    are. All vectors need the same length.
     """
-    import numpy as np
-
     copies = _nearest(vectors.distinct(), "vector", k + 1, "vec_id")
     nodes = written(
         copies.groupBy("vector").agg(F.min("vec_id").alias("node"), F.array_sort(F.collect_list("vec_id")).alias("ids")), "nodes"
     )
-    total = nodes.count()
-    cells = min(MOST_CELLS, total // CELL_ROWS + 1)
-    chosen = nodes.select("vector").orderBy(F.xxhash64("node")).limit(cells * SAMPLE_PER_CELL).collect()
-    points = np.array([r.vector for r in chosen] or np.empty((0, 1)))
-    centres = points[:cells]
-    for _ in range(10 if len(points) else 0):
-        nearest = ((centres**2).sum(axis=1) - 2 * points @ centres.T).argmin(axis=1)
-        centres = np.array([points[nearest == i].mean(axis=0) if (nearest == i).any() else c for i, c in enumerate(centres)])
-    placed = nodes.select("node", "vector").mapInArrow(
-        lambda it: _cells(it, centres, 3), "node long, vector array<double>, cells array<long>"
-    ).select("node", "vector", F.explode("cells").alias("cell"))
+    total, largest = nodes.agg(F.count("*"), F.max(F.greatest(F.array_max("vector"), -F.array_min("vector")))).first()
+    largest = float(largest or 1.0)
+    centres = _first_cells(nodes, min(MOST_CELLS, total // CELL_ROWS + 1), largest)
+    coded = written(
+        nodes.select("node", "vector").mapInArrow(lambda it: _cells(it, centres, largest, 3), "node long, code binary, cells array<long>"),
+        "codes",
+    )
+    placed = coded.select("node", "code", F.explode("cells").alias("cell"))
     parts = placed.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
-    blocks = placed.join(F.broadcast(parts), "cell").withColumn("part", F.pmod(F.xxhash64("node", "cell"), "parts"))
-    lists = blocks.groupBy("cell", "part").applyInPandas(lambda b: _block_lists(b, neighbours), _LISTS)
-    lists = written(_nearest(lists.dropDuplicates(["node", "near"]), "node", neighbours, "distance", "near"), "lists")
-
-    groups = total // BLOCK + 1
-    before = lists.agg(F.sum("distance")).first()[0] or 0.0
+    part = F.pmod(F.xxhash64("node", "cell"), "parts")
+    blocks = placed.join(F.broadcast(parts), "cell").select(
+        F.xxhash64("cell", part).alias("hub"), "node", "code", F.lit(True).alias("fresh"), F.lit(float("inf")).alias("worst")
+    )
+    lists = _merged(_compared(blocks, F.col("hub"), neighbours), neighbours)
     for _ in range(MOST_ROUNDS):
-        back = _nearest(lists.select(F.col("near").alias("hub"), "node"), "hub", neighbours, F.xxhash64("node", "hub"))
-        links = lists.select(F.col("node").alias("hub"), F.col("near").alias("node")).unionByName(back)
-        members = links.unionByName(nodes.select(F.col("node").alias("hub"), "node")).distinct().join(nodes.select("node", "vector"), "node")
-        found = members.groupBy(F.pmod(F.xxhash64("hub"), F.lit(groups)).alias("group")).applyInPandas(lambda b: _hub_lists(b, 5), _LISTS)
-        better = lists.unionByName(found).groupBy("node", "near").agg(F.min("distance").alias("distance"))
-        lists = written(_nearest(better, "node", neighbours, "distance", "near"), "lists")
-        now = lists.agg(F.sum("distance")).first()[0] or 0.0
-        if before - now <= 0.002 * before:
+        full = F.when(F.count("*") >= neighbours, F.max("distance")).otherwise(float("inf"))
+        known = coded.select("node", "code").join(lists.groupBy("node").agg(full.alias("worst")), "node")
+        members = _members(lists, neighbours).join(known, "node").select("hub", "node", "code", "fresh", "worst")
+        found = _compared(members, F.pmod(F.xxhash64("hub"), F.lit(total // HUBS + 1)), 5)
+        lists = _merged(lists.withColumn("fresh", F.lit(False)).unionByName(found), neighbours)
+        if lists.where("fresh").count() <= NEW_LINKS * neighbours * total:
             break
-        before = now
-    return NeighbourGraph(nodes, lists)
+    return NeighbourGraph(nodes, lists.select("node", "near"))
