@@ -32,6 +32,8 @@ MOST_ROUNDS = 8
 # Rounds end when a smaller share of all links is new.
 NEW_LINKS = 0.05
 MOST_HOPS = 10
+# Larger components are cut to this while the graph is built, so that squares stay finite.
+LARGEST = 1e150
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -52,27 +54,48 @@ def _nearest(rows: DataFrame, by: str, keep: int, *order: Column | str) -> DataF
     return rows.withColumn("place", place).where(F.col("place") <= keep).drop("place")
 
 
-def _cells(batches, centres, largest: float, cells: int):
-    """The nearest cells of each vector, and the vector in half precision, scaled to ``largest``."""
+def _points(vectors, rows: int):
+    """An Arrow array of ``rows`` vectors as a matrix in double precision."""
+    import numpy as np
+
+    return np.clip(vectors.flatten().to_numpy(zero_copy_only=False).reshape(rows, -1).astype(float), -LARGEST, LARGEST)
+
+
+def _cells(batches, centres, cells: int):
+    """Add the nearest cells of each vector."""
     import numpy as np
     import pyarrow as pa
 
     for batch in batches:
         if batch.num_rows:
-            points = batch.column("vector").flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1) / largest
+            points = _points(batch.column("vector"), batch.num_rows)
             distance = (centres**2).sum(axis=1) - 2 * points @ centres.T
             nearest = np.argsort(distance, axis=1)[:, :cells]
-            codes = [p.tobytes() for p in points.astype(np.float16)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("node"), pa.array(codes, pa.binary()), pa.array(nearest.tolist(), pa.list_(pa.int64()))],
-                names=["node", "code", "cells"],
+                [batch.column("node"), batch.column("vector"), pa.array(nearest.tolist(), pa.list_(pa.int64()))],
+                names=["node", "vector", "cells"],
             )
 
 
+def _with_pair_hash(distance, node):
+    """``distance`` with its last 16 bits taken from a hash of the two nodes.
+
+    Equal distances then have an order that is the same in every hub and differs
+    from node to node, so ties don't all lead to the same few neighbours.
+    """
+    import numpy as np
+
+    mixed = node.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93) | np.uint64(1)
+    pair = (mixed[:, :, None] * mixed[:, None]) >> np.uint64(48)
+    bits = np.maximum(distance, 1e-300).view(np.uint64)
+    return (bits & np.uint64(0xFFFFFFFFFFFF0000) | pair).view(float)
+
+
 def _closest(block, keep: int):
     """Compare the members of each hub with each other.
 
-    ``block``: (hub, node, code, fresh, worst). Gives each member up to ``keep``
+    ``block``: (hub, node, vector, fresh, worst). Gives each member up to ``keep``
     others that are nearer than its ``worst`` neighbour so far. Two members
     without a fresh link have met before.
     """
@@ -85,10 +108,13 @@ def _closest(block, keep: int):
     place = np.arange(size.max())
     inside = place < size[:, None]
     at = order[first[:, None] + np.where(inside, place, 0)]
-    codes = np.frombuffer(b"".join(block["code"].to_pylist()), np.float16).reshape(len(hub), -1)
-    points = codes.astype(np.float32)[at]
+    points = _points(block["vector"].combine_chunks(), len(hub))
+    # Distances lose the fewest digits when measured from a member of middling size, which is never an outlier.
+    length = np.where(inside, np.abs(points).max(axis=1)[at], np.inf)
+    middle = np.argsort(length, axis=1)[np.arange(len(size)), (size - 1) // 2]
+    points = points[at] - points[at[np.arange(len(size)), middle]][:, None]
     squares = (points**2).sum(axis=2)
-    distance = np.maximum(squares[:, :, None] + squares[:, None] - 2 * points @ points.transpose(0, 2, 1), 0)
+    distance = _with_pair_hash(squares[:, :, None] + squares[:, None] - 2 * points @ points.transpose(0, 2, 1), node[at])
     new = inside[:, :, None] & inside[:, None] & (fresh[at][:, :, None] | fresh[at][:, None])
     new &= distance < worst[at][:, :, None]
     new[:, place, place] = False
@@ -97,7 +123,7 @@ def _closest(block, keep: int):
     near = np.argpartition(distance, keep - 1, axis=2)[:, :, :keep]
     found = np.take_along_axis(distance, near, axis=2)
     h, i, j = np.nonzero(np.isfinite(found))
-    return pa.table({"node": node[at[h, i]], "near": node[at[h, near[h, i, j]]], "distance": found[h, i, j].astype(float)})
+    return pa.table({"node": node[at[h, i]], "near": node[at[h, near[h, i, j]]], "distance": found[h, i, j]})
 
 
 def _scores(batches):
@@ -149,12 +175,12 @@ class NeighbourGraph:
         )
 
 
-def _first_cells(nodes: DataFrame, cells: int, largest: float):
+def _first_cells(nodes: DataFrame, cells: int):
     """Centres of ``cells`` cells, by k-means on a sample of the nodes."""
     import numpy as np
 
     chosen = nodes.select("vector").orderBy(F.xxhash64("node")).limit(cells * SAMPLE_PER_CELL).collect()
-    points = np.array([r.vector for r in chosen] or np.empty((0, 1))) / largest
+    points = np.clip(np.array([r.vector for r in chosen] or np.empty((0, 1)), float), -LARGEST, LARGEST)
     centres = points[:cells]
     for _ in range(10 if len(points) else 0):
         nearest = ((centres**2).sum(axis=1) - 2 * points @ centres.T).argmin(axis=1)
@@ -163,7 +189,7 @@ def _first_cells(nodes: DataFrame, cells: int, largest: float):
 
 
 def _compared(members: DataFrame, group: Column, keep: int) -> DataFrame:
-    """New (node, near, distance) of members (hub, node, code, fresh, worst); hubs of one ``group`` share a call."""
+    """New (node, near, distance) of members (hub, node, vector, fresh, worst); hubs of one ``group`` share a call."""
     found = members.groupBy(group.alias("group")).applyInArrow(lambda b: _closest(b, keep), "node long, near long, distance double")
     return found.withColumn("fresh", F.lit(True))
 
@@ -190,31 +216,28 @@ def build_graph(vectors: DataFrame, k: int = 10, neighbours: int = NEIGHBOURS) -
     Equal vectors share a node, which keeps its ``k + 1`` smallest ids: no search
     can return more of them. Cell centres are fitted to a sample of at most
     ``MOST_CELLS * SAMPLE_PER_CELL`` vectors; every vector is indexed. The graph is
-    built on squared distances in half precision, searches use the vectors as they
-    are. All vectors need the same length.
+    built on squared distances in double precision. All vectors need the same length.
     """
     copies = _nearest(vectors.distinct(), "vector", k + 1, "vec_id")
     nodes = written(
         copies.groupBy("vector").agg(F.min("vec_id").alias("node"), F.array_sort(F.collect_list("vec_id")).alias("ids")), "nodes"
     )
-    total, largest = nodes.agg(F.count("*"), F.max(F.greatest(F.array_max("vector"), -F.array_min("vector")))).first()
-    largest = float(largest or 1.0)
-    centres = _first_cells(nodes, min(MOST_CELLS, total // CELL_ROWS + 1), largest)
-    coded = written(
-        nodes.select("node", "vector").mapInArrow(lambda it: _cells(it, centres, largest, 3), "node long, code binary, cells array<long>"),
-        "codes",
-    )
-    placed = coded.select("node", "code", F.explode("cells").alias("cell"))
+    total = nodes.count()
+    centres = _first_cells(nodes, min(MOST_CELLS, total // CELL_ROWS + 1))
+    points = nodes.select("node", "vector")
+    kind = points.schema["vector"].dataType.simpleString()
+    celled = written(points.mapInArrow(lambda it: _cells(it, centres, 3), f"node long, vector {kind}, cells array<long>"), "cells")
+    placed = celled.select("node", "vector", F.explode("cells").alias("cell"))
     parts = placed.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
     part = F.pmod(F.xxhash64("node", "cell"), "parts")
     blocks = placed.join(F.broadcast(parts), "cell").select(
-        F.xxhash64("cell", part).alias("hub"), "node", "code", F.lit(True).alias("fresh"), F.lit(float("inf")).alias("worst")
+        F.xxhash64("cell", part).alias("hub"), "node", "vector", F.lit(True).alias("fresh"), F.lit(float("inf")).alias("worst")
     )
     lists = _merged(_compared(blocks, F.col("hub"), neighbours), neighbours)
     for _ in range(MOST_ROUNDS):
         full = F.when(F.count("*") >= neighbours, F.max("distance")).otherwise(float("inf"))
-        known = coded.select("node", "code").join(lists.groupBy("node").agg(full.alias("worst")), "node")
-        members = _members(lists, neighbours).join(known, "node").select("hub", "node", "code", "fresh", "worst")
+        known = points.join(lists.groupBy("node").agg(full.alias("worst")), "node")
+        members = _members(lists, neighbours).join(known, "node").select("hub", "node", "vector", "fresh", "worst")
         found = _compared(members, F.pmod(F.xxhash64("hub"), F.lit(total // HUBS + 1)), 5)
         lists = _merged(lists.withColumn("fresh", F.lit(False)).unionByName(found), neighbours)
         if lists.where("fresh").count() <= NEW_LINKS * neighbours * total:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from campaignlake.llm import jobs, neighbour_graph
 
@@ -42,6 +43,28 @@ def test_copies_odd_vectors_and_few_candidates(spark):
     assert [tuple(r) for r in neighbour_graph.build_graph(two).search(two.where("vec_id = 1")).collect()] == [(1, 1, 2, 2.0)]
 
 
+def recall(spark, points, queries):
+    """Share of the true ten nearest that a search finds."""
+    rows = [(i, p.tolist(), "x") for i, p in enumerate(points)]
+    vectors = neighbour_graph.usable(spark.createDataFrame(rows, SCHEMA)).localCheckpoint()
+    found = neighbour_graph.build_graph(vectors).search(vectors.where(F.col("vec_id").isin(queries))).collect()
+    true = {q: {i for _, i in brute_force(list(enumerate(points)), (q, points[q]))} for q in queries}
+    return sum(r.vec_id in true[r.query_id] for r in found) / (10 * len(queries))
+
+
+def test_recall_beside_one_very_large_vector(spark):
+    points = np.random.default_rng(3).normal(size=(3000, 8)).astype(np.float32).astype(float)
+    points[5] *= 1e7
+    assert recall(spark, points, list(range(10, 3000, 100))) >= 0.95
+
+
+def test_recall_among_nearly_equal_vectors(spark):
+    rng = np.random.default_rng(4)
+    points = rng.normal(size=(3000, 8))
+    points[:1000] = points[0] + 1e-5 * rng.normal(size=(1000, 8))
+    assert recall(spark, points.astype(np.float32).astype(float), list(range(10, 1000, 40))) >= 0.95
+
+
 def test_empty_table(spark):
     none = neighbour_graph.usable(spark.createDataFrame([], SCHEMA))
     assert neighbour_graph.build_graph(none).search(none).collect() == []
