@@ -66,14 +66,17 @@ class WordEncoder:
         self.known: dict[str, bytes] = {}
 
     def _lowered(self, text: str) -> str:
-        """``text`` with A-Z in lower case, so that more words are known ones, where that can't change its ids."""
+        """``text`` with ASCII words in lower case, so that more words are known ones, where that can't change its ids.
+
+        In other words a combining mark may join the small letter but not the capital.
+        """
         if not self.any_case:
             return text
-        lowered = text.encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass")
+        lowered = text.lower() if text.isascii() else " ".join(w.lower() if w.isascii() else w for w in text.split(" "))
         return text if any(t in lowered for t in self.specials) else lowered
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        words = [self._lowered(t).replace("\n", " ").split(" ") for t in texts]
+        words = [self._lowered(t.replace("\n", " ")).split(" ") for t in texts]
         distinct = set().union(*words)
         new = [w for w in distinct if w not in self.known]
         if len(self.known) + len(new) > REMEMBERED_WORDS:
