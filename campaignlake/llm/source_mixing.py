@@ -3,7 +3,8 @@
 The tokens of the corpus are summed per combination of the three. Iterative
 proportional fitting scales these sums to each set of target shares in turn
 until all hold at once. The ratio of fitted to present tokens is the weight of a
-combination, and documents are drawn with probabilities in proportion to it.
+combination. Documents are drawn in proportion to it, those of rare categories
+more than once where the targets need more of them than there is.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from dataclasses import dataclass
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..session import written
 
@@ -75,18 +77,18 @@ def _with_topics(batches, centres):
         )
 
 
-def describe(docs: DataFrame, centres) -> DataFrame:
+def describe(docs: DataFrame, centres, whole: bool = False) -> DataFrame:
     """(doc_id, draw, source, lang, topic, n_tokens) of every document.
 
     ``draw`` is a number from 0 to 1 fixed by id and text, so a repeated run
-    draws the same documents. Tokens are counted as words.
+    draws the same documents. Tokens are counted as words. With ``whole``, a
+    column ``row`` holds all columns of the document as they are.
     """
     draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 52)) / float(1 << 52)
-    rows = docs.select(F.col("doc_id").cast("long"), draw.alias("draw"), "source", "lang", "text")
-    return rows.mapInArrow(
-        lambda it: _with_topics(it, centres),
-        "doc_id long, draw double, source string, lang string, topic string, n_tokens long",
-    )
+    row = [F.struct(*docs.columns).alias("row")] if whole else []
+    rows = docs.select(F.col("doc_id").cast("long"), draw.alias("draw"), "source", "lang", *row, "text")
+    schema = StructType(rows.drop("text").schema.fields).add("topic", "string").add("n_tokens", "long")
+    return rows.mapInArrow(lambda it: _with_topics(it, centres), schema)
 
 
 def flattened_shares(described: DataFrame, column: str, exponent: float, named: int = NAMED) -> dict[str, float]:
@@ -134,9 +136,25 @@ def rake(tokens, targets: list, drawn: float = 0.0, tolerance: float = 1e-9, rou
     return fitted
 
 
+def rake_with_few_copies(tokens, targets: list, drawn: float):
+    """As ``rake``, with documents drawn twice, four times and so on only where the targets can't be met otherwise."""
+    import numpy as np
+
+    sums = lambda x: np.concatenate([x.sum(axis=tuple({*range(x.ndim)} - {i})) for i in range(x.ndim)])
+    free = rake(tokens, targets)
+    most = float((free[tokens > 0] / tokens[tokens > 0]).max(initial=0)) * tokens.sum() * drawn
+    copies = 1
+    while copies < most:
+        fitted = rake(tokens, targets, drawn / copies)
+        if np.allclose(sums(fitted), sums(free), rtol=1e-3, atol=0):
+            return fitted
+        copies *= 2
+    return free
+
+
 @dataclass
 class Mixture:
-    """Weights per combination of categories: (source_key, lang_key, topic_key, weight, probability)."""
+    """Weights per combination of categories: (source_key, lang_key, topic_key, weight, expected), the last being the mean number of copies."""
 
     targets: dict[str, dict[str, float]]
     weights: DataFrame
@@ -146,10 +164,13 @@ class Mixture:
         return F.when(F.array_contains(named, F.col(column)), F.col(column)).otherwise(OTHER)
 
     def sample(self, described: DataFrame) -> DataFrame:
-        """Add weight, probability and ``selected`` to the described documents."""
+        """Add weight, probability, ``copies`` and ``selected`` to the described documents."""
         keyed = described.withColumns({f"{c}_key": self._key(c) for c in self.targets})
         found = keyed.join(F.broadcast(self.weights), [f"{c}_key" for c in self.targets], "left")
-        return found.select(*described.columns, "weight", "probability", (F.col("draw") < F.col("probability")).alias("selected"))
+        sure = F.floor("expected")
+        copies = sure + (F.col("draw") < F.col("expected") - sure).cast("long")
+        probability = F.least("expected", F.lit(1.0)).alias("probability")
+        return found.select(*described.columns, "weight", probability, copies.alias("copies"), (copies > 0).alias("selected"))
 
 
 def fit_mixture(described: DataFrame, targets: dict[str, dict[str, float]], drawn: float) -> Mixture:
@@ -170,24 +191,27 @@ def fit_mixture(described: DataFrame, targets: dict[str, dict[str, float]], draw
     at = [tuple(n.index(cell[k]) for n, k in zip(names, keys)) for cell in cells]
     for place, cell in zip(at, cells):
         tokens[place] = cell.n
-    fitted = rake(tokens, [np.array([shares.get(n, 0.0) for n in own]) for own, shares in zip(names, targets.values())], drawn)
+    wanted = [np.array([shares.get(n, 0.0) for n in own]) for own, shares in zip(names, targets.values())]
+    fitted = rake_with_few_copies(tokens, wanted, drawn)
     total = max(tokens.sum(), 1.0)
     weights = [float(fitted[p] * total / tokens[p]) if tokens[p] else 1.0 for p in at]
-    rows = [(*(cell[k] for k in keys), w, min(1.0, w * drawn) if tokens[p] else 1.0) for cell, w, p in zip(cells, weights, at)]
-    schema = ", ".join(f"{k} string" for k in keys) + ", weight double, probability double"
+    rows = [(*(cell[k] for k in keys), w, w * drawn if tokens[p] else 1.0) for cell, w, p in zip(cells, weights, at)]
+    schema = ", ".join(f"{k} string" for k in keys) + ", weight double, expected double"
     mixture.weights = described.sparkSession.createDataFrame(rows, schema)
     return mixture
 
 
-def mix(docs: DataFrame, exponents: dict[str, float], drawn: float) -> DataFrame:
+def mix(docs: DataFrame, exponents: dict[str, float], drawn: float, whole: bool = False) -> DataFrame:
     """Draw from ``docs`` (doc_id, text, source, lang) so that rare sources, languages and topics weigh more.
 
     ``exponents`` names the columns and how strongly each is flattened (1: as it
-    is, 0: all alike), ``drawn`` the share of all tokens to draw. Returns one row per document: doc_id, source, lang, topic,
-    n_tokens, weight, probability and ``selected``. Rows without a category count
+    is, 0: all alike), ``drawn`` the tokens to draw as a share of all. Returns one
+    row per document: doc_id, source, lang, topic, n_tokens, weight, probability
+    (of being drawn at all), ``copies`` (how often it is drawn) and ``selected``;
+    with ``whole`` also ``row``, the document itself. Rows without a category count
     as others of that column. Rows that repeat id and text share their fate.
     """
-    described = describe(docs, fit_topics(docs))
+    described = describe(docs, fit_topics(docs), whole)
     described = written(described, "described")
     targets = {c: flattened_shares(described, c, e) for c, e in exponents.items()}
     return fit_mixture(described, targets, drawn).sample(described)

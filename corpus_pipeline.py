@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from campaignlake.llm import decontaminate, jobs, language_id, ngram_join, source_mixing, token_files
 from campaignlake.session import written
@@ -35,9 +36,9 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 
 
 def mixed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents drawn to the target shares of source, language and topic."""
-    left_out = source_mixing.mix(docs, jobs.MIXTURE, jobs.DRAWN).where("not selected").select("doc_id").distinct()
-    return docs.join(left_out, "doc_id", "left_anti").select(*docs.columns)
+    """Documents drawn to the target shares of source, language and topic, rare ones more than once where needed."""
+    drawn = source_mixing.mix(docs, jobs.MIXTURE, jobs.DRAWN, whole=True)
+    return drawn.select(F.explode(F.expr("array_repeat(row, cast(copies as int))")).alias("row")).select("row.*")
 
 
 def token_shards(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

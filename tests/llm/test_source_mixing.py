@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from campaignlake.llm import source_mixing
+from campaignlake.llm import jobs, source_mixing
 
 
 def test_rake_meets_all_targets():
@@ -34,6 +34,25 @@ def test_drawn_tokens_have_the_target_shares(spark):
         assert found == pytest.approx(shares, abs=0.03)
 
 
+def test_rare_sources_reach_their_shares_beside_a_large_one(spark):
+    source = F.when(F.col("id") % 100 < 36, "large").when(F.col("id") % 100 == 99, "rare").otherwise(F.concat(F.lit("s"), F.col("id") % 9))
+    docs = spark.range(40_000).select(
+        F.col("id").alias("doc_id"), F.lit("one two three").alias("text"), source.alias("source"), F.lit("en").alias("lang")
+    )
+    exponents = {"source": jobs.MIXTURE["source"]}
+    found = source_mixing.mix(docs, exponents, jobs.DRAWN).groupBy("source").agg(
+        F.sum("n_tokens").alias("n"), F.sum(F.col("n_tokens") * F.col("copies")).alias("drawn"), F.max("weight").alias("weight")
+    ).collect()
+    raised = {r.source: r.n ** exponents["source"] for r in found}
+    total, drawn = sum(r.n for r in found), sum(r.drawn for r in found)
+    assert drawn == pytest.approx(jobs.DRAWN * total, rel=0.02)
+    for r in found:
+        share = raised[r.source] / sum(raised.values())
+        assert r.weight == pytest.approx(share * total / r.n)
+        assert r.drawn / drawn == pytest.approx(share, rel=0.06)
+    assert max(r.weight for r in found) > 1 / jobs.DRAWN
+
+
 def test_missing_categories_repeated_rows_and_empty_tables(spark, documents):
     rows = [(1, "a b c"), (1, "a b c"), (2, None), (3, ""), (None, "d e")]
     docs = documents(rows).withColumn("source", F.when(F.col("doc_id") == 1, "s")).withColumn("lang", F.lit(None).cast("string"))
