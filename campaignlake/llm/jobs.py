@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import decontaminate, language_id, neighbour_graph, ngram_join, personal_data, repeated_text, secret_scan, source_mixing, token_files, url_filter
+from . import decontaminate, language_id, neighbour_graph, ngram_join, personal_data, phrases, ranked_search, repeated_text, secret_scan, source_mixing, token_files, url_filter, word_encoding
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
@@ -100,3 +100,25 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one, found over the neighbour graph of all."""
     vectors = neighbour_graph.usable(read_table(spark, root, "embeddings"))
     return neighbour_graph.build_graph(vectors, k=10).search(vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def corpus_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of two and three words that stand out most in each language."""
+    return phrases.find_phrases(read_table(spark, root, "documents"), max_words=3, least=10, top=2000)
+
+
+def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
+    """The fifty documents closest to each benchmark item by their words."""
+    index = ranked_search.build_index(read_table(spark, root, "documents"))
+    return index.search(read_table(spark, root, "benchmark").select("item_id", "text"), k=50)
+
+
+def encoded_documents(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Number and digest of the token ids of every document, and digest of the text decoded from them."""
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
+    encoded = word_encoding.encode_documents(read_table(spark, root, "documents"), tokenizer)
+    ids = F.concat_ws(" ", F.col("ids").cast("array<string>"))
+    return word_encoding.decode_documents(encoded, tokenizer).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
