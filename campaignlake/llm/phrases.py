@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import written
-from .word_blocks import WordRule, answers_by_block, answers_of, text_rows, word_blocks
+from .word_blocks import WordRule, answers_by_block, answers_of, text_rows, word_blocks, word_lists
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -54,7 +54,8 @@ def _frequent_words(questions, least: int):
     for lang in dict.fromkeys(langs):
         rows = [i for i, other in enumerate(langs) if other == lang]
         part = questions.take(rows)
-        encoded = part["words"].combine_chunks().flatten().dictionary_encode()
+        words = word_lists(part["words"])
+        encoded = words.flatten().dictionary_encode()
         at = encoded.indices.to_numpy()
         total = np.zeros(len(encoded.dictionary), np.int64)
         np.add.at(total, at, part["counts"].combine_chunks().flatten().to_numpy())
@@ -64,7 +65,7 @@ def _frequent_words(questions, least: int):
         groups += [
             {"id": int(number[i]), "n": int(total[i]), "word": encoded.dictionary[int(i)].as_py(), "lang": lang} for i in often
         ]
-        ends = np.cumsum([len(w) for w in part["words"]])
+        ends = np.cumsum(words.value_lengths().to_numpy())
         for row, found in zip(rows, np.split(number[at], ends[:-1])):
             ids[row] = found
     return _answer(questions, ids, groups)

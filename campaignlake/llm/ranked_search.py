@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import new_work_root, written
-from .word_blocks import WordBlocks, WordRule, answers_of, split_words, text_rows, word_blocks
+from .word_blocks import WordBlocks, WordRule, answers_of, split_words, text_rows, word_blocks, word_lists
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -69,7 +69,7 @@ def _places(batches, terms):
     import pyarrow.compute as pc
 
     for batch in batches:
-        words = batch.column("words")
+        words = word_lists(batch.column("words"))
         at = pc.index_in(words.flatten(), terms)
         found = np.flatnonzero(at.is_valid().to_numpy(zero_copy_only=False))
         offsets = words.offsets.to_numpy() - words.offsets[0].as_py()

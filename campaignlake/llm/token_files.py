@@ -22,11 +22,9 @@ data       bytes                   the ranks, low byte first
 
 from __future__ import annotations
 
-import os
 import sys
 import uuid
 import zlib
-from array import array
 from dataclasses import dataclass
 
 from pyspark import cloudpickle
@@ -34,83 +32,26 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import new_work_root, written
+from .word_encoding import encode_documents
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAGIC = b"TOKSHARD"
 NULL_ID = -(1 << 63)
 SHARD_TOKENS = 8_000_000
-# Words whose ids a task remembers before it starts afresh.
-REMEMBERED_WORDS = 250_000
-# Texts whose new words are encoded together.
-TEXTS_AT_ONCE = 100
 
 
-class WordEncoder:
-    """Encodes texts word by word and remembers the ids of words it has seen.
-
-    Right for tokenizers that treat white space only as a border between words:
-    the ids of a text are then those of its words, one after the other.
-    """
-
-    def __init__(self, tokenizer_json: str, dtype: str):
-        # Spark already has a task per core; threads of the tokenizer would only get in their way.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.kind = {"<u2": "H", "<u4": "I"}[dtype]
-        self.specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        encode = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
-        self.any_case = encode("AZ Qx") == encode("az qx")
-        self.known: dict[str, bytes] = {}
-
-    def _lowered(self, text: str) -> str:
-        """``text`` with ASCII words in lower case, so that more words are known ones, where that can't change its ids.
-
-        In other words a combining mark may join the small letter but not the capital.
-        """
-        if not self.any_case:
-            return text
-        lowered = text.lower() if text.isascii() else " ".join(w.lower() if w.isascii() else w for w in text.split(" "))
-        return text if any(t in lowered for t in self.specials) else lowered
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        words = [self._lowered(t.replace("\n", " ")).split(" ") for t in texts]
-        distinct = set().union(*words)
-        new = [w for w in distinct if w not in self.known]
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self.known, new = {}, list(distinct)
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = array(self.kind, found.ids).tobytes()
-        return [b"".join(map(self.known.__getitem__, w)) for w in words]
-
-
-def _encoded(batches, tokenizer_json: str, end_id: int, dtype: str):
-    import numpy as np
-    import pyarrow as pa
-
-    encoder = WordEncoder(tokenizer_json, dtype)
-    end = np.array([end_id], dtype).tobytes()
-    for batch in batches:
-        for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
-            part = batch.slice(start, TEXTS_AT_ONCE)
-            ids = encoder.encode([t or "" for t in part.column("text").to_pylist()])
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array([i + end for i in ids], pa.binary())], names=["doc_id", "ids"]
-            )
-
-
-def _counted(batches, dtype: str):
+def _counted(batches, end_id: int):
+    """How often each id occurs, with one ``end_id`` per document."""
     import numpy as np
     import pyarrow as pa
 
-    total = np.zeros(0, np.int64)
+    total = np.zeros(end_id + 1, np.int64)
     for batch in batches:
-        for ids in batch.column("ids"):
-            count = np.bincount(np.frombuffer(ids.as_buffer(), dtype), minlength=len(total))
-            count[: len(total)] += total
-            total = count
+        count = np.bincount(batch.column("ids").flatten().to_numpy(), minlength=len(total))
+        count[: len(total)] += total
+        total = count
+        total[end_id] += batch.num_rows
     seen = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["token", "n"])
 
@@ -143,23 +84,41 @@ def unpack(control, data):
     return ranks
 
 
-def _shard_written(batches, folder: str, ids_by_rank, dtype: str):
+def _packed(batches, ids_by_rank, end_id: int):
+    """Each document's ids and ``end_id`` as the control and data bytes of their ranks."""
+    import numpy as np
+    import pyarrow as pa
+
+    rank = np.zeros(int(ids_by_rank.max(initial=end_id)) + 1, np.uint32)
+    rank[ids_by_rank] = np.arange(len(ids_by_rank), dtype=np.uint32)
+    for batch in batches:
+        lists = batch.column("ids")
+        offsets = lists.offsets.to_numpy() - lists.offsets[0].as_py()
+        ranks, end = rank[lists.flatten().to_numpy()], rank[end_id : end_id + 1]
+        parts = [pack(np.append(ranks[a:b], end)) for a, b in zip(offsets[:-1], offsets[1:])]
+        yield pa.RecordBatch.from_arrays(
+            [
+                batch.column("doc_id"), pa.array(np.diff(offsets) + 1, pa.int64()),
+                pa.array([c for c, _ in parts], pa.binary()), pa.array([d for _, d in parts], pa.binary()),
+            ],
+            names=["doc_id", "n_tokens", "control", "data"],
+        )
+
+
+def _shard_written(batches, folder: str, ids_by_rank):
     """Write one task's documents, already in order, as one shard."""
     import numpy as np
     import pyarrow as pa
     from pyarrow.fs import FileSystem
     from pyspark import TaskContext
 
-    rank = np.zeros(int(ids_by_rank.max(initial=0)) + 1, np.uint32)
-    rank[ids_by_rank] = np.arange(len(ids_by_rank), dtype=np.uint32)
     doc_ids, counts, control, data = [], [], bytearray(), bytearray()
     for batch in batches:
-        for doc_id, ids in zip(batch.column("doc_id"), batch.column("ids")):
-            ranks = rank[np.frombuffer(ids.as_buffer(), dtype)]
-            doc_ids.append(doc_id.as_py() if doc_id.is_valid else NULL_ID)
-            counts.append(len(ranks))
-            for part, more in zip((control, data), pack(ranks)):
-                part += more
+        doc_ids += batch.column("doc_id").fill_null(NULL_ID).to_pylist()
+        counts += batch.column("n_tokens").to_pylist()
+        for part, name in ((control, "control"), (data, "data")):
+            for value in batch.column(name):
+                part += value.as_buffer()
     if not doc_ids:
         return
     # A name of its own per attempt: only the files of finished tasks are listed.
@@ -263,35 +222,28 @@ def write_token_files(
     not read. An empty table gives no shards.
     """
     spark = docs.sparkSession
-    with open(tokenizer_file, encoding="utf-8") as f:
-        tokenizer_json = f.read()
-    from tokenizers import Tokenizer
-
-    largest = max(end_id, Tokenizer.from_str(tokenizer_json).get_vocab_size(with_added_tokens=True) - 1)
-    dtype = "<u2" if largest < 1 << 16 else "<u4"
     folder = folder or new_work_root(spark, "tokens")
     from pyarrow.fs import FileSystem
 
     store, path = FileSystem.from_uri(folder)
     store.create_dir(path, recursive=True)
 
-    encoded = written(
-        docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-            lambda it: _encoded(it, tokenizer_json, end_id, dtype), "doc_id long, ids binary"
-        ),
-        "token-ids",
-    )
+    # Read twice, each time from the written tables of the encoded words.
+    encoded = encode_documents(docs, tokenizer_file)
     # One row per id of the vocabulary, so its size is bounded by that of the tokenizer.
     counts = (
-        encoded.select("ids").mapInArrow(lambda it: _counted(it, dtype), "token long, n long").groupBy("token")
+        encoded.select("ids").mapInArrow(lambda it: _counted(it, end_id), "token long, n long").groupBy("token")
         .agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "token").toPandas()
     )
     ids_by_rank = counts["token"].to_numpy("int64")
     parts = int(counts["n"].sum()) // shard_tokens + 1
-    ordered = encoded.withColumn("tie", F.xxhash64("ids")).repartitionByRange(parts, "doc_id", "tie")
+    packed = encoded.mapInArrow(
+        lambda it: _packed(it, ids_by_rank, end_id), "doc_id long, n_tokens long, control binary, data binary"
+    )
+    ordered = packed.withColumn("tie", F.xxhash64("control", "data")).repartitionByRange(parts, "doc_id", "tie")
     shards = written(
-        ordered.sortWithinPartitions("doc_id", "tie").mapInArrow(
-            lambda it: _shard_written(it, folder, ids_by_rank, dtype), "part long, file string, n_docs long, n_tokens long"
+        ordered.sortWithinPartitions("doc_id", "tie").drop("tie").mapInArrow(
+            lambda it: _shard_written(it, folder, ids_by_rank), "part long, file string, n_docs long, n_tokens long"
         ),
         "token-shards",
     )

@@ -32,13 +32,13 @@ PART_BYTES = 8 << 20
 
 SCHEMA = (
     "block long, key string, doc_ids array<long>, ends array<long>, numbers binary, breaks binary, "
-    "bucket int, first long, words array<string>, counts array<long>"
+    "bucket int, first long, words string, counts array<long>"
 )
 
 
 @dataclass(frozen=True)
 class WordRule:
-    """How texts fall into words: at the ASCII characters ``between``.
+    """How texts fall into words: at the ASCII characters ``between``, line ends among them.
 
     Those of ``breaks`` (among them) also end a piece of text. With ``lower``,
     A-Z become a-z. Characters beyond ASCII always belong to words.
@@ -98,6 +98,7 @@ def _block_rows(texts, doc_ids, key, rule: WordRule, buckets: int):
     import numpy as np
     import pandas as pd
     import pyarrow as pa
+    import pyarrow.compute as pc
 
     chunks, ends, breaks, done = [], [], [], 0
     for chunk in texts.chunks:
@@ -112,9 +113,10 @@ def _block_rows(texts, doc_ids, key, rule: WordRule, buckets: int):
     encoded = pa.chunked_array(chunks, pa.string()).dictionary_encode()
     numbers = np.concatenate([c.indices.to_numpy(zero_copy_only=False) for c in encoded.chunks] or [np.zeros(0, np.int32)])
     words = encoded.chunks[-1].dictionary if encoded.num_chunks else pa.array([], pa.string())
-    # Words are numbered bucket by bucket, so that answers put in this order fit the numbers.
+    # Words are numbered bucket by bucket, so that answers put in this order fit the numbers. Sorted words take less room.
     bucket = (pd.util.hash_array(words.to_numpy(zero_copy_only=False), categorize=False) % np.uint64(buckets)).astype(np.int32)
-    order = np.argsort(bucket, kind="stable")
+    order = pc.sort_indices(words).to_numpy()
+    order = order[np.argsort(bucket[order], kind="stable")]
     number = np.empty(len(order), np.uint32)
     number[order] = np.arange(len(order), dtype=np.uint32)
     numbers = number[numbers]
@@ -130,7 +132,7 @@ def _block_rows(texts, doc_ids, key, rule: WordRule, buckets: int):
     for start, end in zip(edges[:-1], edges[1:]):
         yield {
             "block": block, "key": key, "bucket": int(bucket[order[start]]), "first": int(start),
-            "words": words.slice(start, end - start), "counts": counts[start:end],
+            "words": "\n".join(words.slice(start, end - start).to_pylist()), "counts": counts[start:end],
         }
 
 
@@ -139,7 +141,7 @@ def _as_batch(row: dict):
 
     types = {
         "block": pa.int64(), "key": pa.string(), "doc_ids": pa.list_(pa.int64()), "ends": pa.list_(pa.int64()),
-        "numbers": pa.binary(), "breaks": pa.binary(), "bucket": pa.int32(), "first": pa.int64(), "words": pa.list_(pa.string()),
+        "numbers": pa.binary(), "breaks": pa.binary(), "bucket": pa.int32(), "first": pa.int64(), "words": pa.string(),
         "counts": pa.list_(pa.int64()),
     }
     columns = []
@@ -181,7 +183,7 @@ def _blocks(batches, rule: WordRule, buckets: int):
 class WordBlocks:
     """The blocks of a corpus, as a written table: per block one row for its
     texts (doc_ids, ends, numbers, breaks) and one per bucket of its words
-    (bucket, number of its first word, words, counts). ``key`` is equal for all texts of a block."""
+    (bucket, number of its first word, words one a line, counts). ``key`` is equal for all texts of a block."""
 
     table: DataFrame
 
@@ -210,6 +212,14 @@ def word_blocks(docs: DataFrame, rule: WordRule, key: str | None = None) -> Word
     return WordBlocks(spark.read.schema(SCHEMA).parquet(path))
 
 
+def word_lists(words):
+    """The words of each row of the column ``words``, as an Arrow list array."""
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    return pc.split_pattern(words.combine_chunks() if isinstance(words, pa.ChunkedArray) else words, "\n")
+
+
 def answers_by_block(questions: DataFrame, answer: Callable, schema: str) -> str:
     """Put together the rows of each bucket, answer them, and sort the answers by block.
 

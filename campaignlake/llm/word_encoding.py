@@ -14,7 +14,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from .word_blocks import WordRule, answers_by_block, answers_of, text_rows, word_blocks
+from .word_blocks import WordRule, answers_by_block, answers_of, text_rows, word_blocks, word_lists
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -40,44 +40,39 @@ def _read(tokenizer_file: str) -> str:
         return f.read()
 
 
-def _word_ids(questions, tokenizer_json: str):
-    """Encode the words of one bucket, each distinct one once."""
+def _word_ids(questions, tokenizer_json: str, dtype: str):
+    """Encode the words of one bucket, each distinct one once. The largest number of ``dtype`` ends a word."""
     import numpy as np
     import pyarrow as pa
 
     tokenizer = _loaded(tokenizer_json)
-    words = questions["words"].combine_chunks()
+    words = word_lists(questions["words"])
     encoded = words.flatten().dictionary_encode()
-    distinct, ids, sizes = encoded.dictionary, [], []
+    distinct, ids, sizes, end = encoded.dictionary, [], [], [np.iinfo(dtype).max]
     for start in range(0, len(distinct), CALL_WORDS):
         part = distinct.slice(start, CALL_WORDS).to_pylist()
         for found in tokenizer.encode_batch_fast(part, add_special_tokens=False):
-            ids.append(np.array(found.ids, "<u4"))
+            ids.append(np.array(found.ids + end, dtype))
             sizes.append(len(ids[-1]))
     ends = np.append(0, np.cumsum(sizes, dtype=np.int64)).astype(np.int32)
     per_word = pa.ListArray.from_arrays(ends, np.concatenate(ids)).take(encoded.indices)
     at = words.offsets.to_numpy() - words.offsets[0].as_py()
-    rows = [per_word.slice(a, b - a) for a, b in zip(at[:-1], at[1:])]
-    return pa.table(
-        {
-            "block": questions["block"], "bucket": questions["bucket"],
-            "sizes": pa.array([r.value_lengths().to_numpy().astype("<u4").tobytes() for r in rows], pa.binary()),
-            "ids": pa.array([r.flatten().to_numpy().tobytes() for r in rows], pa.binary()),
-        }
-    )
+    rows = [per_word.slice(a, b - a).flatten().to_numpy().tobytes() for a, b in zip(at[:-1], at[1:])]
+    return pa.table({"block": questions["block"], "bucket": questions["bucket"], "ids": pa.array(rows, pa.binary())})
 
 
-def _joined(batches, answers: str):
+def _joined(batches, answers: str, dtype: str):
     """Join the ids of the words back to their positions in the texts."""
     import numpy as np
     import pyarrow as pa
 
     for row in text_rows(batches):
         found = answers_of(answers, row["block"])
-        sizes, ids = (
-            np.frombuffer(b"".join(found[c].to_pylist()) if found else b"", "<u4").astype(np.int32) for c in ("sizes", "ids")
-        )
-        per_word = pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes, dtype=np.int64)).astype(np.int32), ids)
+        ids = np.frombuffer(b"".join(found["ids"].to_pylist()) if found else b"", dtype)
+        last_of_word = ids == np.iinfo(dtype).max
+        borders = np.flatnonzero(last_of_word)
+        offsets = np.append(0, borders - np.arange(len(borders))).astype(np.int32)
+        per_word = pa.ListArray.from_arrays(offsets, ids[~last_of_word].astype(np.int32))
         ends, first = row["ends"], 0
         while first < len(ends):
             # Some hundred thousand words at a time, whole texts only.
@@ -105,10 +100,12 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     encode = lambda text: _loaded(tokenizer_json).encode(text, add_special_tokens=False).ids
     if encode(" one\ttwo\r\n ") != encode("one") + encode("two"):
         raise ValueError(f"{tokenizer_file} doesn't encode word by word")
+    known = _loaded(tokenizer_json).get_vocab(with_added_tokens=True).values()
+    dtype = "<u2" if max(known) < (1 << 16) - 1 else "<u4"
     blocks = word_blocks(docs, WORDS)
     questions = blocks.words.select("block", "bucket", "words")
-    answers = answers_by_block(questions, lambda table: _word_ids(table, tokenizer_json), "sizes binary, ids binary")
-    return blocks.texts.mapInArrow(lambda it: _joined(it, answers), "doc_id long, ids array<int>")
+    answers = answers_by_block(questions, lambda table: _word_ids(table, tokenizer_json, dtype), "ids binary")
+    return blocks.texts.mapInArrow(lambda it: _joined(it, answers, dtype), "doc_id long, ids array<int>")
 
 
 def _with_text(batches, pieces, known):

@@ -30,15 +30,6 @@ def test_packing_round_trip(documents):
     assert token_files.unpack(control, data).tolist() == expected
 
 
-def test_words_encode_like_whole_texts():
-    tokenizer = Tokenizer.from_file(FILE)
-    with open(FILE, encoding="utf-8") as f:
-        encoder = token_files.WordEncoder(f.read(), "<u2")
-    texts = [t or "" for t in [*ODD_TEXTS, "X <|ENDOFTEXT|> THE End.", "J\u030c H\u0331 T\u0308 THE"]]
-    for text, ids in zip(texts, encoder.encode(texts)):
-        assert np.frombuffer(ids, "<u2").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
-
-
 @pytest.mark.parametrize("shard_tokens", [40, 1_000_000])
 def test_shards_hold_every_document_in_order(spark, documents, shard_tokens):
     tokenizer = Tokenizer.from_file(FILE)

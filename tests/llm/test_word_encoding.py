@@ -16,6 +16,8 @@ FILE = os.path.join(FOLDER, "word_bpe_49k.json")
 ODD = [
     None, "", "\n\n  \t", " a  B\tc\x0b d e x<|endoftext|>y  z", "<|ENDOFTEXT|> <|startoftext|>", "don't!! we'LL 123 4½ ²",
     "J̌ H̱ T̈ é ́ x", "İSTANBUL ΑΣ ß ﬁ", "a\x1cb \x85 c d e", "日本語 😀👩‍👩‍👧", "word " * 40_000, "x" * 30_000,
+    "Thin  the\tthin it's we'LL", "é ́x İIΣ Σ", "X <|ENDOFTEXT|> THE End.", "x <|endoftext|>y <|startoftext|>", "1 22 333.4,5",
+    "J\u030c H\u0331 T\u0308 THE",
 ]
 
 
