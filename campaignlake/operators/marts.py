@@ -30,6 +30,7 @@ def agg_indiv_contr_by_cand(
     linkage: DataFrame,
     stg_indiv: DataFrame,
     join_on_cycle: bool = True,
+    by: tuple[str, ...] = (),
 ) -> DataFrame:
     """Individual contributions credited to each candidate through linked
     committees, by name, party, office state, office and district.
@@ -37,7 +38,7 @@ def agg_indiv_contr_by_cand(
     Every match counts: a committee's receipts are credited once per link row
     and per repeated candidate row. With ``join_on_cycle=False`` the joins
     ignore the cycle, which credits a candidate present in k cycles and linked
-    in m cycle rows k times m times.
+    in m cycle rows k times m times. ``by`` splits the totals further, for example by ``year``.
     """
     cycle = ["year"] if join_on_cycle else []
     candidates = stg_cand.where(
@@ -56,16 +57,16 @@ def agg_indiv_contr_by_cand(
         F.sum("transaction_amt").alias("committee_total")
     )
     matched = candidates.join(links, ["cand_id", *cycle]).join(committee_totals, ["cmte_id", *cycle])
-    return matched.groupBy(*MART_GROUP_KEYS).agg(
+    return matched.groupBy(*by, *MART_GROUP_KEYS).agg(
         F.sum("committee_total").cast("decimal(24,2)").alias("total_contributions")
     )
 
 
-def agg_indiv_contr_by_state(stg_indiv: DataFrame) -> DataFrame:
+def agg_indiv_contr_by_state(stg_indiv: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Individual contributions by contributor state, for the 50 states and DC."""
     return (
         stg_indiv.where(F.col("state").isin(list(STATES_51)))
-        .groupBy("state")
+        .groupBy(*by, "state")
         .agg(F.sum("transaction_amt").alias("sum_indiv_contr"))
     )
 
@@ -118,9 +119,9 @@ def agg_oper_exp_by_cand(stg_oppexp: DataFrame, stg_cmte: DataFrame, stg_cand: D
     )
 
 
-def agg_oper_exp_categories(by_comm: DataFrame) -> DataFrame:
+def agg_oper_exp_categories(by_comm: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Total operating expenditure by category description; NULL counts as Other."""
-    return by_comm.groupBy(F.coalesce("category_desc", F.lit("Other")).alias("category")).agg(
+    return by_comm.groupBy(*by, F.coalesce("category_desc", F.lit("Other")).alias("category")).agg(
         F.sum("transaction_amt").alias("transaction_amt")
     )
 

@@ -24,6 +24,16 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.parquet(path)
 
 
+def write_cycles(df: DataFrame, path: str) -> DataFrame:
+    """Fully rebuild a table with one folder per cycle and return it read back."""
+    df.write.mode("overwrite").partitionBy("year").parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    if table.isEmpty():
+        # A cycle without rows keeps the columns readable.
+        df.drop("year").limit(0).write.mode("overwrite").parquet(cycle_path(path, 0))
+    return table
+
+
 def mart_path(warehouse: str, name: str) -> str:
     """Where the daily rebuild writes a mart."""
     return f"{warehouse.rstrip('/')}/marts/{name}"
