@@ -28,6 +28,7 @@ from ..operators.ingest import (
     find_rejects,
     parse_dataset_lines,
 )
+from ..operators.realign import parse_realigned
 from ..schemas import DATASETS, Dataset
 from .store import cycle_path
 
@@ -113,6 +114,27 @@ def reload_cycle(lines: DataFrame, dataset: Dataset | str, warehouse: str, cycle
     return ingest_dataset(lines, dataset, warehouse, cycles=[int(cycle)])
 
 
+def ingest_realigned(lines: DataFrame, dataset: Dataset | str, warehouse: str) -> DataFrame:
+    """Load cleaned ``lines`` after repairing those with a stray separator.
+
+    Replaces the cycles that the lines cover in the raw table and the
+    quarantine, as ``ingest_dataset`` does. The original text of every repaired line is
+    kept under ``<warehouse>/repairs/dataset=<dataset>``. Returns the accepted
+    rows with their provenance and ``repaired``.
+    """
+    dataset = DATASETS[dataset] if isinstance(dataset, str) else dataset
+    parsed = parse_realigned(lines, dataset).withColumn("rejected", F.size("bad_columns") > 0)
+    staging = _staging_path(warehouse, dataset)
+    parsed.write.mode("overwrite").partitionBy("year", "rejected").parquet(staging)
+    staged = lines.sparkSession.read.schema(parsed.schema).parquet(staging)
+    _publish(staged, dataset, warehouse, None)
+    repairs = staged.where("original is not null").select(*PROVENANCE, "year", "original")
+    repairs.write.mode("overwrite").parquet(f"{warehouse.rstrip('/')}/repairs/dataset={dataset.name}")
+    return staged.where("not rejected").select(
+        *PROVENANCE, F.col("original").isNotNull().alias("repaired"), *dataset.columns, "year"
+    )
+
+
 def read_raw_table(spark: SparkSession, warehouse: str, dataset: Dataset | str) -> DataFrame:
     dataset = DATASETS[dataset] if isinstance(dataset, str) else dataset
     return spark.read.schema(dataset.schema).parquet(raw_table_path(warehouse, dataset))
