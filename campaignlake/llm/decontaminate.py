@@ -122,7 +122,7 @@ def _searched(batches, items, window: int, last: bool):
             text = _joined(words)
             found = search.find(text) if words else []
             spans = [*zip(row["starts"], row["ends"]), *(x[:2] for x in found)]
-            names = sorted({*row["items"], *(name for x in found for name in search.items[x[2]])})
+            names = sorted({*row["items"], *(name for x in found for name in search.items[x[2]] if name is not None)})
             if last:
                 digest = hashlib.sha256(",".join(names).encode()).hexdigest()
                 out.append((row["doc_id"], len(words), _hit_words(text, spans), len(names), digest, names))
@@ -145,12 +145,12 @@ def find_contamination(
     as text), ``items_sha256`` (of their comma-joined ids) and ``contaminated``
     (some word is hit, and at least ``percent`` percent of them are).
 
-    A null text has no words. Items without an id are left out; rows that repeat
+    A null text has no words. Items without an id count for ``n_hit`` only; rows that repeat
     an item id count as one item. A benchmark of more than ``pass_bytes`` is
     searched in several passes, each with its own part of the items, so no task
     holds more than that. Other columns are not read.
     """
-    items = benchmark.where("item_id is not null and text is not null").select(
+    items = benchmark.where("text is not null").select(
         F.col("item_id").cast("string").alias("item"), "text"
     )
     found = docs.select(F.col("doc_id").cast("long"), "text").withColumns(

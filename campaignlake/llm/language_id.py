@@ -57,6 +57,7 @@ def _predictions(batches, dictionaries: dict[str, bytes]):
     import pyarrow as pa
     import zstandard
 
+    # Also finds numbers such as ½, so each find is looked at again.
     letter = re.compile(r"[^\W\d_]")
     compressors = []
     for text in dictionaries.values():
@@ -66,7 +67,7 @@ def _predictions(batches, dictionaries: dict[str, bytes]):
     names = list(dictionaries)
 
     def predict(text: str | None) -> tuple[str, float]:
-        if not names or not text or not letter.search(text):
+        if not names or not text or not any(m[0].isalpha() for m in letter.finditer(text)):
             return UNKNOWN, 0.0
         data = text.lower().encode("utf-8", "surrogatepass")
         pieces = [data[i : i + PIECE] for i in range(0, len(data), PIECE)]
@@ -89,11 +90,11 @@ def predict_language(docs: DataFrame, dictionaries: dict[str, bytes], carry: lis
     is null or has no letter is ``und`` with score 0 and not accepted; without
     any dictionary all texts are. ``carry`` may not hold a column of those names.
     """
-    rows = docs.select(*carry, *([] if "text" in carry else ["text"]))
+    rows = docs.select(*(f"`{c}`" for c in carry), *([] if "text" in carry else ["text"]))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
     found = rows.mapInArrow(lambda it: _predictions(it, dictionaries), f"{schema}, lang_pred string, score double")
     accepted = (F.col("lang_pred") != UNKNOWN) & (F.col("score") >= min_margin)
-    return found.select(*carry, "lang_pred", "score", accepted.alias("accepted"))
+    return found.select(*(f"`{c}`" for c in carry), "lang_pred", "score", accepted.alias("accepted"))
 
 
 def held_out(doc_id: Column | str) -> Column:

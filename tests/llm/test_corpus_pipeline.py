@@ -15,7 +15,7 @@ def test_each_stage_removes_only_its_own_documents(spark, documents, sf0001, tmp
     item = " ".join(word() for _ in range(20))
     texts[60] = item + " " + texts[9][:100]
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
-    documents(list(texts.items())).write.parquet(str(tmp_path / "documents.parquet"))
+    documents(list(texts.items())).selectExpr("*", "1.5 as Score", "'x' as lang_pred").write.parquet(str(tmp_path / "documents.parquet"))
     docs = spark.read.parquet(str(tmp_path / "documents.parquet"))
     left = []
     for name, stage in corpus_pipeline.STAGES[:4]:

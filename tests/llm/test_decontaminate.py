@@ -26,7 +26,7 @@ def brute_force(text, items, window):
             for at in range(len(own) - len(part) + 1):
                 if own[at : at + len(part)] == part:
                     hit.update(range(at, at + len(part)))
-                    names.add(str(item))
+                    names.update([] if item is None else [str(item)])
     digest = hashlib.sha256(",".join(sorted(names)).encode()).hexdigest()
     return len(own), len(hit), len(names), digest, bool(hit) and 20 * len(hit) >= len(own)
 
@@ -35,7 +35,7 @@ def brute_force(text, items, window):
 def test_hits_equal_brute_force(spark, documents, pass_bytes):
     rng = random.Random(5)
     text = lambda n: " ".join(rng.choice(["ab", "Bé", "c3", "the", "of", "wordy", "xyzzy", "längst"]) for _ in range(n))
-    items = [(i, text(rng.choice([13, 20, 40]))) for i in range(8)] + [(20, "of the"), (21, "Xyzzy!"), (3, text(15)), (22, "--"), (23, None)]
+    items = [(i, text(rng.choice([13, 20, 40]))) for i in range(8)] + [(20, "of the"), (21, "Xyzzy!"), (3, text(15)), (22, "--"), (23, None), (None, "längst ab the")]
     rows = []
     for i in range(60):
         passage = words(rng.choice(items[:8])[1])

@@ -27,13 +27,13 @@ def test_texts_without_letters_long_texts_and_clashing_columns(spark, documents)
     )
     dictionaries = language_id.fit_dictionaries(labelled)
     assert list(dictionaries) == ["xa", "xb"]
-    rows = [(1, None), (2, ""), (3, "123 --"), (4, made("xa", 50_000)), (5, made("xb", 9).upper()), (5, made("xb", 9)), (None, made("xa", 9))]
+    rows = [(1, None), (2, ""), (3, "123 --"), (3, "½ ²"), (4, made("xa", 50_000)), (5, made("xb", 9).upper()), (5, made("xb", 9)), (None, made("xa", 9))]
     docs = documents(rows).withColumn("accepted", F.lit("x"))
     found = language_id.predict_language(docs, dictionaries, carry=["doc_id"]).collect()
     assert [(r.doc_id, r.lang_pred) for r in found] == [
-        (1, "und"), (2, "und"), (3, "und"), (4, "xa"), (5, "xb"), (5, "xb"), (None, "xa")
+        (1, "und"), (2, "und"), (3, "und"), (3, "und"), (4, "xa"), (5, "xb"), (5, "xb"), (None, "xa")
     ]
-    assert [r.accepted for r in found] == [False] * 3 + [True] * 4
+    assert [r.accepted for r in found] == [False] * 4 + [True] * 4
     assert all(0 <= r.score <= 1 for r in found)
 
 
