@@ -20,8 +20,11 @@ from campaignlake.sources.tables import read_table
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents whose language can be told; those without letters or between two languages go."""
-    found = language_id.predict_language(docs, language_id.fit_dictionaries(docs), carry=docs.columns)
-    return found.where("accepted").select(*docs.columns)
+    # Columns named like those of the prediction step aside meanwhile.
+    names = [f"document's {c}" if c.lower() in ("lang_pred", "score", "accepted") else c for c in docs.columns]
+    carried = docs.withColumnsRenamed(dict(zip(docs.columns, names)))
+    found = language_id.predict_language(carried, language_id.fit_dictionaries(docs), carry=names).where("accepted")
+    return found.select(*(F.col(f"`{name}`").alias(c) for name, c in zip(names, docs.columns)))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
