@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import amendments, approx, categories, dashboards, donors, flows, influence, quality, races, reconcile, totals
+from ..operators import amendments, approx, categories, dashboards, donors, flows, influence, quality, races, reconcile, spending_breaks as breaks, totals
 from ..operators.ingest import union_cycles as select_cycles
 from ..schemas import DATASETS, TRANSACTION_TABLES
 from ..session import ensure_checkpoint_dir, new_work_root
@@ -497,3 +497,8 @@ def race_fundraising(spark: SparkSession, root: str) -> DataFrame:
 def categorize_expenditures(spark: SparkSession, root: str) -> DataFrame:
     """Operating expenditures with the likeliest category where none was filed."""
     return categories.categorize_expenditures(read_table(spark, root, "operating_expenditures"))
+
+
+def spending_breaks(spark: SparkSession, root: str) -> DataFrame:
+    """Weeks in which a committee's spending changes level for good."""
+    return breaks.spending_breaks(_counted(spark, root, "operating_expenditures", "cmte_id", "transaction_dt", "transaction_amt"))
