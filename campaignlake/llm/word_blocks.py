@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import sys
 import uuid
+import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -28,7 +29,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Text in one block, and in the part of it that is split at once.
 BLOCK_BYTES = 48 << 20
-PART_BYTES = 8 << 20
+PART_BYTES = 4 << 20
+HASHED_WORDS = 50_000
 
 SCHEMA = (
     "block long, key string, doc_ids array<long>, ends array<long>, numbers binary, breaks binary, "
@@ -96,7 +98,6 @@ def split_words(texts, rule: WordRule):
 def _block_rows(texts, doc_ids, key, rule: WordRule, buckets: int):
     """The rows of one block: one for its texts, one per bucket of its words."""
     import numpy as np
-    import pandas as pd
     import pyarrow as pa
     import pyarrow.compute as pc
 
@@ -114,7 +115,10 @@ def _block_rows(texts, doc_ids, key, rule: WordRule, buckets: int):
     numbers = np.concatenate([c.indices.to_numpy(zero_copy_only=False) for c in encoded.chunks] or [np.zeros(0, np.int32)])
     words = encoded.chunks[-1].dictionary if encoded.num_chunks else pa.array([], pa.string())
     # Words are numbered bucket by bucket, so that answers put in this order fit the numbers. Sorted words take less room.
-    bucket = (pd.util.hash_array(words.to_numpy(zero_copy_only=False), categorize=False) % np.uint64(buckets)).astype(np.int32)
+    bucket = np.empty(len(words), np.int32)
+    for start in range(0, len(words), HASHED_WORDS):
+        part = words.slice(start, HASHED_WORDS).cast(pa.binary()).to_pylist()
+        bucket[start : start + len(part)] = np.fromiter(map(zlib.crc32, part), np.int64, len(part)) % buckets
     order = pc.sort_indices(words).to_numpy()
     order = order[np.argsort(bucket[order], kind="stable")]
     number = np.empty(len(order), np.uint32)
@@ -167,6 +171,8 @@ def _blocks(batches, rule: WordRule, buckets: int):
             part = table.filter(pc.fill_null(same, False))
             for row in _block_rows(part["text"], part["doc_id"], key, rule, buckets):
                 yield _as_batch(row)
+        # Workers live on; what a block took goes back to the machine.
+        pa.default_memory_pool().release_unused()
 
     held, size = [], 0
     for batch in batches:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import sys
+from itertools import chain
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -20,7 +21,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 WORDS = WordRule(between=" \t\n\v\f\r")
 # Words encoded in one call, and words whose ids are joined back to texts at once.
-CALL_WORDS = 50_000
+CALL_WORDS = 10_000
 JOINED_WORDS = 500_000
 
 
@@ -40,20 +41,19 @@ def _read(tokenizer_file: str) -> str:
         return f.read()
 
 
-def _word_ids(questions, tokenizer_json: str, dtype: str):
+def _word_ids(questions, tokenizer, dtype: str):
     """Encode the words of one bucket, each distinct one once. The largest number of ``dtype`` ends a word."""
     import numpy as np
     import pyarrow as pa
 
-    tokenizer = _loaded(tokenizer_json)
     words = word_lists(questions["words"])
     encoded = words.flatten().dictionary_encode()
     distinct, ids, sizes, end = encoded.dictionary, [], [], [np.iinfo(dtype).max]
     for start in range(0, len(distinct), CALL_WORDS):
         part = distinct.slice(start, CALL_WORDS).to_pylist()
-        for found in tokenizer.encode_batch_fast(part, add_special_tokens=False):
-            ids.append(np.array(found.ids + end, dtype))
-            sizes.append(len(ids[-1]))
+        found = [word.ids + end for word in tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+        sizes += map(len, found)
+        ids.append(np.fromiter(chain.from_iterable(found), dtype))
     ends = np.append(0, np.cumsum(sizes, dtype=np.int64)).astype(np.int32)
     per_word = pa.ListArray.from_arrays(ends, np.concatenate(ids)).take(encoded.indices)
     at = words.offsets.to_numpy() - words.offsets[0].as_py()
@@ -61,6 +61,18 @@ def _word_ids(questions, tokenizer_json: str, dtype: str):
     return pa.table({"block": questions["block"], "bucket": questions["bucket"], "ids": pa.array(rows, pa.binary())})
 
 
+def _encoder(tokenizer_json: str, dtype: str):
+    """A function for ``_word_ids`` that loads the tokenizer once per task."""
+    loaded = []
+
+    def encode(questions):
+        if not loaded:
+            loaded.append(_loaded(tokenizer_json))
+        return _word_ids(questions, loaded[0], dtype)
+
+    return encode
+
+
 def _joined(batches, answers: str, dtype: str):
     """Join the ids of the words back to their positions in the texts."""
     import numpy as np
@@ -85,6 +97,8 @@ def _joined(batches, answers: str, dtype: str):
                 [row["doc_ids"].slice(first, last - first), pa.ListArray.from_arrays(offsets, here.flatten())], names=["doc_id", "ids"]
             )
             first = last
+        del found, ids, per_word, here
+        pa.default_memory_pool().release_unused()
 
 
 def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -104,7 +118,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     dtype = "<u2" if max(known) < (1 << 16) - 1 else "<u4"
     blocks = word_blocks(docs, WORDS)
     questions = blocks.words.select("block", "bucket", "words")
-    answers = answers_by_block(questions, lambda table: _word_ids(table, tokenizer_json, dtype), "ids binary")
+    answers = answers_by_block(questions, _encoder(tokenizer_json, dtype), "ids binary")
     return blocks.texts.mapInArrow(lambda it: _joined(it, answers, dtype), "doc_id long, ids array<int>")
 
 
