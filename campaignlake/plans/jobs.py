@@ -12,7 +12,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import amendments, approx, categories, dashboards, donors, flows, influence, quality, races, reconcile, spending_breaks as breaks, totals
+from ..operators import (
+    amendments, approx, categories, dashboards, donors, flows, influence, money_origin,
+    quality, races, reconcile, totals,
+)
+from ..operators import spending_breaks as breaks
 from ..operators.ingest import union_cycles as select_cycles
 from ..schemas import DATASETS, TRANSACTION_TABLES
 from ..session import ensure_checkpoint_dir, new_work_root
@@ -489,6 +493,14 @@ def committee_money_rank(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def trace_committee_money(spark: SparkSession, root: str) -> DataFrame:
+    """The states from which each committee's money first came."""
+    return money_origin.trace_committee_money(
+        _counted(spark, root, "individual_contributions", "year", "cmte_id", "state", "transaction_tp", "transaction_amt"),
+        _counted(spark, root, "committee_transactions", "year", "cmte_id", "other_id", "transaction_tp", "transaction_amt"),
+    )
+
+
 def race_fundraising(spark: SparkSession, root: str) -> DataFrame:
     """Money raised by the candidates of each House and Senate race, compared."""
     return races.race_fundraising(read_table(spark, root, "congressional_campaigns"))
