@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import (
-    amendments, approx, categories, dashboards, donors, flows, influence, money_origin,
+    amendments, approx, categories, dashboards, donors, flows, giving_waves, influence, money_origin,
     quality, races, reconcile, totals,
 )
 from ..operators import spending_breaks as breaks
@@ -22,7 +22,7 @@ from ..schemas import DATASETS, TRANSACTION_TABLES
 from ..session import ensure_checkpoint_dir, new_work_root
 from ..sources import archives, metadata
 from ..sources.tables import read_codebooks, read_table, try_read_table
-from . import build, dictionary_load, ingest, refresh
+from . import build, dictionary_load, ingest, publish, refresh
 from .models import Models
 from .store import write_table
 
@@ -186,6 +186,11 @@ def candidate_support_oppose(spark: SparkSession, root: str) -> DataFrame:
     return dashboards.candidate_support_oppose(Models(spark, root).fct_committee_contributions)
 
 
+def publish_dashboards(spark: SparkSession, root: str) -> DataFrame:
+    """Every card of the dashboards, computed from one build of the marts and published together."""
+    return publish.publish_dashboards(spark, root, new_work_root(spark, "dashboards"))
+
+
 # Ingest ------------------------------------------------------------------
 
 
@@ -501,6 +506,16 @@ def trace_committee_money(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def employer_giving_waves(spark: SparkSession, root: str) -> DataFrame:
+    """Waves in which several employees of one employer give to the same committee."""
+    return giving_waves.employer_giving_waves(
+        _counted(
+            spark, root, "individual_contributions",
+            "year", "cmte_id", "employer", "name", "transaction_tp", "transaction_dt", "transaction_amt",
+        )
+    )
+
+
 def race_fundraising(spark: SparkSession, root: str) -> DataFrame:
     """Money raised by the candidates of each House and Senate race, compared."""
     return races.race_fundraising(read_table(spark, root, "congressional_campaigns"))
