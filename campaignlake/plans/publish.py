@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,7 +55,7 @@ def current_edition(spark: SparkSession, warehouse: str) -> tuple[int, str] | No
     """Number and folder name of the cards that viewers see; None before the first."""
     try:
         editions = spark.read.schema(EDITION).parquet(f"{_served(warehouse)}/editions")
-    except Exception as error:
+    except AnalysisException as error:
         if "PATH_NOT_FOUND" in str(error):
             return None
         raise
