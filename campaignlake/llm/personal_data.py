@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 CONTEXT_CHARS = 40
 MIN_SCORE = 0.5
+# Matches whose places are found together.
+BLOCK = 256
 _LOCAL = "[A-Za-z0-9._%+-]"
 
 
@@ -62,9 +64,13 @@ MORE_KINDS = (
 
 
 def _positioned(kind: Kind, matches: Column) -> Column:
-    """(kind, start, end, match, near) of every match: the text between matches gives the offsets."""
+    """(start, end, match, near) of every match: the text between matches gives the offsets.
+
+    Appending copies a list, so matches are placed in blocks, and the blocks one after another.
+    """
     gaps = F.split("text", kind.pattern, -1)
     steps = F.arrays_zip(gaps.alias("gap"), matches.alias("match"), F.slice(gaps, 2, F.size(gaps)).alias("next"))
+    steps = F.slice(steps, 1, F.size(matches))
     empty = F.expr("named_struct('at', 0L, 'spans', cast(array() as array<struct<start:bigint,end:bigint,match:string,near:string>>))")
 
     def add(done: Column, step: Column) -> Column:
@@ -74,7 +80,25 @@ def _positioned(kind: Kind, matches: Column) -> Column:
         span = F.struct(start.alias("start"), end.alias("end"), step["match"].alias("match"), near.alias("near"))
         return F.struct(end.alias("at"), F.array_append(done["spans"], span).alias("spans"))
 
-    return F.aggregate(F.slice(steps, 1, F.size(matches)), empty, add, lambda done: done["spans"])
+    def moved(block: Column, by: Column) -> Column:
+        return F.transform(
+            block["spans"],
+            lambda s: F.struct((s["start"] + by).alias("start"), (s["end"] + by).alias("end"), s["match"].alias("match"), s["near"].alias("near")),
+        )
+
+    def place(blocks: Column) -> Column:
+        starts = F.aggregate(
+            blocks, F.array(F.lit(0).cast("long")), lambda done, block: F.array_append(done, F.element_at(done, -1) + block["at"])
+        )
+        return F.flatten(F.zip_with(blocks, F.slice(starts, 1, F.size(blocks)), moved))
+
+    def blocks_of(steps: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(steps), F.lit(1)), F.lit(BLOCK))
+        return F.transform(firsts, lambda first: F.aggregate(F.slice(steps, first, BLOCK), empty, add))
+
+    # A one-element list gives the steps and the blocks a name, so that each is computed once.
+    named = F.transform(F.array(steps), blocks_of)
+    return F.element_at(F.transform(named, place), 1)
 
 
 def find_personal_data(docs: DataFrame, kinds=BASE_KINDS + MORE_KINDS, min_score: float = MIN_SCORE) -> DataFrame:
