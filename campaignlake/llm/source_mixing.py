@@ -1,204 +1,151 @@
 """Mixing documents to target shares of source, language and topic.
 
 The tokens of the corpus are summed per combination of the three. Iterative
-proportional fitting scales these sums to each set of target shares in turn
-until all hold at once. The ratio of fitted to present tokens is the weight of a
-combination. Documents are drawn in proportion to it, those of rare categories
-more than once where the targets need more of them than there is.
+proportional fitting scales these sums to the target shares of one column after
+the other until all hold at once, with grouped sums and joins, so every category
+has a target of its own however many there are. The ratio of fitted to present
+tokens is the weight of a combination. Documents are drawn in proportion to it,
+those of rare categories more than once where the targets need more of them than
+there is.
 """
 
 from __future__ import annotations
 
 import sys
-from dataclasses import dataclass
 
 from pyspark import cloudpickle
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, FloatType, StructType
 
 from ..session import written
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TOPICS = 8
-TOPIC_SAMPLE = 2000
 BUCKETS = 1024
-OTHER = "(other)"
-# Categories of one column with a target of their own; smaller ones share one.
-NAMED = 1000
+# Numbers that sum up a text's use of words.
+FEATURES = 32
+# Fitting ends when a round moves less than this share of all tokens.
+TOLERANCE = 1e-3
+ROUNDS = 100
 
 
-def _word_shares(text: str | None):
-    """How often words of each hash bucket occur in the whole text, as a vector of length 1."""
-    import numpy as np
-    from xxhash import xxh32_intdigest
-
-    words = (text or "").encode("utf-8", "surrogatepass").lower().split()
-    counts = np.bincount(np.fromiter(map(xxh32_intdigest, words), np.int64, len(words)) % BUCKETS, minlength=BUCKETS)
-    shares = np.sqrt(counts)
-    return shares / max(1.0, float(np.linalg.norm(shares))), len(words)
-
-
-def fit_topics(docs: DataFrame, topics: int = TOPICS, sample: int = TOPIC_SAMPLE):
-    """Centres of word use (topics x BUCKETS), by k-means on about ``sample`` documents chosen by a hash of their id."""
-    import numpy as np
-
-    total = docs.count()
-    per_million = min(1_000_000, sample * 1_000_000 // max(total, 1) + 1)
-    chosen = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < per_million).select("text")
-    # A hash is no exact count: the limit only guards the bound of the sample.
-    vectors = [_word_shares(r.text)[0] for r in chosen.limit(2 * sample + 100).toLocalIterator()]
-    points = np.array(vectors).reshape(-1, BUCKETS)
-    centres = np.zeros((topics, BUCKETS))
-    centres[: min(topics, len(points))] = points[:topics]
-    for _ in range(20):
-        nearest = (points @ centres.T).argmax(axis=1) if len(points) else np.zeros(0, int)
-        for i in np.unique(nearest):
-            centre = points[nearest == i].mean(axis=0)
-            centres[i] = centre / max(np.linalg.norm(centre), 1e-12)
-    return centres
-
-
-def _with_topics(batches, centres):
+def _with_profiles(batches):
+    """Replace each whole text by the number of its words and a short vector of how it uses them."""
     import numpy as np
     import pyarrow as pa
+    from xxhash import xxh32_intdigest
 
+    signs = np.random.default_rng(0).choice([-1.0, 1.0], (BUCKETS, FEATURES)) / np.sqrt(FEATURES)
     for batch in batches:
-        topics, tokens = [], []
-        for text in batch.column("text"):
-            shares, n = _word_shares(text.as_py())
-            topics.append(f"topic{int(np.argmax(centres @ shares))}" if n else None)
-            tokens.append(n)
+        profiles, tokens = np.zeros((batch.num_rows, FEATURES), np.float32), []
+        for i, text in enumerate(batch.column("text")):
+            words = (text.as_py() or "").encode("utf-8", "surrogatepass").lower().split()
+            hashes = np.fromiter(map(xxh32_intdigest, words), np.int64, len(words))
+            shares = np.bincount(hashes % BUCKETS, minlength=BUCKETS) / max(1, len(words))
+            profiles[i] = np.sqrt(shares) @ signs
+            tokens.append(len(words))
+        ends = pa.array(np.arange(0, profiles.size + 1, FEATURES), pa.int32())
         keep = [n for n in batch.schema.names if n != "text"]
         yield pa.RecordBatch.from_arrays(
-            [*(batch.column(n) for n in keep), pa.array(topics, pa.string()), pa.array(tokens, pa.int64())],
-            names=[*keep, "topic", "n_tokens"],
+            [*(batch.column(n) for n in keep), pa.array(tokens, pa.int64()), pa.ListArray.from_arrays(ends, profiles.ravel())],
+            names=[*keep, "n_tokens", "profile"],
         )
 
 
-def describe(docs: DataFrame, centres, whole: bool = False) -> DataFrame:
-    """(doc_id, draw, source, lang, topic, n_tokens) of every document.
+def describe(docs: DataFrame, whole: bool = False) -> DataFrame:
+    """(doc_id, draw, source, lang, n_tokens, topic) of every document, written to the work folder.
 
     ``draw`` is a number from 0 to 1 fixed by id and text, so a repeated run
-    draws the same documents. Tokens are counted as words. With ``whole``, a
-    column ``row`` holds all columns of the document as they are.
+    draws the same documents. Tokens are counted as words. Topics are groups of
+    documents that use words alike, by k-means over all documents; texts without
+    words have none. With ``whole``, a column ``row`` holds all columns of the
+    document as they are.
     """
     draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 52)) / float(1 << 52)
     row = [F.struct(*docs.columns).alias("row")] if whole else []
     rows = docs.select(F.col("doc_id").cast("long"), draw.alias("draw"), "source", "lang", *row, "text")
-    schema = StructType(rows.drop("text").schema.fields).add("topic", "string").add("n_tokens", "long")
-    return rows.mapInArrow(lambda it: _with_topics(it, centres), schema)
+    schema = StructType(rows.drop("text").schema.fields).add("n_tokens", "long").add("profile", ArrayType(FloatType()))
+    profiled = written(rows.mapInArrow(_with_profiles, schema), "profiles")
+    vectors = profiled.withColumn("features", array_to_vector("profile")).drop("profile")
+    with_words = vectors.where("n_tokens > 0").select("features")
+    if with_words.isEmpty():
+        return vectors.drop("features").withColumn("topic", F.lit(None).cast("string"))
+    # The row-wise solver also takes fewer different texts than topics.
+    found = KMeans(k=TOPICS, seed=1, solver="row").fit(with_words).transform(vectors)
+    topic = F.when(F.col("n_tokens") > 0, F.concat(F.lit("topic"), F.col("prediction")))
+    return found.withColumn("topic", topic).drop("features", "prediction")
 
 
-def flattened_shares(described: DataFrame, column: str, exponent: float, named: int = NAMED) -> dict[str, float]:
-    """Target shares that lift rare categories: the present shares to the power ``exponent``, scaled to 1.
+def combinations(described: DataFrame, columns: list[str]) -> DataFrame:
+    """Tokens of every combination of categories that occurs: the columns and n_tokens."""
+    return written(described.groupBy(*columns).agg(F.sum("n_tokens").alias("n_tokens")), "combinations")
 
-    The ``named`` largest categories get their own; all others share one.
-    """
-    sums = described.where(F.col(column).isNotNull()).groupBy(column).agg(F.sum("n_tokens").alias("n")).where("n > 0")
-    rows = sums.orderBy(F.desc("n"), column).limit(named).collect()
-    rest = described.agg(F.sum("n_tokens")).first()[0] or 0
-    present = {r[column]: float(r.n) for r in rows}
-    rest -= sum(present.values())
-    if rest > 0:
-        present[OTHER] = float(rest)
-    raised = {k: v**exponent for k, v in present.items()}
-    return {k: v / sum(raised.values()) for k, v in raised.items()}
-
-
-def rake(tokens, targets: list, drawn: float = 0.0, tolerance: float = 1e-9, rounds: int = 1000):
-    """Scale the array ``tokens`` (one axis per column) until its sums along each axis have the target shares.
-
-    Returns shares of the whole. Categories without tokens can't get any; their
-    share goes to the others. With ``drawn``, the share of all tokens to be
-    drawn, no combination gets more than it has: what is cut off goes to others
-    of the same categories, and targets that need more than there is are met as
-    far as they can be.
+
+def flattened_shares(cells: DataFrame, column: str, exponent: float) -> DataFrame:
+    """Targets that lift rare categories, (category, share): the present tokens to the power ``exponent``.
+
+    Missing categories (null) are one category. Shares needn't add up to 1.
     """
-    import numpy as np
+    sums = cells.groupBy(F.col(column).alias("category")).agg(F.sum("n_tokens").alias("n"))
+    return sums.select("category", F.pow("n", F.lit(exponent)).alias("share"))
+
+
+def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = TOLERANCE) -> DataFrame:
+    """Scale the tokens of ``cells`` until those of each column have the target shares; adds ``weight``.
 
-    present = tokens / max(tokens.sum(), 1e-300)
-    fitted = present
-    for _ in range(rounds):
-        worst = 0.0
-        for axis, target in enumerate(targets):
-            sums = fitted.sum(axis=tuple(i for i in range(fitted.ndim) if i != axis))
-            wanted = np.where(sums > 0, target, 0.0)
-            wanted = wanted / max(wanted.sum(), 1e-300)
-            factor = np.divide(wanted, sums, out=np.ones_like(sums), where=sums > 0)
-            worst = max(worst, float(np.abs(factor - 1).max(initial=0)))
-            fitted = fitted * factor.reshape([-1 if i == axis else 1 for i in range(fitted.ndim)])
-        if drawn:
-            fitted = np.minimum(fitted, present / drawn)
-        if worst < tolerance:
+    ``cells`` has one row per combination, ``targets`` names (category, share) per
+    column. Only the ratios of shares count. Categories without tokens can't get
+    any; their share goes to the others of the column. Categories without a target
+    get none. Where targets contradict each other, those of the last column hold.
+    ``weight`` is the fitted share of a combination over its present one; without
+    tokens it is 1.
+    """
+    fitted = cells.withColumn("fitted", F.col("n_tokens").cast("double"))
+    for column, shares in targets.items():
+        own = shares.select(F.col("category").alias("_category"), F.col("share").cast("double").alias(f"_{column}"))
+        fitted = fitted.join(own, fitted[column].eqNullSafe(own["_category"]), "left").drop("_category").fillna(0.0, [f"_{column}"])
+    fitted = written(fitted, "raked")
+    present = fitted.agg(F.sum("n_tokens")).first()[0]
+    if not present:
+        return cells.withColumn("weight", F.lit(1.0))
+    for _ in range(ROUNDS):
+        fitted = fitted.withColumn("_before", F.col("fitted"))
+        for column in targets:
+            factor = F.when(F.sum("fitted") > 0, F.max(f"_{column}") / F.sum("fitted")).otherwise(0.0)
+            factors = fitted.groupBy(F.col(column).alias("_category")).agg(factor.alias("_factor"))
+            scaled = fitted.join(factors, fitted[column].eqNullSafe(factors["_category"]))
+            fitted = written(scaled.withColumn("fitted", F.col("fitted") * F.col("_factor")).drop("_category", "_factor"), "raked")
+        # The first round starts from tokens, later ones from shares; only their proportions matter.
+        total, before = fitted.agg(F.sum("fitted"), F.sum("_before")).first()
+        if not total:
+            raise ValueError("no combination has a target in every column")
+        moved = fitted.agg(F.sum(F.abs(F.col("fitted") / total - F.col("_before") / before))).first()[0]
+        if moved < tolerance:
             break
-    return fitted
+    weight = F.when(F.col("n_tokens") > 0, F.col("fitted") / total * present / F.col("n_tokens")).otherwise(1.0)
+    return fitted.select(*cells.columns, weight.alias("weight"))
 
 
-def rake_with_few_copies(tokens, targets: list, drawn: float):
-    """As ``rake``, with documents drawn twice, four times and so on only where the targets can't be met otherwise."""
-    import numpy as np
+def sample(described: DataFrame, weights: DataFrame, columns: list[str], drawn: float) -> DataFrame:
+    """Add weight, probability, ``copies`` and ``selected`` to the described documents.
 
-    sums = lambda x: np.concatenate([x.sum(axis=tuple({*range(x.ndim)} - {i})) for i in range(x.ndim)])
-    free = rake(tokens, targets)
-    most = float((free[tokens > 0] / tokens[tokens > 0]).max(initial=0)) * tokens.sum() * drawn
-    copies = 1
-    while copies < most:
-        fitted = rake(tokens, targets, drawn / copies)
-        if np.allclose(sums(fitted), sums(free), rtol=1e-3, atol=0):
-            return fitted
-        copies *= 2
-    return free
-
-
-@dataclass
-class Mixture:
-    """Weights per combination of categories: (source_key, lang_key, topic_key, weight, expected), the last being the mean number of copies."""
-
-    targets: dict[str, dict[str, float]]
-    weights: DataFrame
-
-    def _key(self, column: str):
-        named = F.array(*(F.lit(c) for c in self.targets[column] if c != OTHER)).cast("array<string>")
-        return F.when(F.array_contains(named, F.col(column)), F.col(column)).otherwise(OTHER)
-
-    def sample(self, described: DataFrame) -> DataFrame:
-        """Add weight, probability, ``copies`` and ``selected`` to the described documents."""
-        keyed = described.withColumns({f"{c}_key": self._key(c) for c in self.targets})
-        found = keyed.join(F.broadcast(self.weights), [f"{c}_key" for c in self.targets], "left")
-        sure = F.floor("expected")
-        copies = sure + (F.col("draw") < F.col("expected") - sure).cast("long")
-        probability = F.least("expected", F.lit(1.0)).alias("probability")
-        return found.select(*described.columns, "weight", probability, copies.alias("copies"), (copies > 0).alias("selected"))
-
-
-def fit_mixture(described: DataFrame, targets: dict[str, dict[str, float]], drawn: float) -> Mixture:
-    """Fit ``targets`` (column to target share per category) to the tokens of all documents,
-    of which about the share ``drawn`` is to be drawn.
-
-    Categories without a target are pooled, so the table of combinations is no
-    larger than the product of the targets' sizes; only combinations that occur
-    are stored. Texts without words have no tokens, get weight 1 and stay.
+    About the share ``drawn`` of all tokens is drawn. A document whose weight asks
+    for more than one copy gets them. Texts without words stay, once.
     """
-    import numpy as np
-
-    mixture = Mixture(targets, described)
-    keys = [f"{c}_key" for c in targets]
-    cells = described.withColumns({f"{c}_key": mixture._key(c) for c in targets}).groupBy(*keys).agg(F.sum("n_tokens").alias("n")).collect()
-    names = [[*{OTHER: 0, **shares}] for shares in targets.values()]
-    tokens = np.zeros([len(n) for n in names])
-    at = [tuple(n.index(cell[k]) for n, k in zip(names, keys)) for cell in cells]
-    for place, cell in zip(at, cells):
-        tokens[place] = cell.n
-    wanted = [np.array([shares.get(n, 0.0) for n in own]) for own, shares in zip(names, targets.values())]
-    fitted = rake_with_few_copies(tokens, wanted, drawn)
-    total = max(tokens.sum(), 1.0)
-    weights = [float(fitted[p] * total / tokens[p]) if tokens[p] else 1.0 for p in at]
-    rows = [(*(cell[k] for k in keys), w, w * drawn if tokens[p] else 1.0) for cell, w, p in zip(cells, weights, at)]
-    schema = ", ".join(f"{k} string" for k in keys) + ", weight double, expected double"
-    mixture.weights = described.sparkSession.createDataFrame(rows, schema)
-    return mixture
+    # The table of weights is read from files, so it is broadcast only if they are small.
+    keys = weights.select(*(F.col(c).alias(f"_{c}") for c in columns), "weight")
+    same = [described[c].eqNullSafe(keys[f"_{c}"]) for c in columns]
+    found = described.join(keys, same, "left")
+    expected = F.when(F.col("n_tokens") > 0, F.col("weight") * drawn).otherwise(1.0)
+    copies = F.floor(expected) + (F.col("draw") < expected - F.floor(expected)).cast("long")
+    return found.select(
+        *described.columns, F.when(F.col("n_tokens") > 0, F.col("weight")).otherwise(1.0).alias("weight"),
+        F.least(expected, F.lit(1.0)).alias("probability"), copies.alias("copies"), (copies > 0).alias("selected"),
+    )
 
 
 def mix(docs: DataFrame, exponents: dict[str, float], drawn: float, whole: bool = False) -> DataFrame:
@@ -208,10 +155,10 @@ def mix(docs: DataFrame, exponents: dict[str, float], drawn: float, whole: bool
     is, 0: all alike), ``drawn`` the tokens to draw as a share of all. Returns one
     row per document: doc_id, source, lang, topic, n_tokens, weight, probability
     (of being drawn at all), ``copies`` (how often it is drawn) and ``selected``;
-    with ``whole`` also ``row``, the document itself. Rows without a category count
-    as others of that column. Rows that repeat id and text share their fate.
+    with ``whole`` also ``row``, the document itself. Rows without a category form
+    one of their own. Rows that repeat id and text share their fate.
     """
-    described = describe(docs, fit_topics(docs), whole)
-    described = written(described, "described")
-    targets = {c: flattened_shares(described, c, e) for c, e in exponents.items()}
-    return fit_mixture(described, targets, drawn).sample(described)
+    described = describe(docs, whole)
+    cells = combinations(described, list(exponents))
+    weights = rake(cells, {c: flattened_shares(cells, c, e) for c, e in exponents.items()})
+    return sample(described, written(weights, "weights"), list(exponents), drawn)
