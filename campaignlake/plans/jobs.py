@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import (
-    amendments, approx, categories, dashboards, donors, flows, giving_waves, influence, money_origin,
+    amendments, approx, blocs, categories, dashboards, donors, flows, giving_waves, influence, money_origin,
     quality, races, reconcile, totals,
 )
 from ..operators import spending_breaks as breaks
@@ -506,6 +506,13 @@ def trace_committee_money(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def committee_blocs(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of committees that back the same candidates."""
+    return blocs.committee_blocs(
+        _counted(spark, root, "committee_contributions", "year", "cmte_id", "cand_id", "transaction_tp", "transaction_amt")
+    )
+
+
 def employer_giving_waves(spark: SparkSession, root: str) -> DataFrame:
     """Waves in which several employees of one employer give to the same committee."""
     return giving_waves.employer_giving_waves(
