@@ -34,8 +34,11 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents of which less than 5% stands in a benchmark item."""
-    found = decontaminate.find_contamination(docs, read_table(spark, root, "benchmark"))
-    return docs.join(found.where("contaminated").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    # The text alone decides, so its hash stands for the document, which may lack an id.
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    found = decontaminate.find_contamination(texts, read_table(spark, root, "benchmark"))
+    dropped = found.where("contaminated").select(F.col("doc_id").alias("dropped")).distinct()
+    return docs.join(dropped, F.xxhash64(docs["text"]) == dropped["dropped"], "left_anti")
 
 
 def mixed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
