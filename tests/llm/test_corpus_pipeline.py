@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -35,3 +37,13 @@ def test_empty_documents(spark, documents, tmp_path):
     documents([]).write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([(1, "a b")], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_benchmark_texts_go_even_without_an_id(spark, documents, tmp_path):
+    item = " ".join(f"question{i}" for i in range(20))
+    spark.createDataFrame([("a", item)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = documents([(None, item), (None, "other words"), (1, f"so {item}"), (2, None), (3, "")]).withColumn("dropped", F.lit(1))
+    left = corpus_pipeline.without_benchmarks(spark, docs, str(tmp_path))
+    assert left.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text) for r in left.where("text is not null").collect()) == [(0, "other words"), (3, "")]
+    assert left.count() == 3
