@@ -35,6 +35,15 @@ def transfer_links(transactions: DataFrame) -> DataFrame:
     )
 
 
+def _passed_on(weights: DataFrame, parts: DataFrame) -> DataFrame:
+    """The weights after every committee has passed its own on.
+
+    The tables meet in a shuffle: a broadcast would send one of them through the driver in every step.
+    """
+    handed = weights.join(parts.hint("merge"), ["year", "cmte_id"])
+    return handed.groupBy("year", F.col("receiver").alias("cmte_id")).agg(F.sum(F.col("weight") * F.col("part")).alias("weight"))
+
+
 def committee_money_rank(transactions: DataFrame) -> DataFrame:
     """Per year and committee with a transfer: sums received and given, and ``money_rank``.
 
@@ -70,9 +79,7 @@ def committee_money_rank(transactions: DataFrame) -> DataFrame:
         left = weights.groupBy("year").agg(F.sum("weight").alias("weight")).collect()
         if all(r.weight <= LEFT * sizes[r.year] for r in left):
             break
-        weights = weights.join(parts, ["year", "cmte_id"]).groupBy("year", F.col("receiver").alias("cmte_id")).agg(
-            F.sum(F.col("weight") * F.col("part")).alias("weight")
-        )
+        weights = _passed_on(weights, parts)
     held = spark.read.schema("year int, cmte_id string, weight double").parquet(f"{work}/weights")
     held = held.groupBy("year", "cmte_id").agg(F.sum("weight").alias("weight"))
     totals = held.groupBy("year").agg(F.sum("weight").alias("total"))

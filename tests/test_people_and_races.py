@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 from campaignlake.operators.donors import resolve_donors
-from campaignlake.operators.influence import committee_money_rank
+from campaignlake.operators.influence import _passed_on, committee_money_rank
 from campaignlake.operators.races import race_fundraising
 from campaignlake.plans import jobs
 
@@ -79,6 +79,16 @@ def test_money_rank_without_transfers(spark):
     assert committee_money_rank(spark.createDataFrame([], TRANSFER)).collect() == []
 
 
+def test_money_rank_steps_broadcast_nothing(spark, capsys):
+    weights = spark.createDataFrame([(2020, "A", 1.0)], "year int, cmte_id string, weight double")
+    parts = spark.createDataFrame([(2020, "A", "B", 0.25), (2020, "A", "C", 0.5)], "year int, cmte_id string, receiver string, part double")
+    passed = _passed_on(weights, parts)
+    passed.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert sorted(map(tuple, passed.collect())) == [(2020, "B", 0.25), (2020, "C", 0.5)]
+
+
 def test_race_ranks_shares_and_distances(spark):
     schema = (
         "year int, cand_id string, cand_name string, cand_office_st string, cand_office_district string, "
