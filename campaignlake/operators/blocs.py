@@ -6,6 +6,9 @@ inside blocs than would by chance (modularity). Every committee starts with the
 candidate it backs most. Then whole blocs merge, and single members move, as long
 as that raises the score. Many do so in one step: a bloc either gives or takes
 members in a step, and each move must still pay after those ahead of it.
+
+The tables of a step grow with the members, so they meet in shuffles: broadcasts
+would send them through the driver again in every step.
 """
 
 from __future__ import annotations
@@ -39,26 +42,29 @@ def _best_moves(units: DataFrame, ties: DataFrame, step: int) -> DataFrame:
     """
     share = F.col("money") / F.col("total")
     blocs = units.groupBy("year", "bloc").agg((F.sum("money") / F.max("total")).alias("bloc_share"))
-    others = units.select("year", F.col("unit").alias("other"), F.col("bloc").alias("target"))
-    pulls = ties.join(others, ["year", "other"]).groupBy("year", "unit", "target").agg(F.sum("money").alias("pull"))
-    pulls = pulls.join(blocs.withColumnRenamed("bloc", "target"), ["year", "target"])
-    own = units.select("year", "unit", F.col("bloc").alias("source"), share.alias("share"), "total")
+    units = units.join(blocs.hint("merge"), ["year", "bloc"])
+    others = units.select("year", F.col("unit").alias("other"), F.col("bloc").alias("target"), F.col("bloc_share").alias("target_share"))
+    pulls = ties.join(others.hint("merge"), ["year", "other"]).groupBy("year", "unit", "target").agg(
+        F.sum("money").alias("pull"), F.max("target_share").alias("target_share")
+    )
+    own = units.select("year", "unit", F.col("bloc").alias("source"), "bloc_share", share.alias("share"), "total")
     # What joining a bloc brings, apart from what leaving the present one costs.
-    value = F.col("pull") / F.col("total") - F.col("share") * F.col("bloc_share") / 2
+    value = F.col("pull") / F.col("total") - F.col("share") * F.col("target_share") / 2
     elsewhere = F.when(F.col("target") != F.col("source"), F.struct((-value).alias("loss"), "target"))
-    found = pulls.join(own, ["year", "unit"]).groupBy("year", "unit", "source", "share").agg(
+    found = pulls.join(own.hint("merge"), ["year", "unit"]).groupBy("year", "unit", "source", "bloc_share", "share").agg(
         F.min(elsewhere).alias("best"),
         F.coalesce(F.max(F.when(F.col("target") == F.col("source"), F.col("pull") / F.col("total"))), F.lit(0.0)).alias("stay"),
     )
     alone = F.coalesce(F.col("best.loss") >= 0, F.lit(True))
     leaving = F.col("share") * (F.col("bloc_share") - F.col("share")) / 2 - F.col("stay")
     offers = (
-        found.join(blocs.withColumnRenamed("bloc", "source"), ["year", "source"])
-        .withColumn("target", F.when(alone, F.concat("unit", F.lit(f" {step}"))).otherwise(F.col("best.target")))
+        found.withColumn("target", F.when(alone, F.concat("unit", F.lit(f" {step}"))).otherwise(F.col("best.target")))
         .withColumn("gain", leaving + F.when(alone, 0.0).otherwise(-F.col("best.loss")))
         .where(F.col("gain") > LEAST_GAIN)
         .select("year", "unit", "source", "target", "share", "gain")
     )
+    # Used three times below; Spark would plan and partly run all of the above for each.
+    offers = written(offers, "offers")
 
     # The best offer that touches a bloc decides whether it gives or takes in this step.
     rank = F.struct(-F.col("gain"), F.col("unit"))
@@ -66,7 +72,7 @@ def _best_moves(units: DataFrame, ties: DataFrame, step: int) -> DataFrame:
     roles = offers.select("year", rank.alias("rank"), sides.alias("side")).groupBy("year", "side.bloc").agg(F.min_by("side.role", "rank").alias("role"))
     for side in ("source", "target"):
         fitting = roles.where(F.col("role") == side).select("year", F.col("bloc").alias(side))
-        offers = offers.join(fitting, ["year", side], "left_semi")
+        offers = offers.join(fitting.hint("merge"), ["year", side], "left_semi")
 
     ahead = F.lit(0.0)
     for side in ("source", "target"):
@@ -101,12 +107,12 @@ def committee_blocs(contributions: DataFrame) -> DataFrame:
         if whole:
             units = members.groupBy("year", "bloc").agg(F.sum("money").alias("money"), F.max("total").alias("total")).withColumn("unit", F.col("bloc"))
             ends = [members.select("year", F.col("unit").alias(c), F.col("bloc").alias(f"{c}_bloc")) for c in ("unit", "other")]
-            between = ties.join(ends[0], ["year", "unit"]).join(ends[1], ["year", "other"]).where("unit_bloc != other_bloc")
+            between = ties.join(ends[0].hint("merge"), ["year", "unit"]).join(ends[1].hint("merge"), ["year", "other"]).where("unit_bloc != other_bloc")
             between = between.groupBy("year", F.col("unit_bloc").alias("unit"), F.col("other_bloc").alias("other")).agg(F.sum("money").alias("money"))
             moves = _best_moves(units, between, step).withColumnRenamed("unit", "bloc")
         else:
             moves = _best_moves(members, ties, step)
-        moved = members.join(moves, ["year", "bloc" if whole else "unit"], "left")
+        moved = members.join(moves.hint("merge"), ["year", "bloc" if whole else "unit"], "left")
         moved = written(moved.select("year", "unit", F.coalesce("target", "bloc").alias("bloc"), "money", "total", F.col("target").isNotNull().alias("moved")), "blocs")
         members = moved.drop("moved")
         if moved.where("moved").isEmpty():
@@ -118,4 +124,4 @@ def committee_blocs(contributions: DataFrame) -> DataFrame:
         "year", "bloc", F.col("name")[0].alias("kind"), F.col("name")[1].alias("member_id")
     )
     smallest = named.groupBy("year", "bloc").agg(F.min("member_id").alias("bloc_id"))
-    return named.join(smallest, ["year", "bloc"]).select("year", "kind", "member_id", "bloc_id")
+    return named.join(smallest.hint("merge"), ["year", "bloc"]).select("year", "kind", "member_id", "bloc_id")

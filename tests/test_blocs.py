@@ -7,6 +7,7 @@ from collections import defaultdict
 from decimal import Decimal
 from itertools import combinations
 
+from campaignlake.operators import blocs
 from campaignlake.operators.blocs import committee_blocs
 
 ROW = "year int, cmte_id string, cand_id string, transaction_tp string, transaction_amt decimal(14,2)"
@@ -56,3 +57,17 @@ def test_no_move_or_merger_is_left_and_row_order_does_not_matter(spark):
 
 def test_empty_table(spark):
     assert committee_blocs(spark.createDataFrame([], ROW)).collect() == []
+
+
+def test_steps_broadcast_nothing(spark, monkeypatch, capsys):
+    write = blocs.written
+
+    def explained(df, purpose):
+        if purpose == "offers" or "moved" in df.columns:
+            df.explain()
+        return write(df, purpose)
+
+    monkeypatch.setattr(blocs, "written", explained)
+    committee_blocs(_table(spark, [("C1", "H1", 5), ("C2", "H1", 5), ("C3", "H2", 5)]))
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
