@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import new_work_root, written
-from .word_encoding import encode_documents
+from .word_encoding import encode_words
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -41,40 +41,31 @@ NULL_ID = -(1 << 63)
 SHARD_TOKENS = 8_000_000
 
 
-def _counted(batches, end_id: int):
-    """How often each id occurs, with one ``end_id`` per document."""
+def _lengths():
+    """The lengths of the four numbers of each control byte."""
     import numpy as np
-    import pyarrow as pa
 
-    total = np.zeros(end_id + 1, np.int64)
-    for batch in batches:
-        count = np.bincount(batch.column("ids").flatten().to_numpy(), minlength=len(total))
-        count[: len(total)] += total
-        total = count
-        total[end_id] += batch.num_rows
-    seen = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["token", "n"])
+    return ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3).astype(np.uint8) + np.uint8(1)
 
 
 def pack(ranks) -> tuple[bytes, bytes]:
-    """Control and data bytes of one document's ranks (uint32)."""
+    """Control and data bytes of ranks (uint32), filled up with zeros to a multiple of four."""
     import numpy as np
 
     padded = np.zeros(-(-len(ranks) // 4) * 4, "<u4")
     padded[: len(ranks)] = ranks
     extra = (padded > 0xFF).astype(np.uint8) + (padded > 0xFFFF) + (padded > 0xFFFFFF)
     fields = extra.reshape(-1, 4)
-    control = fields[:, 0] | fields[:, 1] << 2 | fields[:, 2] << 4 | fields[:, 3] << 6
-    data = padded.view(np.uint8).reshape(-1, 4)[np.arange(4) <= extra[:, None]]
-    return control.astype(np.uint8).tobytes(), data.tobytes()
+    control = (fields[:, 0] | fields[:, 1] << 2 | fields[:, 2] << 4 | fields[:, 3] << 6).astype(np.uint8)
+    kept = (np.arange(4) < _lengths()[:, :, None]).reshape(256, 16)
+    return control.tobytes(), padded.view(np.uint8)[kept[control].ravel()].tobytes()
 
 
 def unpack(control, data):
     """The ranks of whole documents, with the zeros that fill their last control byte."""
     import numpy as np
 
-    lengths = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3).astype(np.uint8) + np.uint8(1)
-    length = lengths[control].ravel()
+    length = _lengths()[control].ravel()
     ends = np.cumsum(length, dtype=np.int64)
     starts = ends - length
     ranks = data[starts].astype(np.uint32)
@@ -84,24 +75,42 @@ def unpack(control, data):
     return ranks
 
 
-def _packed(batches, ids_by_rank, end_id: int):
-    """Each document's ids and ``end_id`` as the control and data bytes of their ranks."""
+def _packed(batches, ids_by_rank, end_id: int, bounds):
+    """Each document's ids and ``end_id`` as the control and data bytes of their ranks.
+
+    ``low`` and ``high`` are the first and last shard that the document's id may
+    stand in: one, unless the id makes up several shards by itself.
+    """
     import numpy as np
     import pyarrow as pa
 
     rank = np.zeros(int(ids_by_rank.max(initial=end_id)) + 1, np.uint32)
     rank[ids_by_rank] = np.arange(len(ids_by_rank), dtype=np.uint32)
+    data_bytes = _lengths().sum(axis=1)
     for batch in batches:
         lists = batch.column("ids")
-        offsets = lists.offsets.to_numpy() - lists.offsets[0].as_py()
-        ranks, end = rank[lists.flatten().to_numpy()], rank[end_id : end_id + 1]
-        parts = [pack(np.append(ranks[a:b], end)) for a, b in zip(offsets[:-1], offsets[1:])]
+        n_tokens = np.diff(lists.offsets.to_numpy()).astype(np.int64) + 1
+        # All documents are packed at once, each from a multiple of four on.
+        borders = np.append(0, np.cumsum(-(-n_tokens // 4)))
+        last = 4 * borders[:-1] + n_tokens - 1
+        inside = np.ones(4 * borders[-1], bool)
+        for i in range(4):
+            inside[np.minimum(last + i, 4 * borders[1:] - 1)] = False
+        ranks = np.zeros(len(inside), np.uint32)
+        ranks[inside] = rank[lists.flatten().to_numpy()]
+        ranks[last] = rank[end_id]
+        control, data = pack(ranks)
+        upto = np.append(0, np.cumsum(data_bytes[np.frombuffer(control, np.uint8)], dtype=np.int64))[borders]
+        binary = lambda ends, content: pa.Array.from_buffers(
+            pa.binary(), len(n_tokens), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(content)]
+        )
+        ids = batch.column("doc_id").fill_null(NULL_ID).to_numpy()
         yield pa.RecordBatch.from_arrays(
             [
-                batch.column("doc_id"), pa.array(np.diff(offsets) + 1, pa.int64()),
-                pa.array([c for c, _ in parts], pa.binary()), pa.array([d for _, d in parts], pa.binary()),
+                batch.column("doc_id"), pa.array(n_tokens), binary(borders, control), binary(upto, data),
+                pa.array(np.searchsorted(bounds, ids, "left")), pa.array(np.searchsorted(bounds, ids, "right")),
             ],
-            names=["doc_id", "n_tokens", "control", "data"],
+            names=["doc_id", "n_tokens", "control", "data", "low", "high"],
         )
 
 
@@ -206,6 +215,20 @@ class TokenFiles:
         return self._read(lambda ids: {"ids_crc32": zlib.crc32(ids.tobytes())}, "ids_crc32 long")
 
 
+def _bounds(ids: DataFrame, parts: int):
+    """Ids that cut ``ids`` (doc_id) into ``parts`` ranges of about as many rows, null being the smallest.
+
+    ``repartitionByRange`` would find them too, but encodes all texts once more for it.
+    """
+    import numpy as np
+
+    if parts == 1:
+        return np.zeros(0, np.int64)
+    shares = [i / parts for i in range(1, parts)]
+    row = ids.agg(F.percentile_approx(F.coalesce("doc_id", F.lit(NULL_ID)), shares, max(10_000, 20 * parts))).first()
+    return np.array(row[0] or [], np.int64)
+
+
 def write_token_files(
     docs: DataFrame,
     tokenizer_file: str,
@@ -228,21 +251,26 @@ def write_token_files(
     store, path = FileSystem.from_uri(folder)
     store.create_dir(path, recursive=True)
 
-    # Read twice, each time from the written tables of the encoded words.
-    encoded = encode_documents(docs, tokenizer_file)
+    encoded = encode_words(docs, tokenizer_file)
+    texts = encoded.blocks.texts
     # One row per id of the vocabulary, so its size is bounded by that of the tokenizer.
+    ends = texts.select(F.lit(end_id).cast("long").alias("token"), F.size("doc_ids").cast("long").alias("n"))
     counts = (
-        encoded.select("ids").mapInArrow(lambda it: _counted(it, end_id), "token long, n long").groupBy("token")
-        .agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "token").toPandas()
+        encoded.id_counts().union(ends).groupBy("token").agg(F.sum("n").alias("n")).where("n > 0")
+        .orderBy(F.desc("n"), "token").toPandas()
     )
     ids_by_rank = counts["token"].to_numpy("int64")
     parts = int(counts["n"].sum()) // shard_tokens + 1
-    packed = encoded.mapInArrow(
-        lambda it: _packed(it, ids_by_rank, end_id), "doc_id long, n_tokens long, control binary, data binary"
-    )
-    ordered = packed.withColumn("tie", F.xxhash64("control", "data")).repartitionByRange(parts, "doc_id", "tie")
+    bounds = _bounds(texts.select(F.explode("doc_ids").alias("doc_id")), parts)
+    packed = encoded.texts(
+        lambda it: _packed(it, ids_by_rank, end_id, bounds),
+        "doc_id long, n_tokens long, control binary, data binary, low long, high long",
+    ).withColumn("tie", F.xxhash64("control", "data"))
+    # Rows of an id that fills several shards are spread over them in the order of their hashes.
+    spread = F.floor((F.col("high") - F.col("low") + 1) * (F.col("tie") / F.lit(2.0**64) + 0.5))
+    ordered = packed.repartitionById(parts, F.least("high", F.col("low") + spread).cast("int"))
     shards = written(
-        ordered.sortWithinPartitions("doc_id", "tie").drop("tie").mapInArrow(
+        ordered.sortWithinPartitions("doc_id", "tie").drop("tie", "low", "high").mapInArrow(
             lambda it: _shard_written(it, folder, ids_by_rank), "part long, file string, n_docs long, n_tokens long"
         ),
         "token-shards",

@@ -115,9 +115,10 @@ def _block_rows(texts, doc_ids, key, rule: WordRule, buckets: int):
     numbers = np.concatenate([c.indices.to_numpy(zero_copy_only=False) for c in encoded.chunks] or [np.zeros(0, np.int32)])
     words = encoded.chunks[-1].dictionary if encoded.num_chunks else pa.array([], pa.string())
     # Words are numbered bucket by bucket, so that answers put in this order fit the numbers. Sorted words take less room.
+    # Arrow makes Python values of a whole array much faster by way of numpy than by to_pylist.
     bucket = np.empty(len(words), np.int32)
     for start in range(0, len(words), HASHED_WORDS):
-        part = words.slice(start, HASHED_WORDS).cast(pa.binary()).to_pylist()
+        part = words.slice(start, HASHED_WORDS).cast(pa.binary()).to_numpy(zero_copy_only=False)
         bucket[start : start + len(part)] = np.fromiter(map(zlib.crc32, part), np.int64, len(part)) % buckets
     order = pc.sort_indices(words).to_numpy()
     order = order[np.argsort(bucket[order], kind="stable")]
@@ -136,7 +137,7 @@ def _block_rows(texts, doc_ids, key, rule: WordRule, buckets: int):
     for start, end in zip(edges[:-1], edges[1:]):
         yield {
             "block": block, "key": key, "bucket": int(bucket[order[start]]), "first": int(start),
-            "words": "\n".join(words.slice(start, end - start).to_pylist()), "counts": counts[start:end],
+            "words": "\n".join(words.slice(start, end - start).to_numpy(zero_copy_only=False)), "counts": counts[start:end],
         }
 
 

@@ -9,13 +9,15 @@ from __future__ import annotations
 
 import os
 import sys
+from collections.abc import Callable
+from dataclasses import dataclass
 from itertools import chain
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from .word_blocks import WordRule, answers_by_block, answers_of, text_rows, word_blocks, word_lists
+from .word_blocks import WordBlocks, WordRule, answers_by_block, answers_of, text_rows, word_blocks, word_lists
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -50,7 +52,7 @@ def _word_ids(questions, tokenizer, dtype: str):
     encoded = words.flatten().dictionary_encode()
     distinct, ids, sizes, end = encoded.dictionary, [], [], [np.iinfo(dtype).max]
     for start in range(0, len(distinct), CALL_WORDS):
-        part = distinct.slice(start, CALL_WORDS).to_pylist()
+        part = distinct.slice(start, CALL_WORDS).to_numpy(zero_copy_only=False).tolist()
         found = [word.ids + end for word in tokenizer.encode_batch_fast(part, add_special_tokens=False)]
         sizes += map(len, found)
         ids.append(np.fromiter(chain.from_iterable(found), dtype))
@@ -101,14 +103,54 @@ def _joined(batches, answers: str, dtype: str):
         pa.default_memory_pool().release_unused()
 
 
-def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """(doc_id, ids array<int>) of every text of ``docs`` (doc_id, text), as the
-    tokenizer encodes it without adding special tokens, truncation or padding.
+def _counted(batches, answers: str, dtype: str):
+    """How often each id occurs, from the ids of each word and the number of times it stands in its block."""
+    import numpy as np
+    import pyarrow as pa
 
-    Null and empty texts give no ids. Repeated rows and rows without an id give
-    a row each; other columns are not read; an empty table gives an empty
-    result. The ids of a word must not depend on the words around it, as holds
-    for tokenizers that drop white space; others raise a ValueError.
+    total, block, found = np.zeros(0, np.int64), None, {}
+    for batch in batches:
+        for i in range(batch.num_rows):
+            if batch.column("block")[i].as_py() != block:
+                block = batch.column("block")[i].as_py()
+                table = answers_of(answers, block)
+                found = dict(zip(table["bucket"].to_pylist(), table["ids"].to_pylist()))
+            ids = np.frombuffer(found[batch.column("bucket")[i].as_py()], dtype)
+            last_of_word = ids == np.iinfo(dtype).max
+            sizes = np.diff(np.flatnonzero(last_of_word), prepend=-1) - 1
+            times = np.repeat(batch.column("counts")[i].values.to_numpy(), sizes)
+            count = np.bincount(ids[~last_of_word], times, minlength=len(total)).astype(np.int64)
+            count[: len(total)] += total
+            total = count
+    seen = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["token", "n"])
+
+
+@dataclass
+class EncodedWords:
+    """The texts of a corpus as numbered words, and the folder with the ids of these words."""
+
+    blocks: WordBlocks
+    answers: str
+    dtype: str
+
+    def id_counts(self) -> DataFrame:
+        """(token, n): how often each id occurs in the texts, perhaps in several rows. Reads words, not texts."""
+        answers, dtype = self.answers, self.dtype
+        words = self.blocks.words.select("block", "bucket", "counts")
+        return words.mapInArrow(lambda it: _counted(it, answers, dtype), "token long, n long")
+
+    def texts(self, change: Callable, schema: str) -> DataFrame:
+        """The rows that ``change`` makes of the record batches (doc_id, ids) of the texts, within the task that joins the ids."""
+        answers, dtype = self.answers, self.dtype
+        return self.blocks.texts.mapInArrow(lambda it: change(_joined(it, answers, dtype)), schema)
+
+
+def encode_words(docs: DataFrame, tokenizer_file: str) -> EncodedWords:
+    """Split the texts of ``docs`` (doc_id, text) into words and encode each distinct one.
+
+    The ids of a word must not depend on the words around it, as holds for
+    tokenizers that drop white space; others raise a ValueError.
     """
     tokenizer_json = _read(tokenizer_file)
     encode = lambda text: _loaded(tokenizer_json).encode(text, add_special_tokens=False).ids
@@ -119,7 +161,18 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     blocks = word_blocks(docs, WORDS)
     questions = blocks.words.select("block", "bucket", "words")
     answers = answers_by_block(questions, _encoder(tokenizer_json, dtype), "ids binary")
-    return blocks.texts.mapInArrow(lambda it: _joined(it, answers, dtype), "doc_id long, ids array<int>")
+    return EncodedWords(blocks, answers, dtype)
+
+
+def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """(doc_id, ids array<int>) of every text of ``docs`` (doc_id, text), as the
+    tokenizer encodes it without adding special tokens, truncation or padding.
+
+    Null and empty texts give no ids. Repeated rows and rows without an id give
+    a row each; other columns are not read; an empty table gives an empty
+    result. Tokenizers that don't encode word by word raise a ValueError.
+    """
+    return encode_words(docs, tokenizer_file).texts(lambda batches: batches, "doc_id long, ids array<int>")
 
 
 def _with_text(batches, pieces, known):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 import zlib
 
 import numpy as np
@@ -11,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from campaignlake.llm import token_files
+from campaignlake.llm import token_files, word_encoding
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 ODD_TEXTS = [
@@ -49,5 +50,32 @@ def test_shards_hold_every_document_in_order(spark, documents, shard_tokens):
     assert sums == {r.start: zlib.crc32(np.array(r.ids, "<u4").tobytes()) for r in found}
 
 
+def test_ids_are_joined_to_each_text_once(spark, documents, monkeypatch, tmp_path):
+    joined, folder = word_encoding._joined, str(tmp_path)
+
+    def noted(*args):
+        for batch in joined(*args):
+            with open(f"{folder}/{uuid.uuid4().hex}", "w") as f:
+                f.write(str(batch.num_rows))
+            yield batch
+
+    monkeypatch.setattr(word_encoding, "_joined", noted)
+    rows = [(i, f"text number {i}") for i in range(100)]
+    files = token_files.write_token_files(documents(rows), FILE, 2, shard_tokens=100)
+    assert [r.doc_id for r in files.checksums().orderBy("start").collect()] == list(range(100))
+    assert sum(int(p.read_text()) for p in tmp_path.iterdir()) == 100
+
+
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_rows_of_one_id_fill_several_shards(spark, documents, doc_id):
+    rows = [(doc_id, f"text number {i}") for i in range(200)] + [(8, "behind"), (6 if doc_id else None, "before")]
+    files = token_files.write_token_files(documents(rows), FILE, 2, shard_tokens=200)
+    assert files.shards.count() > 2
+    found = files.documents().orderBy("start").collect()
+    assert [r.doc_id for r in found] == sorted((i for i, _ in rows), key=lambda i: i or -1)
+    tokenizer = Tokenizer.from_file(FILE)
+    assert sorted(r.ids for r in found) == sorted([*tokenizer.encode(t, add_special_tokens=False).ids, 2] for _, t in rows)
+
+
 def test_empty_table(spark, documents):
     assert token_files.write_token_files(documents([]), FILE, 2).checksums().collect() == []
